@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -41,13 +42,15 @@ def shared_dir(spark: SparkSession) -> str:
     the deployment; a machine-local temporary folder would be lost together
     with the executor that wrote it.
     """
-    value = spark.conf.get("spark.checkpoint.dir", None)
-    if not value:
-        value = spark.sparkContext.getCheckpointDir()
-    if not value:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by all executors")
-    return value
+    value = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if value:
+        return value
+    if spark.sparkContext.master.startswith("local"):
+        # A single-machine session: its own temporary folder is shared by all
+        # of its executor threads.
+        return ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="epistle-checkpoints-"))
+    raise RuntimeError(
+        "spark.checkpoint.dir is not set; point it at a folder shared by all executors")
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
