@@ -21,3 +21,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str, *columns: str) ->
     """
     df = spark.read.parquet(table_path(data_dir, name))
     return df.select(*columns) if columns else df
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin ``df`` over at least ``min_partitions`` tasks when it has fewer.
+
+    For CPU-heavy text work on inputs stored as a few large row groups. When the
+    input already has enough partitions (any large table does) the plan is
+    unchanged and nothing is shuffled.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
