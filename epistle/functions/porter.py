@@ -14,8 +14,7 @@ before, so the plan stays linear in the number of steps.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 # (suffix, replacement) rules of each step, in the paper's order.
 STEP_1A = [("sses", "ss"), ("ies", "i"), ("ss", "ss"), ("s", "")]
@@ -29,113 +28,93 @@ STEP_3 = [("icate", "ic"), ("ative", ""), ("alize", "al"), ("iciti", "ic"), ("ic
 STEP_4 = ["al", "ance", "ence", "er", "ic", "able", "ible", "ant", "ement", "ment", "ent",
           "ion", "ou", "ism", "ate", "iti", "ous", "ive", "ize"]
 
-_VOWELS = "('a', 'e', 'i', 'o', 'u')"
 
-
-def _cv(word: str) -> Column:
+def _cv(w: str) -> str:
     # 'v'/'c' per letter; y is a vowel only after a consonant.
-    return F.expr(
-        f"aggregate(split({word}, ''), '', (acc, ch) -> concat(acc, CASE "
-        f"WHEN ch IN {_VOWELS} THEN 'v' "
-        f"WHEN ch = 'y' AND right(acc, 1) = 'c' THEN 'v' ELSE 'c' END))")
+    return ("aggregate(split({w}, ''), '', (acc, ch) -> concat(acc, CASE "
+            "WHEN ch IN ('a', 'e', 'i', 'o', 'u') THEN 'v' "
+            "WHEN ch = 'y' AND right(acc, 1) = 'c' THEN 'v' ELSE 'c' END))").format(w=w)
 
 
-def _m(cv: Column, n: Column) -> Column:
+def _m(n: str) -> str:
     # Porter's measure of the first n letters: the number of 'vc' in their pattern.
-    p = F.left(cv, n)
-    return (F.length(p) - F.length(F.replace(p, F.lit("vc"), F.lit("")))) / 2
+    p = f"left(_cv, {n})"
+    return f"((length({p}) - length(replace({p}, 'vc', ''))) DIV 2)"
 
 
-def _has_vowel(cv: Column, n: Column) -> Column:
-    return F.instr(F.left(cv, n), "v") > 0
+def _has_vowel(n: str) -> str:
+    return f"(instr(left(_cv, {n}), 'v') > 0)"
 
 
-def _ends_double(w: Column, cv: Column, n: Column) -> Column:
-    return (n >= 2) & (F.substr(w, n - 1, F.lit(1)) == F.substr(w, n, F.lit(1))) & \
-        (F.substr(cv, n, F.lit(1)) == "c")
+def _ends_double(n: str) -> str:
+    return (f"({n} >= 2 AND substr(_w, {n} - 1, 1) = substr(_w, {n}, 1) "
+            f"AND substr(_cv, {n}, 1) = 'c')")
 
 
-def _ends_cvc(w: Column, cv: Column, n: Column) -> Column:
-    return (n >= 3) & (F.substr(cv, n - 2, F.lit(3)) == "cvc") & \
-        ~F.substr(w, n, F.lit(1)).isin("w", "x", "y")
+def _ends_cvc(n: str) -> str:
+    return (f"({n} >= 3 AND substr(_cv, {n} - 2, 3) = 'cvc' "
+            f"AND substr(_w, {n}, 1) NOT IN ('w', 'x', 'y'))")
 
 
-def _rules(w: Column, rules, cond) -> Column:
+def _rules(rules, cond) -> str:
     # Longest matching suffix first; a failed condition keeps the word.
-    out = None
+    branches = []
     for suffix, repl in sorted(rules, key=lambda r: -len(r[0])):
-        n = F.length(w) - len(suffix)
-        stem = F.left(w, n)
-        value = F.when(cond(suffix, n), F.concat(stem, F.lit(repl))).otherwise(w)
-        out = (F.when(w.endswith(suffix), value) if out is None
-               else out.when(w.endswith(suffix), value))
-    return out.otherwise(w)
+        n = f"(length(_w) - {len(suffix)})"
+        branches.append(f"WHEN endswith(_w, '{suffix}') THEN "
+                        f"IF({cond(suffix, n)}, concat(left(_w, {n}), '{repl}'), _w)")
+    return "CASE " + " ".join(branches) + " ELSE _w END"
+
+
+def _step4_cond(suffix: str, n: str) -> str:
+    c = f"{_m(n)} > 1"
+    if suffix == "ion":
+        c += f" AND substr(_w, {n}, 1) IN ('s', 't')"
+    return c
+
+
+_N = "length(_w)"
+_FIX_1B = ("CASE WHEN endswith(_w, 'at') OR endswith(_w, 'bl') OR endswith(_w, 'iz') THEN concat(_w, 'e') "
+           f"WHEN {_ends_double(_N)} AND right(_w, 1) NOT IN ('l', 's', 'z') THEN left(_w, {_N} - 1) "
+           f"WHEN {_m(_N)} = 1 AND {_ends_cvc(_N)} THEN concat(_w, 'e') ELSE _w END")
+
+# The steps as (needs the c/v pattern, SQL of the new word) pairs, in order.
+STEPS: list[tuple[bool, str]] = [
+    (False, _rules(STEP_1A, lambda suf, n: "true")),
+    # Step 1b: remember in _fix whether -ed or -ing was removed.
+    (True, "CASE WHEN endswith(_w, 'eed') THEN IF({m} > 0, concat(left(_w, {n3}), 'ee'), _w) "
+           "WHEN endswith(_w, 'ed') AND {v2} THEN concat(left(_w, {n2}), '\u0001') "
+           "WHEN endswith(_w, 'ing') AND {v3} THEN concat(left(_w, {n3}), '\u0001') "
+           "ELSE _w END".format(m=_m("(length(_w) - 3)"), n3="(length(_w) - 3)", n2="(length(_w) - 2)",
+                                v2=_has_vowel("(length(_w) - 2)"), v3=_has_vowel("(length(_w) - 3)"))),
+    (True, "IF(endswith(_w, '\u0001'), _fixed, _w)"),
+    (True, f"IF(endswith(_w, 'y') AND {_has_vowel('(length(_w) - 1)')}, concat(left(_w, {_N} - 1), 'i'), _w)"),
+    (True, _rules(STEP_2, lambda suf, n: f"{_m(n)} > 0")),
+    (True, _rules(STEP_3, lambda suf, n: f"{_m(n)} > 0")),
+    (True, _rules([(x, "") for x in STEP_4], _step4_cond)),
+    (True, f"IF(endswith(_w, 'e') AND ({_m('(length(_w) - 1)')} > 1 OR ({_m('(length(_w) - 1)')} = 1 "
+           f"AND NOT {_ends_cvc('(length(_w) - 1)')})), left(_w, {_N} - 1), _w)"),
+    (True, f"IF({_m(_N)} > 1 AND {_ends_double(_N)} AND endswith(_w, 'l'), left(_w, {_N} - 1), _w)"),
+]
 
 
 def stem_column(df: DataFrame, word: str = "word", out: str = "stem") -> DataFrame:
     """Add ``out``: the Porter stem of lower-case column ``word`` (a to z only).
 
-    Words of one or two letters are left alone.
+    Words of one or two letters are left alone. One projection per step (plus
+    one for the c/v pattern where a step needs it), each written as SQL text.
     """
-    short = F.length(F.col(word)) <= 2
-    cols = list(df.columns)
-    s = df.select(*cols, F.col(word).alias("_w"))
-    # Step 1a
-    s = s.select(*cols, _rules(F.col("_w"), STEP_1A, lambda suf, n: F.lit(True)).alias("_w"))
-    # Step 1b
-    s = s.select(*cols, "_w", _cv("_w").alias("_cv"))
-    w, cv = F.col("_w"), F.col("_cv")
-    n_eed, n_ed, n_ing = F.length(w) - 3, F.length(w) - 2, F.length(w) - 3
-    step1b = (F.when(w.endswith("eed"), F.struct(
-                  F.when(_m(cv, n_eed) > 0, F.concat(F.left(w, n_eed), F.lit("ee"))).otherwise(w).alias("w"),
-                  F.lit(False).alias("fix")))
-               .when(w.endswith("ed"), F.struct(
-                  F.when(_has_vowel(cv, n_ed), F.left(w, n_ed)).otherwise(w).alias("w"),
-                  _has_vowel(cv, n_ed).alias("fix")))
-               .when(w.endswith("ing"), F.struct(
-                  F.when(_has_vowel(cv, n_ing), F.left(w, n_ing)).otherwise(w).alias("w"),
-                  _has_vowel(cv, n_ing).alias("fix")))
-               .otherwise(F.struct(w.alias("w"), F.lit(False).alias("fix"))))
-    s = s.select(*cols, step1b.alias("_b"))
-    s = s.select(*cols, F.col("_b.w").alias("_w"), F.col("_b.fix").alias("_fix"))
-    s = s.select(*cols, "_w", "_fix", _cv("_w").alias("_cv"))
-    w, cv, n = F.col("_w"), F.col("_cv"), F.length("_w")
-    fixed = (F.when(w.endswith("at") | w.endswith("bl") | w.endswith("iz"), F.concat(w, F.lit("e")))
-              .when(_ends_double(w, cv, n) & ~F.right(w, F.lit(1)).isin("l", "s", "z"), F.left(w, n - 1))
-              .when((_m(cv, n) == 1) & _ends_cvc(w, cv, n), F.concat(w, F.lit("e")))
-              .otherwise(w))
-    s = s.select(*cols, F.when(F.col("_fix"), fixed).otherwise(w).alias("_w"))
-    # Step 1c
-    s = s.select(*cols, "_w", _cv("_w").alias("_cv"))
-    w, cv = F.col("_w"), F.col("_cv")
-    n = F.length(w) - 1
-    s = s.select(*cols, F.when(w.endswith("y") & _has_vowel(cv, n),
-                                           F.concat(F.left(w, n), F.lit("i"))).otherwise(w).alias("_w"))
-    # Steps 2 and 3: (m > 0)
-    for rules in (STEP_2, STEP_3):
-        s = s.select(*cols, "_w", _cv("_w").alias("_cv"))
-        w, cv = F.col("_w"), F.col("_cv")
-        s = s.select(*cols, _rules(w, rules, lambda suf, n, cv=cv: _m(cv, n) > 0).alias("_w"))
-    # Step 4: (m > 1), and for -ion a stem ending in s or t
-    s = s.select(*cols, "_w", _cv("_w").alias("_cv"))
-    w, cv = F.col("_w"), F.col("_cv")
-
-    def cond4(suffix, n, w=w, cv=cv):
-        c = _m(cv, n) > 1
-        if suffix == "ion":
-            c = c & F.substr(w, n, F.lit(1)).isin("s", "t")
-        return c
-    s = s.select(*cols, _rules(w, [(x, "") for x in STEP_4], cond4).alias("_w"))
-    # Step 5a
-    s = s.select(*cols, "_w", _cv("_w").alias("_cv"))
-    w, cv = F.col("_w"), F.col("_cv")
-    n = F.length(w) - 1
-    m = _m(cv, n)
-    drop_e = w.endswith("e") & ((m > 1) | ((m == 1) & ~_ends_cvc(w, cv, n)))
-    s = s.select(*cols, F.when(drop_e, F.left(w, n)).otherwise(w).alias("_w"))
-    # Step 5b
-    s = s.select(*cols, "_w", _cv("_w").alias("_cv"))
-    w, cv, n = F.col("_w"), F.col("_cv"), F.length("_w")
-    drop_l = (_m(cv, n) > 1) & _ends_double(w, cv, n) & w.endswith("l")
-    s = s.select(*cols, F.when(drop_l, F.left(w, n - 1)).otherwise(w).alias("_w"))
-    return s.select(*cols, F.when(short, F.col(word)).otherwise(F.col("_w")).alias(out))
+    cols = [f"`{c}`" for c in df.columns]
+    s = df.selectExpr(*cols, f"`{word}` AS _w")
+    for needs_cv, sql in STEPS:
+        if "_fixed" in sql:
+            # Step 1b, second part: strip the marker and apply the fix-ups.
+            s = s.selectExpr(*cols, "endswith(_w, '\u0001') AS _fix",
+                             "IF(endswith(_w, '\u0001'), left(_w, length(_w) - 1), _w) AS _w")
+            s = s.selectExpr(*cols, "_fix", "_w", f"{_cv('_w')} AS _cv")
+            s = s.selectExpr(*cols, f"IF(_fix, {_FIX_1B}, _w) AS _w")
+            continue
+        if needs_cv:
+            s = s.selectExpr(*cols, "_w", f"{_cv('_w')} AS _cv")
+        s = s.selectExpr(*cols, f"{sql} AS _w")
+    return s.selectExpr(*cols, f"IF(length(`{word}`) <= 2, `{word}`, _w) AS `{out}`")

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from epistle.operators.text import broadcast_if_small
+from epistle.operators.text import BROADCAST_MAX_ROWS
 
 KINDS = ["pwn", "pw", "wn", "w", "sfx"]
 START, END = "<s>", "</s>"
@@ -164,8 +164,13 @@ def tag(ctx: DataFrame, model: DataFrame) -> DataFrame:
     """
     keyed = context_keys(ctx)
     out = keyed
+    # One small job counts the entries of every kind; each kind is broadcast
+    # only when that count is within the limit.
+    sizes = {r["kind"]: r["count"] for r in model.groupBy("kind").count().collect()}
     for k in KINDS:
         part = model.where(F.col("kind") == k).select(F.col("key").alias("k_" + k), F.col("tag").alias("t_" + k))
-        out = out.join(broadcast_if_small(part), "k_" + k, "left")
+        if sizes.get(k, 0) <= BROADCAST_MAX_ROWS:
+            part = F.broadcast(part)
+        out = out.join(part, "k_" + k, "left")
     chosen = F.coalesce(*[F.col("t_" + k) for k in KINDS], rule_tag(out))
     return out.select(*ctx.columns, chosen.alias("tag"))

@@ -56,10 +56,30 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     return F.broadcast(df) if df.count() <= max_rows else df
 
 
-def remove_stop_words(words: DataFrame, stop: DataFrame, col: str = "word") -> DataFrame:
-    """Drop rows whose ``col`` equals a stop word exactly; keep every repeat of the rest."""
-    stop = stop.select(F.col("word").alias(col)).where(F.col(col).isNotNull()).distinct()
-    return words.join(broadcast_if_small(stop), col, "left_anti").select(*words.columns)
+# Stop lists up to this size are applied as an in-memory hash set (Spark's
+# InSet) inside the filter; longer ones through a join.
+MAX_INLINE_STOP_WORDS = 100_000
+
+
+def remove_stop_words(words: DataFrame, stop: DataFrame | list[str], col: str = "word") -> DataFrame:
+    """Drop rows whose ``col`` equals a stop word exactly; keep every repeat of the rest.
+
+    ``stop`` is a table with a ``word`` column or a list. A list, or a table
+    that a bounded read proves short, becomes a hash-set filter: a narrow
+    step with no join and no shuffle. Longer lists go through a broadcast (or,
+    beyond the broadcast limit, shuffled) anti join.
+    """
+    if not isinstance(stop, list):
+        rows = (stop.where(F.col("word").isNotNull()).select("word").distinct()
+                .limit(MAX_INLINE_STOP_WORDS + 1).collect())
+        if len(rows) <= MAX_INLINE_STOP_WORDS:
+            stop = [r.word for r in rows]
+        else:
+            table = stop.select(F.col("word").alias(col)).where(F.col(col).isNotNull()).distinct()
+            return words.join(broadcast_if_small(table), col, "left_anti").select(*words.columns)
+    if not stop:
+        return words
+    return words.where(F.col(col).isNull() | ~F.col(col).isin(sorted(set(stop))))
 
 
 def noun_bags(ids: DataFrame, kept: DataFrame, id_col: str = "sentence_id") -> DataFrame:

@@ -157,34 +157,56 @@ def _report(df: DataFrame, name: str) -> DataFrame:
     return save_and_reload(df, os.path.join(output_root(df.sparkSession), "reports", name))
 
 
+def daily_timeline_of(messages: DataFrame) -> DataFrame:
+    """``ok`` messages per UTC date, newest first: ``day, day_key, n, rank``."""
+    return ops.daily_timeline(ops.count_by(dated_keys(messages), "day"))
+
+
+def ranked_weekdays_of(messages: DataFrame) -> DataFrame:
+    """``ok`` messages per UTC weekday, busiest first: ``weekday, n, rank``."""
+    return ops.rank_all(ops.count_by(dated_keys(messages), "weekday"), ops.by_count_then_keys("weekday"))
+
+
+def ranked_months_of(messages: DataFrame) -> DataFrame:
+    """``ok`` messages per month name, years pooled, busiest first: ``month, n, rank``."""
+    return ops.rank_all(ops.count_by(dated_keys(messages), "month"), ops.by_count_then_keys("month"))
+
+
+def top_weekday_hours_of(messages: DataFrame, k: int = 20) -> DataFrame:
+    """The ``k`` busiest UTC (weekday, hour) slots: ``weekday, hour, n, rank``."""
+    counts = ops.count_by(dated_keys(messages), "weekday", "hour")
+    return ops.top_k(counts, ops.by_count_then_keys("weekday", "hour"), k)
+
+
+def top_weekday_months_of(messages: DataFrame, k: int = 20) -> DataFrame:
+    """The ``k`` busiest (weekday, month) pairs, years pooled: ``weekday, month, n, rank``."""
+    counts = ops.count_by(dated_keys(messages), "weekday", "month")
+    return ops.top_k(counts, ops.by_count_then_keys("weekday", "month"), k)
+
+
 def mail_daily_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inbox messages per UTC date, newest first; written as a report table."""
-    counts = ops.count_by(_mail_keys(spark, data_dir), "day")
-    return _report(ops.daily_timeline(counts), "mail_daily_timeline")
+    return _report(daily_timeline_of(parsed_messages(spark, data_dir)), "mail_daily_timeline")
 
 
 def mail_ranked_weekdays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inbox messages per UTC weekday, busiest first; written as a report table."""
-    counts = ops.count_by(_mail_keys(spark, data_dir), "weekday")
-    return _report(ops.rank_all(counts, ops.by_count_then_keys("weekday")), "mail_ranked_weekdays")
+    return _report(ranked_weekdays_of(parsed_messages(spark, data_dir)), "mail_ranked_weekdays")
 
 
 def mail_ranked_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inbox messages per month name, years pooled, busiest first; written as a report table."""
-    counts = ops.count_by(_mail_keys(spark, data_dir), "month")
-    return _report(ops.rank_all(counts, ops.by_count_then_keys("month")), "mail_ranked_months")
+    return _report(ranked_months_of(parsed_messages(spark, data_dir)), "mail_ranked_months")
 
 
 def mail_top_weekday_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 busiest UTC weekday-hour slots; written as a report table."""
-    counts = ops.count_by(_mail_keys(spark, data_dir), "weekday", "hour")
-    return _report(ops.top_k(counts, ops.by_count_then_keys("weekday", "hour")), "mail_top_weekday_hours")
+    return _report(top_weekday_hours_of(parsed_messages(spark, data_dir)), "mail_top_weekday_hours")
 
 
 def mail_top_weekday_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 busiest weekday-month pairs, years pooled; written as a report table."""
-    counts = ops.count_by(_mail_keys(spark, data_dir), "weekday", "month")
-    return _report(ops.top_k(counts, ops.by_count_then_keys("weekday", "month")), "mail_top_weekday_months")
+    return _report(top_weekday_months_of(parsed_messages(spark, data_dir)), "mail_top_weekday_months")
 
 
 def mail_calendar_counts(spark: SparkSession, data_dir: str) -> DataFrame:

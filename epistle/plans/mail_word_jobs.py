@@ -50,29 +50,38 @@ def mail_nouns(messages: DataFrame, model: DataFrame, stop: DataFrame, *keep: st
     return tx.remove_stop_words(nouns, stop)
 
 
-def mail_top_stems(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
-    """The ``k`` most frequent noun stems in good inbox mail; written as a report table."""
-    model = tj.trained_model(spark, data_dir)
-    good = msg.good_messages(mj.parsed_messages(spark, data_dir))
-    words = tx.remove_symbols(mail_nouns(good, model, wj.stop_list(spark, data_dir)), "word")
-    top = ops.top_k(tx.count_by_stem(words), ops.by_count_then_keys("stem"), k)
-    return save_and_reload(top, os.path.join(output_root(spark), "reports", "mail_top_stems"))
+def top_stems_of(messages: DataFrame, model: DataFrame, stop: DataFrame, k: int = 20) -> DataFrame:
+    """The ``k`` most frequent noun stems of good messages: ``stem, n, rank``."""
+    words = tx.remove_symbols(mail_nouns(msg.good_messages(messages), model, stop), "word")
+    return ops.top_k(tx.count_by_stem(words), ops.by_count_then_keys("stem"), k)
 
 
-def mail_top_stem_months(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
-    """The ``k`` most frequent (noun stem, month name) pairs in ``ok`` inbox mail, overall.
+def top_stem_months_of(messages: DataFrame, model: DataFrame, stop: DataFrame, k: int = 20) -> DataFrame:
+    """The ``k`` most frequent (noun stem, month name) pairs of ``ok`` messages, overall.
 
     As in the date job, symbols are not removed here. Words are counted per
     (word, month), stemmed once per distinct word, then summed per (stem, month).
     """
-    model = tj.trained_model(spark, data_dir)
-    dated = msg.dated_messages(mj.parsed_messages(spark, data_dir))
+    dated = msg.dated_messages(messages)
     dated = dated.select("msg_key", "body", cal.month_label(cal.wall_clock("sent_at")).alias("month"))
-    words = mail_nouns(dated, model, wj.stop_list(spark, data_dir), "month")
+    words = mail_nouns(dated, model, stop, "month")
     counts = words.groupBy("word", "month").agg(F.count(F.lit(1)).alias("n"))
     vocab = tx.stem_vocabulary(counts.select("word").distinct())
     pairs = counts.join(vocab, "word").groupBy("stem", "month").agg(F.sum("n").alias("n"))
-    top = ops.top_k(pairs, ops.by_count_then_keys("stem", "month"), k)
+    return ops.top_k(pairs, ops.by_count_then_keys("stem", "month"), k)
+
+
+def mail_top_stems(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """The ``k`` most frequent noun stems in good inbox mail; written as a report table."""
+    top = top_stems_of(mj.parsed_messages(spark, data_dir), tj.trained_model(spark, data_dir),
+                       wj.stop_list(spark, data_dir), k)
+    return save_and_reload(top, os.path.join(output_root(spark), "reports", "mail_top_stems"))
+
+
+def mail_top_stem_months(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """The ``k`` most frequent (noun stem, month) pairs in ``ok`` inbox mail; written as a report table."""
+    top = top_stem_months_of(mj.parsed_messages(spark, data_dir), tj.trained_model(spark, data_dir),
+                             wj.stop_list(spark, data_dir), k)
     return save_and_reload(top, os.path.join(output_root(spark), "reports", "mail_top_stem_months"))
 
 

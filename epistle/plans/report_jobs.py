@@ -9,17 +9,23 @@ from pyspark.sql import functions as F
 
 from epistle.plans import mail_jobs as mj
 from epistle.plans import mail_word_jobs as mw
-from epistle.sources.sinks import output_root, read_back, write_table
+from epistle.sources.sinks import output_root, read_back, save_and_reload, write_table
 
-REPORTS = {
-    "mail_daily_timeline": mj.mail_daily_timeline,
-    "mail_ranked_weekdays": mj.mail_ranked_weekdays,
-    "mail_ranked_months": mj.mail_ranked_months,
-    "mail_top_weekday_hours": mj.mail_top_weekday_hours,
-    "mail_top_weekday_months": mj.mail_top_weekday_months,
-    "mail_top_stems": mw.mail_top_stems,
-    "mail_top_stem_months": mw.mail_top_stem_months,
-}
+from epistle.plans import tagging_jobs as tj
+from epistle.plans import word_jobs as wj
+
+
+def reports_of(messages: DataFrame, model: DataFrame, stop: DataFrame) -> dict[str, DataFrame]:
+    """Every report of the word and date jobs over one parsed messages table."""
+    return {
+        "mail_daily_timeline": mj.daily_timeline_of(messages),
+        "mail_ranked_weekdays": mj.ranked_weekdays_of(messages),
+        "mail_ranked_months": mj.ranked_months_of(messages),
+        "mail_top_weekday_hours": mj.top_weekday_hours_of(messages),
+        "mail_top_weekday_months": mj.top_weekday_months_of(messages),
+        "mail_top_stems": mw.top_stems_of(messages, model, stop),
+        "mail_top_stem_months": mw.top_stem_months_of(messages, model, stop),
+    }
 
 
 def _as_text(df: DataFrame) -> DataFrame:
@@ -30,14 +36,19 @@ def write_reports(spark: SparkSession, data_dir: str, fmt: str = "parquet",
                   out_dir: str | None = None) -> DataFrame:
     """Write each report to ``<out>/<report>`` in ``fmt`` and verify it by reading it back.
 
-    A later run replaces the earlier copy. Each report read back must hold the
+    The archive is parsed and the tagger trained once for all reports. A later
+    run replaces the earlier copy. Each report read back must hold the
     same rows as the query (compared with ``exceptAll`` both ways; for CSV,
     which keeps no types, on the text form). Returns ``report, rows``.
     """
     out = out_dir or os.path.join(output_root(spark), f"saved_reports_{fmt}")
+    reports = reports_of(mj.parsed_messages(spark, data_dir), tj.trained_model(spark, data_dir),
+                         wj.stop_list(spark, data_dir))
     results = []
-    for name, job in REPORTS.items():
-        df = job(spark, data_dir)
+    for name, query in reports.items():
+        # Computed once into a Parquet copy; the saved report and the check
+        # both start from it.
+        df = save_and_reload(query, os.path.join(out, "_computed", name))
         path = os.path.join(out, name)
         write_table(df, path, fmt)
         back = read_back(spark, path, df.schema, fmt)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from epistle.operators import tagging
 from epistle.sources.sinks import output_root, save_and_reload
-from epistle.sources.tables import read_table
+from epistle.sources.tables import read_table, spread
 
 
 def _sentences(spark, data_dir):
@@ -44,6 +44,6 @@ def held_out_tags(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tag every document token with the built-in lexicon and rules: ``doc_id, pos, token, tag``."""
     from epistle.functions.text import token_array
-    docs = read_table(spark, data_dir, "documents", "doc_id", "text")
+    docs = spread(read_table(spark, data_dir, "documents", "doc_id", "text"))
     ctx = tagging.token_contexts(docs.select("doc_id", token_array("text").alias("tokens")), ["doc_id"])
     return tagging.tag(ctx, tagging.lexicon_model(spark)).select("doc_id", "pos", "token", "tag")

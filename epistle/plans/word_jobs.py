@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from epistle.operators import calendar as ops
 from epistle.operators import text as tx
 from epistle.sources import settings
-from epistle.sources.tables import read_table
+from epistle.sources.tables import read_table, spread
 
 # Stop lists longer than this are not turned into literal arrays.
 MAX_LITERAL_STOP_WORDS = 100_000
@@ -24,7 +24,8 @@ def sentences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "documents", "doc_id", "text")
+    """``doc_id, text``, spread over all cores when stored as a few large row groups."""
+    return spread(read_table(spark, data_dir, "documents", "doc_id", "text"))
 
 
 def stop_list(spark: SparkSession, data_dir: str,
