@@ -15,6 +15,10 @@ from epistle.plans import tagging_jobs as tj
 from epistle.plans import word_jobs as wj
 
 
+REPORT_NAMES = ["mail_daily_timeline", "mail_ranked_weekdays", "mail_ranked_months",
+                "mail_top_weekday_hours", "mail_top_weekday_months", "mail_top_stems", "mail_top_stem_months"]
+
+
 def reports_of(messages: DataFrame, model: DataFrame, stop: DataFrame) -> dict[str, DataFrame]:
     """Every report of the word and date jobs over one parsed messages table."""
     return {
