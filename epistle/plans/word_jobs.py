@@ -137,3 +137,72 @@ def approx_top_stems(spark: SparkSession, data_dir: str, k: int = 20) -> DataFra
     """
     top = ops.top_k(stem_counts(spark, data_dir), ops.by_count_then_keys("stem"), k)
     return top.select("stem", F.col("n").cast("double").alias("n"), "rank")
+
+
+# ---------------------------------------------------------------------------
+# DuckDB statements of the same results, over views named after the tables.
+
+STOP_WORDS_SQL = r"""
+WITH lines AS (
+  SELECT file_name, unnest(l) AS line, generate_subscripts(l, 1) - 1 AS line_no
+  FROM (SELECT file_name, string_split_regex(content, '\r?\n') AS l FROM settings_files)),
+fields AS (
+  SELECT file_name, line_no, unnest(f) AS field, generate_subscripts(f, 1) - 1 AS field_no
+  FROM (SELECT file_name, line_no, regexp_extract_all(line, '(?:^|,)("(?:[^"]|"")*"|[^,]*)', 1) AS f FROM lines)),
+vals AS (
+  SELECT file_name, line_no, field_no,
+         CASE WHEN length(field) >= 2 AND field[1] = '"' AND field[-1] = '"'
+              THEN replace(field[2:-2], '""', '"') ELSE field END AS value
+  FROM fields)
+SELECT r.file_name, r.value AS root, w.word
+FROM (SELECT file_name, value FROM vals WHERE line_no = 0 AND field_no = 0) r
+LEFT JOIN (SELECT DISTINCT file_name, value AS word FROM vals WHERE line_no > 0 AND value <> '') w
+  ON r.file_name = w.file_name"""
+
+SENTENCE_NOUNS_SQL = """
+SELECT sentence_id, CAST(pos AS INTEGER) AS pos, tokens[pos + 1] AS token FROM (
+  SELECT sentence_id, tokens, tags, unnest(range(least(len(tokens), len(tags)))) AS pos
+  FROM tagged_sentences WHERE tags IS NOT NULL)
+WHERE tags[pos + 1] = 'NN'"""
+
+SENTENCE_NOUN_WORDS_SQL = f"SELECT sentence_id, pos, lower(token) AS word FROM ({SENTENCE_NOUNS_SQL})"
+
+SENTENCE_KEPT_WORDS_SQL = f"""
+SELECT * FROM ({SENTENCE_NOUN_WORDS_SQL})
+WHERE word IS NULL OR word NOT IN (
+  SELECT word FROM ({STOP_WORDS_SQL}) WHERE file_name = 'analysis.cfg' AND word IS NOT NULL)"""
+
+SENTENCE_NOUN_BAGS_SQL = f"""
+SELECT s.sentence_id, coalesce(b.nouns, CAST([] AS VARCHAR[])) AS nouns
+FROM tagged_sentences s LEFT JOIN (
+  SELECT sentence_id, list(word ORDER BY pos) AS nouns FROM ({SENTENCE_KEPT_WORDS_SQL}) GROUP BY 1) b
+ON s.sentence_id = b.sentence_id"""
+
+SENTENCE_BAG_WORDS_SQL = f"SELECT sentence_id, word FROM ({SENTENCE_KEPT_WORDS_SQL})"
+
+SENTENCE_SPLIT_WORDS_SQL = f"""
+SELECT sentence_id, unnest(string_split(word, ' ')) AS word FROM ({SENTENCE_BAG_WORDS_SQL})"""
+
+SENTENCE_STOP_LIST_DIFFERENCE_SQL = f"""
+WITH stop AS (
+  SELECT coalesce(list(word), CAST([] AS VARCHAR[])) AS s FROM ({STOP_WORDS_SQL})
+  WHERE file_name = 'analysis.cfg' AND word IS NOT NULL),
+nouns AS (
+  SELECT t.sentence_id, coalesce(n.words, CAST([] AS VARCHAR[])) AS words
+  FROM tagged_sentences t LEFT JOIN (
+    SELECT sentence_id, list(word) AS words FROM ({SENTENCE_NOUN_WORDS_SQL}) GROUP BY 1) n
+  ON t.sentence_id = n.sentence_id)
+SELECT sentence_id, list_sort(list_distinct(list_concat(
+         list_filter(words, lambda x: NOT list_contains(s, x)),
+         list_filter(s, lambda x: NOT list_contains(words, x))))) AS words
+FROM nouns, stop"""
+
+DOCUMENT_TOKENS_SQL = r"""
+SELECT doc_id, CAST(generate_subscripts(t, 1) - 1 AS INTEGER) AS pos, unnest(t) AS token FROM (
+  SELECT doc_id, regexp_extract_all(
+    regexp_replace(text, '(?i)(\pL)(n''t|''s|''re|''ve|''ll|''d|''m)([^\pL]|$)', '\1 \2\3', 'g'),
+    '(?i:''(?:s|re|ve|ll|d|m))\b|[\pL\pN]+(?:[._/''-][\pL\pN]+)*|[^\pL\pN\pZ\pC]') AS t
+  FROM documents)"""
+
+DOCUMENT_TOKENS_WITHOUT_SYMBOLS_SQL = f"""
+SELECT * FROM ({DOCUMENT_TOKENS_SQL}) WHERE token NOT IN ('<', '*', '>', '%')"""
