@@ -128,9 +128,43 @@ def train(tagged: DataFrame, id_col: str = "sentence_id", max_rare_count: int =
         for k in KINDS if k != "sfx"])).alias("r")).select("r.*")
     keyed = keyed.unionByName(rare.select(F.lit("sfx").alias("kind"), F.col("k_sfx").alias("key"), "tag"))
     counts = keyed.groupBy("kind", "key", "tag").agg(F.count(F.lit(1)).alias("n"))
-    return counts.groupBy("kind", "key").agg(
+    best = counts.groupBy("kind", "key").agg(
         F.min_by("tag", F.struct((-F.col("n")).alias("neg_n"), F.col("tag"))).alias("tag"),
         F.max("n").alias("n"))
+    return prune(best)
+
+
+def prune(model: DataFrame) -> DataFrame:
+    """Drop context entries whose tag the next backoff level would give anyway.
+
+    Exact: tagging with the pruned table gives the same tags. ``wn`` entries
+    equal to the word's tag go first; ``pw`` entries equal to the word's tag
+    go when no ``wn`` entry of that word is left; ``pwn`` entries go when they
+    equal what the remaining ``pw``, ``wn`` and ``w`` entries would give.
+    """
+    def kind(k, *names):
+        parts = F.split("key", SEP)
+        return model.where(F.col("kind") == k).select(
+            "key", "tag", "n", *[parts.getItem(i).alias(c) for i, c in enumerate(names)])
+
+    w = kind("w", "cw").select("cw", F.col("tag").alias("w_tag"))
+    wn = kind("wn", "cw", "cn").join(w, "cw", "left")
+    wn = wn.where(F.col("w_tag").isNull() | (F.col("tag") != F.col("w_tag")))
+    wn_words = wn.select("cw").distinct().withColumn("has_wn", F.lit(True))
+    pw = kind("pw", "cp", "cw").join(w, "cw", "left").join(wn_words, "cw", "left")
+    pw = pw.where(F.col("w_tag").isNull() | (F.col("tag") != F.col("w_tag")) | F.col("has_wn").isNotNull())
+    pwn = (kind("pwn", "cp", "cw", "cn")
+           .join(pw.select("cp", "cw", F.col("tag").alias("pw_tag")), ["cp", "cw"], "left")
+           .join(wn.select("cw", "cn", F.col("tag").alias("wn_tag")), ["cw", "cn"], "left")
+           .join(w, "cw", "left"))
+    fallback = F.coalesce("pw_tag", "wn_tag", "w_tag")
+    pwn = pwn.where(fallback.isNull() | (F.col("tag") != fallback))
+    cols = ["kind", "key", "tag", "n"]
+    rest = model.where(F.col("kind").isin("w", "sfx"))
+    return (rest.select(*cols)
+            .unionByName(wn.select(F.lit("wn").alias("kind"), "key", "tag", "n"))
+            .unionByName(pw.select(F.lit("pw").alias("kind"), "key", "tag", "n"))
+            .unionByName(pwn.select(F.lit("pwn").alias("kind"), "key", "tag", "n")))
 
 
 def rule_tag(ctx: DataFrame) -> Column:

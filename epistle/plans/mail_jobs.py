@@ -20,6 +20,7 @@ from epistle.operators import messages as msg
 from epistle.sources import archive, settings
 from epistle.sources.sinks import output_root, save_and_reload
 from epistle.sources.tables import read_table
+from epistle.plans.shared import reuse
 from epistle.session import scratch_path
 
 
@@ -55,8 +56,10 @@ def parsed_messages(spark: SparkSession, data_dir: str,
     The parse is written once to the shared folder and read back, so later
     filters and reports start from a table instead of re-running the parse.
     """
-    parsed = msg.parse_messages(inbox_files(spark, data_dir, settings_file))
-    return save_and_reload(parsed, scratch_path(spark, "parsed-messages"))
+    def build():
+        parsed = msg.parse_messages(inbox_files(spark, data_dir, settings_file))
+        return save_and_reload(parsed, scratch_path(spark, "parsed-messages"))
+    return reuse(spark, data_dir, ["mail_files", "settings_files"], ("parsed", settings_file), build)
 
 
 # --- step-by-step views of the ingest, one query each ----------------------

@@ -60,14 +60,14 @@ def top_stem_months_of(messages: DataFrame, model: DataFrame, stop: DataFrame, k
     """The ``k`` most frequent (noun stem, month name) pairs of ``ok`` messages, overall.
 
     As in the date job, symbols are not removed here. Words are counted per
-    (word, month), stemmed once per distinct word, then summed per (stem, month).
+    (word, month), the count rows are stemmed (at most twelve per distinct
+    word), then summed per (stem, month): one pass over the tokens.
     """
     dated = msg.dated_messages(messages)
     dated = dated.select("msg_key", "body", cal.month_label(cal.wall_clock("sent_at")).alias("month"))
     words = mail_nouns(dated, model, stop, "month")
     counts = words.groupBy("word", "month").agg(F.count(F.lit(1)).alias("n"))
-    vocab = tx.stem_vocabulary(counts.select("word").distinct())
-    pairs = counts.join(vocab, "word").groupBy("stem", "month").agg(F.sum("n").alias("n"))
+    pairs = tx.stem_vocabulary(counts).groupBy("stem", "month").agg(F.sum("n").alias("n"))
     return ops.top_k(pairs, ops.by_count_then_keys("stem", "month"), k)
 
 
