@@ -99,9 +99,10 @@ STEPS: list[tuple[bool, str]] = [
 
 
 def stem_column(df: DataFrame, word: str = "word", out: str = "stem") -> DataFrame:
-    """Add ``out``: the Porter stem of lower-case column ``word`` (a to z only).
+    """Add ``out``: the Porter stem of column ``word``.
 
-    Words of one or two letters are left alone. One projection per step (plus
+    Only words made solely of the letters a to z are stemmed; other values,
+    and words of one or two letters, are left as they are. One projection per step (plus
     one for the c/v pattern where a step needs it), each written as SQL text.
     """
     cols = [f"`{c}`" for c in df.columns]
@@ -117,4 +118,5 @@ def stem_column(df: DataFrame, word: str = "word", out: str = "stem") -> DataFra
         if needs_cv:
             s = s.selectExpr(*cols, "_w", f"{_cv('_w')} AS _cv")
         s = s.selectExpr(*cols, f"{sql} AS _w")
-    return s.selectExpr(*cols, f"IF(length(`{word}`) <= 2, `{word}`, _w) AS `{out}`")
+    keep = f"length(`{word}`) <= 2 OR NOT `{word}` RLIKE '^[a-z]+$'"
+    return s.selectExpr(*cols, f"IF({keep}, `{word}`, _w) AS `{out}`")

@@ -123,11 +123,15 @@ def stop_list_difference(tagged: DataFrame, stop_words: list[str], id_col: str =
 
 
 def stem_vocabulary(counts: DataFrame, word: str = "word") -> DataFrame:
-    """Add ``stem`` to a table of distinct words; words not solely a-z keep themselves."""
-    plain = counts.where(F.col(word).rlike("^[a-z]+$"))
-    other = counts.where(~F.col(word).rlike("^[a-z]+$") | F.col(word).isNull()) \
-                  .withColumn("stem", F.col(word))
-    return stem_column(plain, word, "stem").unionByName(other)
+    """Add ``stem`` to a table of distinct words; words not solely a-z keep themselves.
+
+    The table is already aggregated (one row per word, or per word and group),
+    and adaptive execution tends to pack such small shuffles into a few tasks;
+    stemming is CPU work, so the rows are first spread round-robin over every
+    core. This moves vocabulary-sized data only, never token occurrences.
+    """
+    counts = counts.repartition(counts.sparkSession.sparkContext.defaultParallelism)
+    return stem_column(counts, word, "stem")
 
 
 def count_by_stem(words: DataFrame, col: str = "word") -> DataFrame:

@@ -19,7 +19,7 @@ from epistle.operators import calendar as ops
 from epistle.operators import messages as msg
 from epistle.sources import archive, settings
 from epistle.sources.sinks import output_root, save_and_reload
-from epistle.sources.tables import read_table
+from epistle.sources.tables import read_table, spread
 from epistle.plans.shared import reuse
 from epistle.session import scratch_path
 
@@ -46,7 +46,8 @@ def inbox_files(spark: SparkSession, data_dir: str,
     files = archive_files(spark, data_dir, "path", "content")
     if root is None:
         return archive.scan_inbox(files.limit(0))
-    return archive.scan_inbox(files, root)
+    # Parsing is CPU work: spread an archive stored as a few row groups over all cores.
+    return spread(archive.scan_inbox(files, root))
 
 
 def parsed_messages(spark: SparkSession, data_dir: str,

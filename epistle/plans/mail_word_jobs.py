@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from epistle.functions import calendar as cal
@@ -71,6 +71,28 @@ def top_stem_months_of(messages: DataFrame, model: DataFrame, stop: DataFrame, k
     return ops.top_k(pairs, ops.by_count_then_keys("stem", "month"), k)
 
 
+def top_stems_per_mailbox_of(messages: DataFrame, model: DataFrame, stop: DataFrame, k: int = 20) -> DataFrame:
+    """The ``k`` most frequent noun stems within each mailbox: ``mailbox, stem, n, rank``.
+
+    ``row_number() <= k`` over a per-mailbox window is planned with a partial
+    group limit before the shuffle, so a mailbox holding a large share of the
+    mail sends at most ``k`` rows per map task, not its whole vocabulary.
+    """
+    words = tx.remove_symbols(mail_nouns(msg.good_messages(messages), model, stop, "mailbox"), "word")
+    counts = words.groupBy("mailbox", "word").agg(F.count(F.lit(1)).alias("n"))
+    stems = tx.stem_vocabulary(counts).groupBy("mailbox", "stem").agg(F.sum("n").alias("n"))
+    order = Window.partitionBy("mailbox").orderBy(F.desc("n"), F.asc("stem"))
+    ranked = stems.withColumn("rank", F.row_number().over(order).cast("int"))
+    return ranked.where(F.col("rank") <= k).select("mailbox", "stem", "n", "rank")
+
+
+def top_stems_per_mailbox(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """What each mailbox's mail is about: its ``k`` most frequent noun stems; written as a report table."""
+    top = top_stems_per_mailbox_of(mj.parsed_messages(spark, data_dir), tj.trained_model(spark, data_dir),
+                                   wj.stop_list(spark, data_dir), k)
+    return save_and_reload(top, os.path.join(output_root(spark), "reports", "top_stems_per_mailbox"))
+
+
 def mail_top_stems(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """The ``k`` most frequent noun stems in good inbox mail; written as a report table."""
     top = top_stems_of(mj.parsed_messages(spark, data_dir), tj.trained_model(spark, data_dir),

@@ -41,3 +41,25 @@ def test_reports_round_trip_as_csv(spark, sf_small, tmp_path):
     assert set(rows) == set(rj.REPORT_NAMES)
     again = {r.report: r.rows for r in rj.write_reports(spark, sf_small, "csv", str(tmp_path)).collect()}
     assert again == rows
+
+
+def test_top_stems_per_mailbox_is_a_per_mailbox_top_k(spark, sf_mid):
+    from epistle.operators import text as tx
+    from epistle.plans import mail_word_jobs as mw
+    from epistle.plans import tagging_jobs as tj
+    from epistle.plans import word_jobs as wj
+    parsed = mj.parsed_messages(spark, sf_mid)
+    model, stop = tj.trained_model(spark, sf_mid), wj.stop_list(spark, sf_mid)
+    got = {}
+    for r in mw.top_stems_per_mailbox(spark, sf_mid).collect():
+        got.setdefault(r.mailbox, []).append((r.rank, r.stem, r.n))
+    words = tx.remove_symbols(mw.mail_nouns(msg.good_messages(parsed), model, stop, "mailbox"), "word")
+    stems = tx.stem_vocabulary(words.groupBy("mailbox", "word").count().withColumnRenamed("count", "n"))
+    totals = {}
+    for r in stems.collect():
+        totals.setdefault(r.mailbox, {}).setdefault(r.stem, 0)
+        totals[r.mailbox][r.stem] += r.n
+    assert set(got) == set(totals)
+    for mailbox, counts in totals.items():
+        want = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))[:20]
+        assert sorted(got[mailbox]) == [(i + 1, s, n) for i, (s, n) in enumerate(want)]
