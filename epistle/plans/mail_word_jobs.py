@@ -56,19 +56,31 @@ def top_stems_of(messages: DataFrame, model: DataFrame, stop: DataFrame, k: int
     return ops.top_k(tx.count_by_stem(words), ops.by_count_then_keys("stem"), k)
 
 
-def top_stem_months_of(messages: DataFrame, model: DataFrame, stop: DataFrame, k: int = 20) -> DataFrame:
-    """The ``k`` most frequent (noun stem, month name) pairs of ``ok`` messages, overall.
-
-    As in the date job, symbols are not removed here. Words are counted per
-    (word, month), the count rows are stemmed (at most twelve per distinct
-    word), then summed per (stem, month): one pass over the tokens.
+def stem_month_counts_of(messages: DataFrame, model: DataFrame, stop: DataFrame) -> DataFrame:
+    """Noun occurrences per (Porter stem, month name) in ``ok`` messages: ``stem, month, n``.
+
+    Each noun occurrence is paired with its message's month, carried along
+    from the message row (no join). As in the date job, symbols are not
+    removed here. Words are counted per (word, month), the count rows are
+    stemmed (at most twelve per distinct word), then summed per (stem, month):
+    one pass over the tokens.
     """
     dated = msg.dated_messages(messages)
     dated = dated.select("msg_key", "body", cal.month_label(cal.wall_clock("sent_at")).alias("month"))
     words = mail_nouns(dated, model, stop, "month")
     counts = words.groupBy("word", "month").agg(F.count(F.lit(1)).alias("n"))
-    pairs = tx.stem_vocabulary(counts).groupBy("stem", "month").agg(F.sum("n").alias("n"))
-    return ops.top_k(pairs, ops.by_count_then_keys("stem", "month"), k)
+    return tx.stem_vocabulary(counts).groupBy("stem", "month").agg(F.sum("n").alias("n"))
+
+
+def top_stem_months_of(messages: DataFrame, model: DataFrame, stop: DataFrame, k: int = 20) -> DataFrame:
+    """The ``k`` most frequent (noun stem, month name) pairs of ``ok`` messages, overall."""
+    return ops.top_k(stem_month_counts_of(messages, model, stop), ops.by_count_then_keys("stem", "month"), k)
+
+
+def stem_month_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Noun occurrences per (stem, month name) in dated inbox mail, years pooled."""
+    return stem_month_counts_of(mj.parsed_messages(spark, data_dir), tj.trained_model(spark, data_dir),
+                                wj.stop_list(spark, data_dir))
 
 
 def top_stems_per_mailbox_of(messages: DataFrame, model: DataFrame, stop: DataFrame, k: int = 20) -> DataFrame:

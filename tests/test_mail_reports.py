@@ -63,3 +63,13 @@ def test_top_stems_per_mailbox_is_a_per_mailbox_top_k(spark, sf_mid):
     for mailbox, counts in totals.items():
         want = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))[:20]
         assert sorted(got[mailbox]) == [(i + 1, s, n) for i, (s, n) in enumerate(want)]
+
+
+def test_stem_month_counts_sum_law(spark, sf_mid):
+    from epistle.plans import mail_word_jobs as mw
+    counts = mw.stem_month_counts(spark, sf_mid)
+    top = {(r.stem, r.month): r.n for r in mw.mail_top_stem_months(spark, sf_mid).collect()}
+    full = {(r.stem, r.month): r.n for r in counts.collect()}
+    assert all(full[k] == v for k, v in top.items())
+    cut = min(top.values())
+    assert all(v <= cut for k, v in full.items() if k not in top)
