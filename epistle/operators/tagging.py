@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epistle.operators.text import BROADCAST_MAX_ROWS
+from epistle.session import shared_dir
 
 KINDS = ["pwn", "pw", "wn", "w", "sfx"]
 START, END = "<s>", "</s>"
@@ -131,7 +132,10 @@ def train(tagged: DataFrame, id_col: str = "sentence_id", max_rare_count: int =
     best = counts.groupBy("kind", "key").agg(
         F.min_by("tag", F.struct((-F.col("n")).alias("neg_n"), F.col("tag"))).alias("tag"),
         F.max("n").alias("n"))
-    return prune(best)
+    # Pruning reads this table once per context kind: cut the lineage with a
+    # reliable checkpoint (shared folder) instead of recounting each time.
+    shared_dir(tagged.sparkSession)
+    return prune(best.checkpoint())
 
 
 def prune(model: DataFrame) -> DataFrame:

@@ -116,7 +116,7 @@ def ingest(spark: SparkSession, data_dir: str, settings_file: str = settings.DEF
     tables, so it never duplicates rows. Returns the written messages table.
     """
     out = out_dir or output_root(spark)
-    parsed = msg.parse_messages(inbox_files(spark, data_dir, settings_file))
+    parsed = parsed_messages(spark, data_dir, settings_file)
     # Rebalance spreads a hot mailbox over several writers and merges small ones.
     messages = save_and_reload(parsed.hint("rebalance", "mailbox"),
                                os.path.join(out, "messages"), partition_by=["mailbox"])
