@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from epistle.operators import calendar as ops
 from epistle.operators import changes as ch
 from epistle.plans import mail_jobs as mj
-from epistle.sources.sinks import output_root, save_and_reload
+from epistle.plans.shared import input_space
+from epistle.sources.sinks import save_and_reload
 from epistle.sources.tables import read_table
 
 
@@ -19,8 +20,8 @@ def change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merged_messages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Ingest the archive, merge the change feed, and write the merged messages table."""
-    out = out_dir or output_root(spark)
-    base = mj.ingest(spark, data_dir, out_dir=out)
+    out = input_space(spark, data_dir, out_dir)
+    base = mj.ingest(spark, data_dir, out_dir=out_dir)
     root = mj.configured_root(spark, data_dir) or ""
     latest = save_and_reload(ch.latest_events(change_feed(spark, data_dir), root),
                              os.path.join(out, "latest_changes"))
@@ -34,4 +35,4 @@ def refreshed_calendar_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """All five calendar counts over the merged messages table; rewrites the report table."""
     merged = merged_messages(spark, data_dir)
     counts = ops.calendar_counts_all(mj.dated_keys(merged))
-    return save_and_reload(counts, os.path.join(output_root(spark), "reports", "calendar_counts"))
+    return save_and_reload(counts, os.path.join(input_space(spark, data_dir), "reports", "calendar_counts"))

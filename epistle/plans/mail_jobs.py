@@ -18,10 +18,9 @@ from epistle.functions import mime
 from epistle.operators import calendar as ops
 from epistle.operators import messages as msg
 from epistle.sources import archive, settings
-from epistle.sources.sinks import output_root, save_and_reload
+from epistle.sources.sinks import save_and_reload
 from epistle.sources.tables import read_table, spread
-from epistle.plans.shared import reuse
-from epistle.session import scratch_path
+from epistle.plans.shared import input_space, reuse
 
 
 def archive_files(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
@@ -50,17 +49,27 @@ def inbox_files(spark: SparkSession, data_dir: str,
     return spread(archive.scan_inbox(files, root))
 
 
+def messages_path(spark: SparkSession, data_dir: str, settings_file: str = settings.DEFAULT_SETTINGS,
+                  out_dir: str | None = None) -> str:
+    """Folder of the messages table of one archive and settings file."""
+    name = "messages" if settings_file == settings.DEFAULT_SETTINGS else f"messages-{settings_file}"
+    return os.path.join(input_space(spark, data_dir, out_dir), name)
+
+
 def parsed_messages(spark: SparkSession, data_dir: str,
-                    settings_file: str = settings.DEFAULT_SETTINGS) -> DataFrame:
-    """Every inbox file parsed, with status and reject reason, materialised.
+                    settings_file: str = settings.DEFAULT_SETTINGS, out_dir: str | None = None) -> DataFrame:
+    """Every inbox file parsed, with status and reject reason: the messages table.
 
-    The parse is written once to the shared folder and read back, so later
-    filters and reports start from a table instead of re-running the parse.
+    The parse runs once and is written partitioned by mailbox (a rebalance
+    spreads a hot mailbox over several writers and merges small ones); later
+    filters and reports of the same application start from that table instead
+    of re-running the parse.
     """
     def build():
         parsed = msg.parse_messages(inbox_files(spark, data_dir, settings_file))
-        return save_and_reload(parsed, scratch_path(spark, "parsed-messages"))
-    return reuse(spark, data_dir, ["mail_files", "settings_files"], ("parsed", settings_file), build)
+        return save_and_reload(parsed.hint("rebalance", "mailbox"),
+                               messages_path(spark, data_dir, settings_file, out_dir), partition_by=["mailbox"])
+    return reuse(spark, data_dir, ["mail_files", "settings_files"], ("messages", settings_file, out_dir), build)
 
 
 # --- step-by-step views of the ingest, one query each ----------------------
@@ -99,11 +108,10 @@ def quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     """Label inbox messages ok, bad_date or undecodable and write the rejects table.
 
     Returns ``msg_key, mailbox, status, sent_at, body``; undecodable rows also
-    go, with their reason, to ``<out>/quarantine``.
+    go, with their reason, to the quarantine table.
     """
-    out = out_dir or output_root(spark)
-    parsed = parsed_messages(spark, data_dir)
-    save_and_reload(msg.rejected_messages(parsed), os.path.join(out, "quarantine"))
+    parsed = parsed_messages(spark, data_dir, out_dir=out_dir)
+    save_and_reload(msg.rejected_messages(parsed), os.path.join(input_space(spark, data_dir, out_dir), "quarantine"))
     return parsed.select("msg_key", "mailbox", "status", "sent_at", "body")
 
 
@@ -112,15 +120,12 @@ def ingest(spark: SparkSession, data_dir: str, settings_file: str = settings.DEF
     """Turn the archive into the messages table, written partitioned by mailbox.
 
     The archive root comes from ``settings_file``. Undecodable rows are also
-    written with their reason to ``<out>/quarantine``. A rerun overwrites both
+    written with their reason to a quarantine table next to it. A rerun overwrites both
     tables, so it never duplicates rows. Returns the written messages table.
     """
-    out = out_dir or output_root(spark)
-    parsed = parsed_messages(spark, data_dir, settings_file)
-    # Rebalance spreads a hot mailbox over several writers and merges small ones.
-    messages = save_and_reload(parsed.hint("rebalance", "mailbox"),
-                               os.path.join(out, "messages"), partition_by=["mailbox"])
-    save_and_reload(msg.rejected_messages(messages), os.path.join(out, "quarantine"))
+    messages = parsed_messages(spark, data_dir, settings_file, out_dir)
+    save_and_reload(msg.rejected_messages(messages),
+                    os.path.join(input_space(spark, data_dir, out_dir), "quarantine"))
     return messages.select(*msg.MESSAGE_COLUMNS)
 
 
@@ -157,8 +162,8 @@ def _mail_keys(spark, data_dir):
     return dated_keys(parsed_messages(spark, data_dir))
 
 
-def _report(df: DataFrame, name: str) -> DataFrame:
-    return save_and_reload(df, os.path.join(output_root(df.sparkSession), "reports", name))
+def _report(df: DataFrame, data_dir: str, name: str) -> DataFrame:
+    return save_and_reload(df, os.path.join(input_space(df.sparkSession, data_dir), "reports", name))
 
 
 def daily_timeline_of(messages: DataFrame) -> DataFrame:
@@ -190,27 +195,27 @@ def top_weekday_months_of(messages: DataFrame, k: int = 20) -> DataFrame:
 
 def mail_daily_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inbox messages per UTC date, newest first; written as a report table."""
-    return _report(daily_timeline_of(parsed_messages(spark, data_dir)), "mail_daily_timeline")
+    return _report(daily_timeline_of(parsed_messages(spark, data_dir)), data_dir, "mail_daily_timeline")
 
 
 def mail_ranked_weekdays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inbox messages per UTC weekday, busiest first; written as a report table."""
-    return _report(ranked_weekdays_of(parsed_messages(spark, data_dir)), "mail_ranked_weekdays")
+    return _report(ranked_weekdays_of(parsed_messages(spark, data_dir)), data_dir, "mail_ranked_weekdays")
 
 
 def mail_ranked_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inbox messages per month name, years pooled, busiest first; written as a report table."""
-    return _report(ranked_months_of(parsed_messages(spark, data_dir)), "mail_ranked_months")
+    return _report(ranked_months_of(parsed_messages(spark, data_dir)), data_dir, "mail_ranked_months")
 
 
 def mail_top_weekday_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 busiest UTC weekday-hour slots; written as a report table."""
-    return _report(top_weekday_hours_of(parsed_messages(spark, data_dir)), "mail_top_weekday_hours")
+    return _report(top_weekday_hours_of(parsed_messages(spark, data_dir)), data_dir, "mail_top_weekday_hours")
 
 
 def mail_top_weekday_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 busiest weekday-month pairs, years pooled; written as a report table."""
-    return _report(top_weekday_months_of(parsed_messages(spark, data_dir)), "mail_top_weekday_months")
+    return _report(top_weekday_months_of(parsed_messages(spark, data_dir)), data_dir, "mail_top_weekday_months")
 
 
 def mail_calendar_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,7 +22,8 @@ from epistle.operators import text as tx
 from epistle.plans import mail_jobs as mj
 from epistle.plans import tagging_jobs as tj
 from epistle.plans import word_jobs as wj
-from epistle.sources.sinks import output_root, save_and_reload
+from epistle.plans.shared import input_space
+from epistle.sources.sinks import save_and_reload
 from epistle.sources.tables import spread
 
 
@@ -38,7 +39,7 @@ def mail_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     good = msg.good_messages(mj.parsed_messages(spark, data_dir))
     toks = _token_arrays(good, "mailbox").select("msg_key", "mailbox", F.posexplode("tokens").alias("pos", "token"))
     toks = toks.select("msg_key", F.col("pos").cast("int").alias("pos"), "token", "mailbox")
-    path = os.path.join(output_root(spark), "mail_tokens")
+    path = os.path.join(input_space(spark, data_dir), "mail_tokens")
     return save_and_reload(toks, path, partition_by=["mailbox"]).select("msg_key", "pos", "token")
 
 
@@ -102,21 +103,21 @@ def top_stems_per_mailbox(spark: SparkSession, data_dir: str, k: int = 20) -> Da
     """What each mailbox's mail is about: its ``k`` most frequent noun stems; written as a report table."""
     top = top_stems_per_mailbox_of(mj.parsed_messages(spark, data_dir), tj.trained_model(spark, data_dir),
                                    wj.stop_list(spark, data_dir), k)
-    return save_and_reload(top, os.path.join(output_root(spark), "reports", "top_stems_per_mailbox"))
+    return save_and_reload(top, os.path.join(input_space(spark, data_dir), "reports", "top_stems_per_mailbox"))
 
 
 def mail_top_stems(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """The ``k`` most frequent noun stems in good inbox mail; written as a report table."""
     top = top_stems_of(mj.parsed_messages(spark, data_dir), tj.trained_model(spark, data_dir),
                        wj.stop_list(spark, data_dir), k)
-    return save_and_reload(top, os.path.join(output_root(spark), "reports", "mail_top_stems"))
+    return save_and_reload(top, os.path.join(input_space(spark, data_dir), "reports", "mail_top_stems"))
 
 
 def mail_top_stem_months(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """The ``k`` most frequent (noun stem, month) pairs in ``ok`` inbox mail; written as a report table."""
     top = top_stem_months_of(mj.parsed_messages(spark, data_dir), tj.trained_model(spark, data_dir),
                              wj.stop_list(spark, data_dir), k)
-    return save_and_reload(top, os.path.join(output_root(spark), "reports", "mail_top_stem_months"))
+    return save_and_reload(top, os.path.join(input_space(spark, data_dir), "reports", "mail_top_stem_months"))
 
 
 def approx_words_by_month(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from epistle.plans import mail_jobs as mj
 from epistle.plans import mail_word_jobs as mw
-from epistle.sources.sinks import output_root, read_back, save_and_reload, write_table
+from epistle.plans.shared import input_space
+from epistle.sources.sinks import read_back, save_and_reload, write_table
 
 from epistle.plans import tagging_jobs as tj
 from epistle.plans import word_jobs as wj
@@ -45,7 +46,7 @@ def write_reports(spark: SparkSession, data_dir: str, fmt: str = "parquet",
     same rows as the query (compared with ``exceptAll`` both ways; for CSV,
     which keeps no types, on the text form). Returns ``report, rows``.
     """
-    out = out_dir or os.path.join(output_root(spark), f"saved_reports_{fmt}")
+    out = out_dir or os.path.join(input_space(spark, data_dir), f"saved_reports_{fmt}")
     reports = reports_of(mj.parsed_messages(spark, data_dir), tj.trained_model(spark, data_dir),
                          wj.stop_list(spark, data_dir))
     results = []

@@ -9,11 +9,13 @@ new application always rebuild.
 
 from __future__ import annotations
 
+import hashlib
 import os
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from epistle.sources.sinks import output_root
 from epistle.sources.tables import table_path
 
 _TABLES: dict[tuple, DataFrame] = {}
@@ -35,3 +37,14 @@ def reuse(spark: SparkSession, data_dir: str, tables: list[str], settings: tuple
     if key not in _TABLES:
         _TABLES[key] = build()
     return _TABLES[key]
+
+
+def input_space(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> str:
+    """Output folder of the tables derived from one input folder.
+
+    Tables that are reused (messages, tagger) live in a folder named after
+    the input, so working on a second archive in the same application never
+    overwrites files a first one still reads.
+    """
+    digest = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    return os.path.join(out_dir or output_root(spark), f"input-{digest}")

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epistle.operators import tagging
-from epistle.plans.shared import reuse
-from epistle.sources.sinks import output_root, save_and_reload
+from epistle.plans.shared import input_space, reuse
+from epistle.sources.sinks import save_and_reload
 from epistle.sources.tables import read_table, spread
 
 
@@ -28,14 +28,14 @@ def training_split(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataF
 
 
 def trained_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Train on the training split and save the tagger table (``<out>/pos_model``).
+    """Train on the training split and save the tagger table (``pos_model``).
 
     Within one application the saved model is trained once per input and then
     reused for tagging mail.
     """
     def build():
         train, _ = training_split(spark, data_dir)
-        path = os.path.join(out_dir or output_root(spark), "pos_model")
+        path = os.path.join(input_space(spark, data_dir, out_dir), "pos_model")
         return save_and_reload(tagging.train(train), path)
     return reuse(spark, data_dir, ["tagged_sentences"], ("pos_model", out_dir), build)
 
