@@ -248,3 +248,54 @@ SELECT min(path) AS first_path, CAST(count(*) AS BIGINT) AS copies,
        list_sort(list_distinct(list(mailbox))) AS mailboxes
 FROM mail_files WHERE length > 0
 GROUP BY content HAVING count(*) >= 2"""
+
+MESSAGE_TEXTS_SQL = f"""
+SELECT msg_key, mailbox, folder,
+       regexp_replace(try(decode(content)), '\\r\\n?', chr(10), 'g') AS raw,
+       try(decode(content)) IS NOT NULL AS valid
+FROM ({INBOX_LISTING_SQL})"""
+
+CUT_TEXTS_SQL = f"""
+SELECT msg_key, split_part(raw, '-----Original Message-----', 1) AS cut
+FROM ({MESSAGE_TEXTS_SQL}) WHERE valid"""
+
+SEND_TIMES_SQL = r"""
+WITH cut AS (""" + CUT_TEXTS_SQL + r"""),
+head AS (
+  SELECT msg_key, regexp_replace(
+           CASE WHEN instr(chr(10) || cut, chr(10) || chr(10)) = 0 THEN cut
+                WHEN instr(chr(10) || cut, chr(10) || chr(10)) = 1 THEN ''
+                ELSE substr(cut, 1, instr(chr(10) || cut, chr(10) || chr(10)) - 2) END,
+           '\n([ \t])', '\1', 'g') AS h
+  FROM cut),
+val AS (
+  SELECT msg_key, CASE WHEN regexp_matches(h, '(?im)^date[ \t]*:')
+                       THEN regexp_extract(h, '(?im)^date[ \t]*:[ \t]*(.*)$', 1) END AS v
+  FROM head),
+parts AS (
+  SELECT msg_key, coalesce(regexp_matches(v, '""" + r"""(?i)^[ \t]*(?:(?:mon|tue|wed|thu|fri|sat|sun)[ \t]*,[ \t]*)?(\d{1,2})[ \t]+([a-z]{3})[ \t]+(\d{4}|\d{2})[ \t]+(\d{2}):(\d{2})(?::(\d{2}))?[ \t]+([+-]\d{4}|[a-z]{2,3})[ \t]*(?:\([^()]*\)[ \t]*)?$'), false) AS ok,
+         regexp_extract(v, '(?i)^[ \t]*(?:(?:mon|tue|wed|thu|fri|sat|sun)[ \t]*,[ \t]*)?(\d{1,2})[ \t]+([a-z]{3})[ \t]+(\d{4}|\d{2})[ \t]+(\d{2}):(\d{2})(?::(\d{2}))?[ \t]+([+-]\d{4}|[a-z]{2,3})[ \t]*(?:\([^()]*\)[ \t]*)?$',
+                        ['d', 'mon', 'y', 'hh', 'mi', 'ss', 'zone']) AS p
+  FROM val),
+fields AS (
+  SELECT msg_key, ok,
+         TRY_CAST(p.d AS INTEGER) AS d,
+         list_position(['jan','feb','mar','apr','may','jun','jul','aug','sep','oct','nov','dec'], lower(p.mon)) AS m,
+         CASE WHEN length(p.y) = 4 THEN TRY_CAST(p.y AS INTEGER)
+              WHEN TRY_CAST(p.y AS INTEGER) < 50 THEN TRY_CAST(p.y AS INTEGER) + 2000
+              ELSE TRY_CAST(p.y AS INTEGER) + 1900 END AS y,
+         TRY_CAST(p.hh AS INTEGER) AS hh, TRY_CAST(p.mi AS INTEGER) AS mi,
+         CASE WHEN p.ss = '' THEN 0 ELSE TRY_CAST(p.ss AS INTEGER) END AS ss,
+         CASE WHEN regexp_matches(p.zone, '^[+-][0-9]{4}$') THEN
+                   CASE WHEN TRY_CAST(substr(p.zone, 4, 2) AS INTEGER) < 60 THEN
+                        (CASE WHEN p.zone[1] = '-' THEN -1 ELSE 1 END)
+                        * (TRY_CAST(substr(p.zone, 2, 2) AS INTEGER) * 60 + TRY_CAST(substr(p.zone, 4, 2) AS INTEGER)) END
+              ELSE CASE upper(p.zone) WHEN 'UT' THEN 0 WHEN 'GMT' THEN 0 WHEN 'EST' THEN -300 WHEN 'EDT' THEN -240
+                                      WHEN 'CST' THEN -360 WHEN 'CDT' THEN -300 WHEN 'MST' THEN -420
+                                      WHEN 'MDT' THEN -360 WHEN 'PST' THEN -480 WHEN 'PDT' THEN -420 END END AS off
+  FROM parts)
+SELECT msg_key,
+       CASE WHEN ok AND m > 0 AND off IS NOT NULL THEN
+            try_strptime(printf('%04d-%02d-%02d %02d:%02d:%02d', y, m, d, hh, mi, ss), '%Y-%m-%d %H:%M:%S')
+            - to_minutes(off) END AS sent_at
+FROM fields"""

@@ -44,3 +44,12 @@ def test_day_key_round_trip_and_order(spark):
     df = spark.createDataFrame([("02/01/2002",), ("31/12/2001",), (None,)], "k string")
     rows = df.select(cal.parse_day_key("k").alias("d")).orderBy(F.desc_nulls_last("d")).collect()
     assert str(rows[0].d) == "2002-01-02" and str(rows[1].d) == "2001-12-31" and rows[2].d is None
+
+
+@pytest.mark.parametrize("which", ["odd_dir", "sf_mid"])
+def test_mail_steps_match_sql(spark, request, which):
+    from epistle.plans import mail_jobs as mj
+    data_dir = request.getfixturevalue(which)
+    assert_same(mj.message_texts(spark, data_dir), mj.MESSAGE_TEXTS_SQL, data_dir)
+    assert_same(mj.cut_texts(spark, data_dir), mj.CUT_TEXTS_SQL, data_dir)
+    assert_same(mj.send_times(spark, data_dir), mj.SEND_TIMES_SQL, data_dir)
