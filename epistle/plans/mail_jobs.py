@@ -13,8 +13,6 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epistle.functions import calendar as cal
-from epistle.functions import mime
 from epistle.operators import calendar as ops
 from epistle.operators import messages as msg
 from epistle.sources import archive, settings
@@ -166,30 +164,35 @@ def _report(df: DataFrame, data_dir: str, name: str) -> DataFrame:
     return save_and_reload(df, os.path.join(input_space(df.sparkSession, data_dir), "reports", name))
 
 
-def daily_timeline_of(messages: DataFrame) -> DataFrame:
-    """``ok`` messages per UTC date, newest first: ``day, day_key, n, rank``."""
-    return ops.daily_timeline(ops.count_by(dated_keys(messages), "day"))
+def daily_timeline_of(messages: DataFrame, tz: str | None = None) -> DataFrame:
+    """``ok`` messages per date, newest first: ``day, day_key, n, rank``.
+
+    Dates, weekdays, hours and months are read in UTC, or in zone ``tz``
+    (an IANA name such as ``Europe/Paris``) when given; the same holds for
+    the other ``*_of`` reports.
+    """
+    return ops.daily_timeline(ops.count_by(dated_keys(messages, tz), "day"))
 
 
-def ranked_weekdays_of(messages: DataFrame) -> DataFrame:
+def ranked_weekdays_of(messages: DataFrame, tz: str | None = None) -> DataFrame:
     """``ok`` messages per UTC weekday, busiest first: ``weekday, n, rank``."""
-    return ops.rank_all(ops.count_by(dated_keys(messages), "weekday"), ops.by_count_then_keys("weekday"))
+    return ops.rank_all(ops.count_by(dated_keys(messages, tz), "weekday"), ops.by_count_then_keys("weekday"))
 
 
-def ranked_months_of(messages: DataFrame) -> DataFrame:
+def ranked_months_of(messages: DataFrame, tz: str | None = None) -> DataFrame:
     """``ok`` messages per month name, years pooled, busiest first: ``month, n, rank``."""
-    return ops.rank_all(ops.count_by(dated_keys(messages), "month"), ops.by_count_then_keys("month"))
+    return ops.rank_all(ops.count_by(dated_keys(messages, tz), "month"), ops.by_count_then_keys("month"))
 
 
-def top_weekday_hours_of(messages: DataFrame, k: int = 20) -> DataFrame:
+def top_weekday_hours_of(messages: DataFrame, k: int = 20, tz: str | None = None) -> DataFrame:
     """The ``k`` busiest UTC (weekday, hour) slots: ``weekday, hour, n, rank``."""
-    counts = ops.count_by(dated_keys(messages), "weekday", "hour")
+    counts = ops.count_by(dated_keys(messages, tz), "weekday", "hour")
     return ops.top_k(counts, ops.by_count_then_keys("weekday", "hour"), k)
 
 
-def top_weekday_months_of(messages: DataFrame, k: int = 20) -> DataFrame:
+def top_weekday_months_of(messages: DataFrame, k: int = 20, tz: str | None = None) -> DataFrame:
     """The ``k`` busiest (weekday, month) pairs, years pooled: ``weekday, month, n, rank``."""
-    counts = ops.count_by(dated_keys(messages), "weekday", "month")
+    counts = ops.count_by(dated_keys(messages, tz), "weekday", "month")
     return ops.top_k(counts, ops.by_count_then_keys("weekday", "month"), k)
 
 

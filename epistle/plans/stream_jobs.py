@@ -11,13 +11,11 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from epistle.operators import messages as msg
 from epistle.plans import mail_jobs as mj
 from epistle.plans import word_jobs as wj
 from epistle.session import scratch_path
-from epistle.sources.tables import read_table
 from epistle.streaming import jobs
 from epistle.streaming.sources import table_stream
 

@@ -73,3 +73,11 @@ def test_stem_month_counts_sum_law(spark, sf_mid):
     assert all(full[k] == v for k, v in top.items())
     cut = min(top.values())
     assert all(v <= cut for k, v in full.items() if k not in top)
+
+
+def test_reports_follow_a_time_zone(spark, sf_mid):
+    parsed = mj.parsed_messages(spark, sf_mid)
+    utc = {r.day: r.n for r in mj.daily_timeline_of(parsed).collect()}
+    pacific = {r.day: r.n for r in mj.daily_timeline_of(parsed, tz="America/Los_Angeles").collect()}
+    assert sum(utc.values()) == sum(pacific.values())
+    assert utc != pacific
