@@ -21,6 +21,7 @@ from epistle.session import shared_dir
 
 KINDS = ["pwn", "pw", "wn", "w", "sfx"]
 START, END = "<s>", "</s>"
+SENTENCE_ENDS = [".", "!", "?"]
 SEP = "\u0001"
 
 # Penn Treebank tags of punctuation tokens.
@@ -80,8 +81,10 @@ def token_contexts(df: DataFrame, id_cols: list[str], tokens: str = "tokens",
     size = F.size(arr)
 
     def ctx(t, i):
-        fields = [i.cast("int").alias("pos"), t.alias("token"), F.lower(t).alias("w"),
-                  F.coalesce(F.lower(F.get(arr, i - 1)), F.lit(START)).alias("p"),
+        # A token after . ! or ? starts a sentence, like the first token.
+        prev = F.get(arr, i - 1)
+        p = F.when(prev.isNull() | prev.isin(*SENTENCE_ENDS), F.lit(START)).otherwise(F.lower(prev))
+        fields = [i.cast("int").alias("pos"), t.alias("token"), F.lower(t).alias("w"), p.alias("p"),
                   F.when(i + 1 < size, F.lower(F.get(arr, i + 1))).otherwise(F.lit(END)).alias("n")]
         if tags:
             fields.append(F.get(F.col(tags), i).alias("tag"))
@@ -92,10 +95,10 @@ def token_contexts(df: DataFrame, id_cols: list[str], tokens: str = "tokens",
     return rows.select(*id_cols, *[F.col("_c")[c].alias(c) for c in cols])
 
 
-def _shape(token: Column, pos: Column) -> Column:
+def _shape(token: Column, prev: Column) -> Column:
     first = F.substr(token, F.lit(1), F.lit(1))
     return (F.when(first.rlike(r"^\p{N}"), F.lit("digit"))
-             .when(first.rlike(r"^\p{Lu}") & (pos > 0), F.lit("cap"))
+             .when(first.rlike(r"^\p{Lu}") & (prev != START), F.lit("cap"))
              .when(first.rlike(r"^\p{L}"), F.lit("low"))
              .otherwise(F.lit("other")))
 
@@ -109,7 +112,7 @@ def context_keys(ctx: DataFrame) -> DataFrame:
         F.concat_ws(SEP, p, w).alias("k_pw"),
         F.concat_ws(SEP, w, n).alias("k_wn"),
         w.alias("k_w"),
-        F.concat_ws(SEP, _shape(F.col("token"), F.col("pos")), F.right(w, F.lit(3))).alias("k_sfx"))
+        F.concat_ws(SEP, _shape(F.col("token"), p), F.right(w, F.lit(3))).alias("k_sfx"))
 
 
 def train(tagged: DataFrame, id_col: str = "sentence_id", max_rare_count: int = 3) -> DataFrame:
@@ -178,7 +181,7 @@ def rule_tag(ctx: DataFrame) -> Column:
     letters = F.length(F.regexp_replace(t, r"[^\p{L}]", ""))
     return (F.when(~t.rlike(r"[\p{L}\p{N}]"), F.coalesce(punct[t], F.lit("SYM")))
              .when(t.rlike(r"^\p{N}"), F.lit("CD"))
-             .when(t.rlike(r"^\p{Lu}") & (F.col("pos") > 0), F.lit("NNP"))
+             .when(t.rlike(r"^\p{Lu}") & (p != START), F.lit("NNP"))
              .when(p.isin(MODALS_AND_TO), F.lit("VB"))
              .when((letters >= 5) & w.endswith("ing"), F.lit("VBG"))
              .when((letters >= 5) & w.endswith("ed"), F.lit("VBD"))
