@@ -10,8 +10,13 @@ With ``spark-submit`` the cluster's session settings apply; run locally, a
 from __future__ import annotations
 
 import argparse
+import os
 import sys
 
+if __package__ in (None, ""):
+    # Run as a file (spark-submit epistle/__main__.py): make the package importable.
+    sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+
 from epistle.jobs import JOBS
 from epistle.session import build_session
 from epistle.sources.sinks import FORMATS, write_table
