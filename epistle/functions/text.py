@@ -13,7 +13,9 @@ CLITIC_REPLACEMENT = "$1 $2$3"
 # One token: a clitic at a word boundary; or a run of letters and digits in
 # which single . _ / ' - join runs (e-mail, 3.5, www.example.com, n't); or one
 # character that is not a letter, digit, separator or control character.
-TOKEN = r"(?i:'(?:s|re|ve|ll|d|m))\b|[\p{L}\p{N}]+(?:[._/'-][\p{L}\p{N}]+)*|[^\p{L}\p{N}\p{Z}\p{C}]"
+# The runs are possessive: a run can only be followed by a joiner, so giving
+# characters back never helps a match, and not trying saves time.
+TOKEN = r"(?i:'(?:s|re|ve|ll|d|m))\b|[\p{L}\p{N}]++(?:[._/'-][\p{L}\p{N}]++)*+|[^\p{L}\p{N}\p{Z}\p{C}]"
 
 # Symbols the word job drops before counting.
 SYMBOLS = ["<", "*", ">", "%"]
@@ -25,5 +27,6 @@ NOUN_TAGS = ["NN"]
 def token_array(text) -> Column:
     """Tokens of ``text`` in order, as an array; empty for null or empty text."""
     t = F.col(text) if isinstance(text, str) else text
-    split = F.regexp_replace(t, CLITIC_SPLIT, CLITIC_REPLACEMENT)
+    # Clitics need an apostrophe; most texts have none and skip the rewrite.
+    split = F.when(F.instr(t, "'") > 0, F.regexp_replace(t, CLITIC_SPLIT, CLITIC_REPLACEMENT)).otherwise(t)
     return F.coalesce(F.regexp_extract_all(split, F.lit(TOKEN), 0), F.array().cast("array<string>"))
