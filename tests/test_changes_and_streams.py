@@ -139,3 +139,19 @@ def test_top_stems_stream_matches_batch(spark, sf_mid):
                    stop, cp, out).awaitTermination()
     got = sorted(tuple(r) for r in spark.read.parquet(out).select("stem", "n", "rank").collect())
     assert got == sorted(tuple(r) for r in wj.top_stems(spark, sf_mid).collect())
+
+
+def test_daily_counts_stream_survives_restart(spark, sf_mid):
+    files = pq.read_table(f"{sf_mid}/mail_files.parquet")
+    work = tempfile.mkdtemp()
+    land, out, cp = os.path.join(work, "in"), os.path.join(work, "out"), os.path.join(work, "cp")
+    os.makedirs(land)
+    schema = spark.read.parquet(f"{sf_mid}/mail_files.parquet").schema
+    # Newest files first, so that the late-written ones arrive in the first batches.
+    _land(files, land, 6, [("modification_time", "descending")], 0, 3)
+    jobs.daily_counts(file_stream(spark, land, schema, 1), "mail", cp, out).awaitTermination()
+    _land(files, land, 6, [("modification_time", "descending")], 3, 6)
+    jobs.daily_counts(file_stream(spark, land, schema, 2), "mail", cp, out).awaitTermination()
+    got = sorted(tuple(r) for r in spark.read.parquet(out).select("day", "n").collect())
+    want = sorted(tuple(r) for r in mj.mail_daily_timeline(spark, sf_mid).select("day", "n").collect())
+    assert got == want
