@@ -28,7 +28,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("data_dir", nargs="?", help="folder holding the input tables")
     parser.add_argument("--list", action="store_true", help="list the jobs")
     parser.add_argument("--show", type=int, default=20, help="rows to print (0 for none)")
-    parser.add_argument("--save", help="also write the result to this folder")
+    parser.add_argument("--save", help="also write the result as a new version below this folder")
     parser.add_argument("--format", default="parquet", choices=FORMATS)
     parser.add_argument("--master", help="Spark master when not run through spark-submit")
     args = parser.parse_args(argv)
@@ -40,7 +40,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session(args.master)
     result = JOBS[args.job](spark, args.data_dir)
     if args.save:
-        write_table(result, args.save, args.format)
+        print(f"saved {write_table(result, args.save, args.format)}")
     if args.show:
         result.show(args.show, truncate=80)
     return 0

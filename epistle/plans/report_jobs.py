@@ -55,8 +55,8 @@ def write_reports(spark: SparkSession, data_dir: str, fmt: str = "parquet",
         # both start from it.
         df = save_and_reload(query, os.path.join(out, "_computed", name))
         path = os.path.join(out, name)
-        write_table(df, path, fmt)
-        back = read_back(spark, path, df.schema, fmt)
+        version = write_table(df, path, fmt)
+        back = read_back(spark, version, df.schema, fmt)
         a, b = (_as_text(df), _as_text(back)) if fmt == "csv" else (df, back)
         if back.columns != df.columns or a.exceptAll(b).count() or b.exceptAll(a).count():
             raise AssertionError(f"report {name} read back from {path} differs from its query")

@@ -16,6 +16,7 @@ from epistle.operators import messages as msg
 from epistle.plans import mail_jobs as mj
 from epistle.plans import word_jobs as wj
 from epistle.session import scratch_path
+from epistle.sources.sinks import read_latest
 from epistle.streaming import jobs
 from epistle.streaming.sources import table_stream
 
@@ -29,7 +30,7 @@ def weekday_hour_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     work = scratch_path(spark, "stream-weekday-hour")
     out = os.path.join(work, "counts")
     _run(jobs.weekday_hour_counts(table_stream(spark, data_dir, "events"), os.path.join(work, "cp"), out))
-    return spark.read.parquet(out).select("weekday", "hour", "n")
+    return read_latest(spark, out).select("weekday", "hour", "n")
 
 
 def daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +39,7 @@ def daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     out = os.path.join(work, "counts")
     root = mj.configured_root(spark, data_dir) or ""
     _run(jobs.daily_counts(table_stream(spark, data_dir, "mail_files"), root, os.path.join(work, "cp"), out))
-    return spark.read.parquet(out).select("day", "n")
+    return read_latest(spark, out).select("day", "n")
 
 
 def resumable_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +56,7 @@ def running_top_stems(spark: SparkSession, data_dir: str) -> DataFrame:
     out = os.path.join(work, "top")
     stream = table_stream(spark, data_dir, "tagged_sentences").select("sentence_id", "tokens", "tags")
     _run(jobs.top_stems(stream, wj.stop_list(spark, data_dir), os.path.join(work, "cp"), out))
-    return spark.read.parquet(out).select("stem", "n", "rank")
+    return read_latest(spark, out).select("stem", "n", "rank")
 
 
 def streamed_changes(spark: SparkSession, data_dir: str) -> DataFrame:

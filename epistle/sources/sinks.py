@@ -1,14 +1,24 @@
-"""Writing result tables and reading them back."""
+"""Writing result tables as immutable versions, and reading them back.
+
+Nothing is ever overwritten or deleted: each write goes to a new folder
+``<path>/version-<time>-<id>`` and readers take the newest complete one
+(a folder holding Spark's ``_SUCCESS`` marker). A later run therefore
+replaces an earlier copy for every reader while the earlier files stay where
+they are; how long old versions are kept is up to the deployment.
+"""
 
 from __future__ import annotations
 
 import os
+import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from epistle.session import shared_dir
 
 FORMATS = ("parquet", "csv", "json")
+VERSION_PREFIX = "version-"
 
 
 def output_root(spark: SparkSession) -> str:
@@ -17,21 +27,51 @@ def output_root(spark: SparkSession) -> str:
     return spark.conf.get("spark.epistle.output.dir", None) or os.path.join(shared_dir(spark), "epistle-tables")
 
 
+def _hadoop_fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
+
+
+def list_dirs(spark: SparkSession, path: str, prefix: str) -> list[str]:
+    """Sub-folders of ``path`` whose names start with ``prefix``, sorted by name."""
+    fs, jpath = _hadoop_fs(spark, path)
+    if not fs.exists(jpath):
+        return []
+    names = [s.getPath().getName() for s in fs.listStatus(jpath) if s.isDirectory()]
+    return sorted(os.path.join(path, n) for n in names if n.startswith(prefix))
+
+
+def _complete(spark: SparkSession, path: str) -> bool:
+    fs, jpath = _hadoop_fs(spark, os.path.join(path, "_SUCCESS"))
+    return fs.exists(jpath)
+
+
+def latest_version(spark: SparkSession, path: str) -> str | None:
+    """The newest complete version folder of table ``path``, or None."""
+    for version in reversed(list_dirs(spark, path, VERSION_PREFIX)):
+        if _complete(spark, version):
+            return version
+    return None
+
+
 def write_table(df: DataFrame, path: str, fmt: str = "parquet",
-                partition_by: list[str] | None = None) -> None:
-    """Write ``df`` to ``path``, replacing an earlier copy."""
+                partition_by: list[str] | None = None) -> str:
+    """Write ``df`` as a new version of table ``path``; returns the version folder."""
     if fmt not in FORMATS:
         raise ValueError(f"unknown format {fmt!r}; use one of {FORMATS}")
-    writer = df.write.mode("overwrite")
+    version = os.path.join(path, f"{VERSION_PREFIX}{time.time_ns():020d}-{uuid.uuid4().hex[:8]}")
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if fmt == "csv":
         writer = writer.option("header", "true")
-    getattr(writer, fmt)(path)
+    getattr(writer, fmt)(version)
+    return version
 
 
 def read_back(spark: SparkSession, path: str, schema, fmt: str = "parquet") -> DataFrame:
-    """Read a written table with the schema it was written with, columns in order."""
+    """Read one written folder with the schema it was written with, columns in order."""
     reader = spark.read
     if fmt == "csv":
         reader = reader.option("header", "true")
@@ -41,9 +81,46 @@ def read_back(spark: SparkSession, path: str, schema, fmt: str = "parquet") -> D
     return df.select(*schema.fieldNames())
 
 
+def read_latest(spark: SparkSession, path: str, schema=None, fmt: str = "parquet") -> DataFrame:
+    """The newest complete version of table ``path``."""
+    version = latest_version(spark, path)
+    if version is None:
+        raise FileNotFoundError(f"no complete version of table {path}")
+    if schema is None:
+        return getattr(spark.read, fmt)(version)
+    return read_back(spark, version, schema, fmt)
+
+
 def save_and_reload(df: DataFrame, path: str, fmt: str = "parquet",
                     partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` and return the written copy. Also cuts the lineage."""
+    """Write ``df`` as a new version of ``path`` and return that copy. Also cuts the lineage."""
     schema = df.schema
-    write_table(df, path, fmt, partition_by)
-    return read_back(df.sparkSession, path, schema, fmt)
+    version = write_table(df, path, fmt, partition_by)
+    return read_back(df.sparkSession, version, schema, fmt)
+
+
+# --- per-batch outputs of streaming jobs ------------------------------------------
+
+BATCH_PREFIX = "batch-"
+
+
+def write_batch(df: DataFrame, batch_id: int, path: str, partition_by: list[str] | None = None) -> str:
+    """Write the output of micro-batch ``batch_id`` as a new version of its own folder.
+
+    A batch replayed after a restart writes another version of the same folder;
+    :func:`read_batches` reads one version per batch, so it still counts once.
+    """
+    return write_table(df, os.path.join(path, f"{BATCH_PREFIX}{batch_id:012d}"), partition_by=partition_by)
+
+
+def read_batches(spark: SparkSession, path: str) -> DataFrame | None:
+    """Union of the newest complete version of every batch folder below ``path``."""
+    versions = [v for v in (latest_version(spark, b) for b in list_dirs(spark, path, BATCH_PREFIX)) if v]
+    if not versions:
+        return None
+    # Each version is read on its own (each may hold its own partition folders).
+    parts = [spark.read.parquet(v) for v in versions]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out

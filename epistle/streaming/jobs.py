@@ -1,4 +1,9 @@
-"""Streaming jobs: continuous ingest, running counts, running top stems, change merge."""
+"""Streaming jobs: continuous ingest, running counts, running top stems, change merge.
+
+Result tables are written as new versions (see ``epistle.sources.sinks``):
+running results get a new version after every batch, per-batch outputs a
+version of their batch's own folder, so nothing written earlier is deleted.
+"""
 
 from __future__ import annotations
 
@@ -14,7 +19,7 @@ from epistle.operators import changes as ch
 from epistle.operators import messages as msg
 from epistle.operators import text as tx
 from epistle.sources.archive import scan_inbox
-from epistle.sources.sinks import save_and_reload, write_table
+from epistle.sources.sinks import read_batches, save_and_reload, write_batch, write_table
 
 
 def _start(df: DataFrame, checkpoint: str, mode: str, batch_fn, available_now: bool = True,
@@ -28,30 +33,23 @@ def _start(df: DataFrame, checkpoint: str, mode: str, batch_fn, available_now: b
     return writer.start()
 
 
-def _overwrite(path: str):
+def _new_version(path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         write_table(batch, path)
     return write
 
 
-def _batch_partition(batch: DataFrame, batch_id: int, path: str, partition_by: list[str]) -> None:
-    # Replace only this batch's partitions, so a replayed batch overwrites itself.
-    batch.sparkSession.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    (batch.withColumn("batch_id", F.lit(batch_id))
-          .write.mode("overwrite").partitionBy("batch_id", *partition_by).parquet(path))
-
-
 # --- running counts ---------------------------------------------------------
 
 def weekday_hour_counts(events: DataFrame, checkpoint: str, out: str, **trigger) -> StreamingQuery:
     """Keep ``weekday, hour, n`` of a stream of ``ts`` rows current in table ``out``.
 
     The 168 possible groups live in the checkpointed state store; each batch
-    rewrites the small result table in full.
+    writes the small result table in full, as a new version.
     """
     keys = ops.calendar_keys(events.select("ts"), "ts")
     counts = keys.groupBy("weekday", "hour").agg(F.count(F.lit(1)).alias("n"))
-    return _start(counts, checkpoint, "complete", _overwrite(out), **trigger)
+    return _start(counts, checkpoint, "complete", _new_version(out), **trigger)
 
 
 def daily_counts(files: DataFrame, root: str, checkpoint: str, out: str, **trigger) -> StreamingQuery:
@@ -91,24 +89,33 @@ def top_stems(sentences: DataFrame, stop: DataFrame, checkpoint: str, out: str,
 def ingest(files: DataFrame, root: str, checkpoint: str, out: str, **trigger) -> StreamingQuery:
     """Append every arriving inbox file, parsed, to ``<out>/messages`` exactly once.
 
-    Undecodable rows also go to ``<out>/quarantine``. Both tables are
-    partitioned by micro-batch id (and mailbox), and a batch replayed after a
-    restart overwrites its own partitions, so no file is lost or repeated.
+    Undecodable rows also go to ``<out>/quarantine``. Both tables keep one
+    folder per micro-batch (partitioned by mailbox inside); a batch replayed
+    after a restart writes a new version of its own folder and readers take one
+    version per batch, so no file is lost or repeated.
     """
     parsed = msg.parse_messages(scan_inbox(files.select("path", "content"), root))
     messages_path, quarantine_path = os.path.join(out, "messages"), os.path.join(out, "quarantine")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        _batch_partition(batch, batch_id, messages_path, ["mailbox"])
-        written = batch.sparkSession.read.parquet(messages_path).where(F.col("batch_id") == batch_id)
-        rejects = msg.rejected_messages(written).select("msg_key", "reason", "mailbox")
-        _batch_partition(rejects, batch_id, quarantine_path, [])
+        version = write_batch(batch, batch_id, messages_path, ["mailbox"])
+        written = batch.sparkSession.read.parquet(version)
+        write_batch(msg.rejected_messages(written), batch_id, quarantine_path)
     return _start(parsed, checkpoint, "append", write, **trigger)
 
 
 def read_ingested(spark: SparkSession, out: str) -> DataFrame:
-    """The messages table written by :func:`ingest`."""
-    return spark.read.parquet(os.path.join(out, "messages")).select(*msg.MESSAGE_COLUMNS)
+    """The messages table written by :func:`ingest` (one version per batch)."""
+    df = read_batches(spark, os.path.join(out, "messages"))
+    if df is None:
+        return spark.createDataFrame([], "msg_key string, mailbox string, folder string, sent_at timestamp, "
+                                         "body string, status string")
+    return df.select(*msg.MESSAGE_COLUMNS)
+
+
+def read_quarantine(spark: SparkSession, out: str) -> DataFrame | None:
+    """The undecodable rows written by :func:`ingest`."""
+    return read_batches(spark, os.path.join(out, "quarantine"))
 
 
 # --- continuous change merge (merge on read) -----------------------------------
@@ -119,7 +126,7 @@ def apply_changes(changes: DataFrame, root: str, checkpoint: str, out: str, **tr
     The latest event per inbox path is checkpointed state (max ``event_id``),
     so redelivered and late, superseded events change nothing. Each batch
     appends the parsed new latest rows of the keys it touched to the change
-    log ``<out>/changes`` (replays overwrite their own batch partition);
+    log ``<out>/changes`` (a replay writes a new version of its batch folder);
     :func:`merged_view` applies the log to the base table by ``msg_key``.
     """
     inbox = scan_inbox(changes.select("path", F.struct("event_id", "action", "content").alias("content")), root)
@@ -131,18 +138,14 @@ def apply_changes(changes: DataFrame, root: str, checkpoint: str, out: str, **tr
     def write(batch: DataFrame, batch_id: int) -> None:
         parsed = msg.parse_messages(batch.select("msg_key", "mailbox", "folder", "content"))
         rows = batch.select("msg_key", "event_id", "action").join(parsed, "msg_key", "left")
-        _batch_partition(rows.select("msg_key", "event_id", "action", *msg.MESSAGE_COLUMNS[1:]),
-                         batch_id, log_path, [])
+        write_batch(rows.select("msg_key", "event_id", "action", *msg.MESSAGE_COLUMNS[1:]), batch_id, log_path)
     return _start(latest, checkpoint, "update", write, **trigger)
 
 
 def merged_view(base: DataFrame, out: str) -> DataFrame:
     """The base messages table with the change log of :func:`apply_changes` applied."""
-    spark = base.sparkSession
-    log_path = os.path.join(out, "changes")
-    try:
-        log = spark.read.parquet(log_path)
-    except Exception:  # no batch has been written yet
+    log = read_batches(base.sparkSession, os.path.join(out, "changes"))
+    if log is None:
         return base.select(*msg.MESSAGE_COLUMNS)
     latest = log.groupBy("msg_key").agg(F.max_by(F.struct(*log.columns), "event_id").alias("r")).select("r.*")
     latest = latest.withColumnRenamed("action", "_action")

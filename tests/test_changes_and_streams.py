@@ -15,6 +15,7 @@ from epistle.plans import change_jobs as chj
 from epistle.plans import mail_jobs as mj
 from epistle.plans import word_jobs as wj
 from epistle.sources.archive import scan_inbox
+from epistle.sources.sinks import read_latest
 from epistle.streaming import jobs
 from epistle.streaming.sources import file_stream
 
@@ -88,7 +89,7 @@ def test_weekday_hour_stream_survives_restart(spark, sf_small):
     jobs.weekday_hour_counts(file_stream(spark, land, schema, 1), cp, out).awaitTermination()
     _land(events, land, 6, [("event_id", "descending")], 3, 6)
     jobs.weekday_hour_counts(file_stream(spark, land, schema, 1), cp, out).awaitTermination()
-    got = sorted(tuple(r) for r in spark.read.parquet(out).collect())
+    got = sorted(tuple(r) for r in read_latest(spark, out).select("weekday", "hour", "n").collect())
     want = sorted(tuple(r) for r in cj.events_per_weekday_hour(spark, sf_small).collect())
     assert got == want
 
@@ -106,8 +107,9 @@ def test_ingest_stream_exactly_once_across_restart(spark, sf_small):
     got = jobs.read_ingested(spark, work)
     assert got.count() == got.select("msg_key").distinct().count()
     assert _rows(got) == _rows(mj.ingest(spark, sf_small, out_dir=tempfile.mkdtemp()))
-    quarantine = spark.read.parquet(os.path.join(work, "quarantine"))
-    assert quarantine.count() == got.where("status = 'undecodable'").count()
+    quarantine = jobs.read_quarantine(spark, work)
+    undecodable = got.where("status = 'undecodable'").count()
+    assert (quarantine.count() if quarantine is not None else 0) == undecodable
 
 
 def test_change_stream_with_redelivery_and_late_events(spark, sf_mid):
@@ -137,7 +139,7 @@ def test_top_stems_stream_matches_batch(spark, sf_mid):
     _land(sentences, land, 3, [("sentence_id", "descending")])
     jobs.top_stems(file_stream(spark, land, schema, 1).select("sentence_id", "tokens", "tags"),
                    stop, cp, out).awaitTermination()
-    got = sorted(tuple(r) for r in spark.read.parquet(out).select("stem", "n", "rank").collect())
+    got = sorted(tuple(r) for r in read_latest(spark, out).select("stem", "n", "rank").collect())
     assert got == sorted(tuple(r) for r in wj.top_stems(spark, sf_mid).collect())
 
 
@@ -152,6 +154,6 @@ def test_daily_counts_stream_survives_restart(spark, sf_mid):
     jobs.daily_counts(file_stream(spark, land, schema, 1), "mail", cp, out).awaitTermination()
     _land(files, land, 6, [("modification_time", "descending")], 3, 6)
     jobs.daily_counts(file_stream(spark, land, schema, 2), "mail", cp, out).awaitTermination()
-    got = sorted(tuple(r) for r in spark.read.parquet(out).select("day", "n").collect())
+    got = sorted(tuple(r) for r in read_latest(spark, out).select("day", "n").collect())
     want = sorted(tuple(r) for r in mj.mail_daily_timeline(spark, sf_mid).select("day", "n").collect())
     assert got == want

@@ -1,5 +1,6 @@
 from epistle.__main__ import main
 from epistle.jobs import JOBS
+from epistle.sources.sinks import latest_version
 
 
 def test_list(capsys):
@@ -10,7 +11,7 @@ def test_list(capsys):
 def test_run_and_save(spark, sf_small, tmp_path, capsys):
     out = tmp_path / "weekdays"
     assert main(["ranked-weekdays", sf_small, "--save", str(out), "--format", "csv", "--show", "3"]) == 0
-    assert spark.read.option("header", True).csv(str(out)).count() >= 1
+    assert spark.read.option("header", True).csv(latest_version(spark, str(out))).count() >= 1
     assert "weekday" in capsys.readouterr().out
 
 
