@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 CLITIC_SPLIT = r"(?i)(\p{L})(n't|'s|'re|'ve|'ll|'d|'m)([^\p{L}]|$)"
 CLITIC_REPLACEMENT = "$1 $2$3"
 
-# One token: a clitic at a word boundary; or a run of letters and digits in
-# which single . _ / ' - join runs (e-mail, 3.5, www.example.com, n't); or one
-# character that is not a letter, digit, separator or control character.
+# One token: a clitic at a word boundary (no letter, digit or underscore of any
+# script follows; spelled out so that it does not depend on the JVM's \b); or
+# a run of letters and digits in which single . _ / ' - join runs (e-mail, 3.5,
+# www.example.com, n't); or one character that is not a letter, digit,
+# separator or control character.
 # The runs are possessive: a run can only be followed by a joiner, so giving
 # characters back never helps a match, and not trying saves time.
-TOKEN = r"(?i:'(?:s|re|ve|ll|d|m))\b|[\p{L}\p{N}]++(?:[._/'-][\p{L}\p{N}]++)*+|[^\p{L}\p{N}\p{Z}\p{C}]"
+TOKEN = r"(?i:'(?:s|re|ve|ll|d|m))(?![\p{L}\p{N}_])|[\p{L}\p{N}]++(?:[._/'-][\p{L}\p{N}]++)*+|[^\p{L}\p{N}\p{Z}\p{C}]"
 
 # Symbols the word job drops before counting.
 SYMBOLS = ["<", "*", ">", "%"]

@@ -47,6 +47,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     # tagger and hand-tagged text
     "train-tagger": tagger.held_out_tags,
     "tag-documents": tagger.document_tags,
+    "tagger-confusion": tagger.tagger_confusion,
     "sentence-top-stems": words.top_stems,
     "sentence-stem-counts": words.stem_counts,
     "document-tokens": words.document_tokens,

@@ -48,6 +48,24 @@ def held_out_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     return tagging.tag(ctx, model).select("sentence_id", "pos", "token", "tag")
 
 
+def tagger_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out tokens per (given tag, predicted tag), with whether the word was seen in training.
+
+    ``given, predicted, known, n``: the diagonal holds the correct tags; the
+    rest shows which tags the tagger confuses, separately for seen and unseen
+    words.
+    """
+    train, held = training_split(spark, data_dir)
+    gold = tagging.token_contexts(held, ["sentence_id"], "tokens", "tags") \
+        .select("sentence_id", "pos", "w", F.col("tag").alias("given"))
+    seen = tagging.token_contexts(train.select("sentence_id", "tokens"), ["sentence_id"]) \
+        .select("w").distinct().withColumn("known", F.lit(True))
+    pred = held_out_tags(spark, data_dir).select("sentence_id", "pos", F.col("tag").alias("predicted"))
+    rows = gold.join(pred, ["sentence_id", "pos"]).join(seen, "w", "left")
+    return (rows.groupBy("given", "predicted", F.coalesce("known", F.lit(False)).alias("known"))
+                .agg(F.count(F.lit(1)).alias("n")))
+
+
 def document_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tag every document token with the built-in lexicon and rules: ``doc_id, pos, token, tag``."""
     from epistle.functions.text import token_array

@@ -49,3 +49,12 @@ def test_lexicon_tagger_on_documents(spark, sf_small):
     assert tags.where(F.col("tag").isNull()).count() == 0
     top = {r.tag for r in tags.groupBy("tag").count().orderBy(F.desc("count")).limit(5).collect()}
     assert "NN" in top
+
+
+def test_confusion_adds_up_to_held_out_tokens(spark, sf_mid):
+    conf = tj.tagger_confusion(spark, sf_mid)
+    _, held = tj.training_split(spark, sf_mid)
+    assert conf.agg(F.sum("n")).first()[0] == held.select(F.explode("tokens")).count()
+    known = conf.where("known").agg(F.sum(F.when(F.col("given") == F.col("predicted"), F.col("n"))),
+                                    F.sum("n")).first()
+    assert known[0] / known[1] >= 0.9
