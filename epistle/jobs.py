@@ -43,6 +43,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "top-stem-months": mail_words.mail_top_stem_months,
     "stem-month-counts": mail_words.stem_month_counts,
     "top-stems-per-mailbox": mail_words.top_stems_per_mailbox,
+    "top-stems-per-month": mail_words.top_stems_per_month,
     "words-by-month": mail_words.approx_words_by_month,
     # tagger and hand-tagged text
     "train-tagger": tagger.held_out_tags,

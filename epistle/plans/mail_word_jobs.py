@@ -78,6 +78,25 @@ def top_stem_months_of(messages: DataFrame, model: DataFrame, stop: DataFrame, k
     return ops.top_k(stem_month_counts_of(messages, model, stop), ops.by_count_then_keys("stem", "month"), k)
 
 
+def top_stems_per_month_of(messages: DataFrame, model: DataFrame, stop: DataFrame, k: int = 20) -> DataFrame:
+    """The ``k`` most frequent noun stems within each month name: ``month, stem, n, rank``.
+
+    At most twelve window partitions, each holding one month's stems after
+    aggregation; the row-number limit is applied partially before the shuffle.
+    """
+    counts = stem_month_counts_of(messages, model, stop)
+    order = Window.partitionBy("month").orderBy(F.desc("n"), F.asc("stem"))
+    ranked = counts.withColumn("rank", F.row_number().over(order).cast("int"))
+    return ranked.where(F.col("rank") <= k).select("month", "stem", "n", "rank")
+
+
+def top_stems_per_month(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """The ``k`` most frequent noun stems of each month name in dated inbox mail; written as a report table."""
+    top = top_stems_per_month_of(mj.parsed_messages(spark, data_dir), tj.trained_model(spark, data_dir),
+                                 wj.stop_list(spark, data_dir), k)
+    return save_and_reload(top, os.path.join(input_space(spark, data_dir), "reports", "top_stems_per_month"))
+
+
 def stem_month_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Noun occurrences per (stem, month name) in dated inbox mail, years pooled."""
     return stem_month_counts_of(mj.parsed_messages(spark, data_dir), tj.trained_model(spark, data_dir),

@@ -81,3 +81,17 @@ def test_reports_follow_a_time_zone(spark, sf_mid):
     pacific = {r.day: r.n for r in mj.daily_timeline_of(parsed, tz="America/Los_Angeles").collect()}
     assert sum(utc.values()) == sum(pacific.values())
     assert utc != pacific
+
+
+def test_top_stems_per_month(spark, sf_mid):
+    from epistle.plans import mail_word_jobs as mw
+    full = {}
+    for r in mw.stem_month_counts(spark, sf_mid).collect():
+        full.setdefault(r.month, []).append((r.stem, r.n))
+    got = {}
+    for r in mw.top_stems_per_month(spark, sf_mid).collect():
+        got.setdefault(r.month, []).append((r.rank, r.stem, r.n))
+    assert set(got) == set(full)
+    for month, rows in full.items():
+        want = sorted(rows, key=lambda kv: (-kv[1], kv[0]))[:20]
+        assert sorted(got[month]) == [(i + 1, s, n) for i, (s, n) in enumerate(want)]
