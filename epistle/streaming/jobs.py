@@ -19,7 +19,7 @@ from epistle.operators import changes as ch
 from epistle.operators import messages as msg
 from epistle.operators import text as tx
 from epistle.sources.archive import scan_inbox
-from epistle.sources.sinks import read_batches, save_and_reload, write_batch, write_table
+from epistle.sources.sinks import compact_batches, read_batches, save_and_reload, write_batch, write_table
 
 
 def _start(df: DataFrame, checkpoint: str, mode: str, batch_fn, available_now: bool = True,
@@ -86,13 +86,24 @@ def top_stems(sentences: DataFrame, stop: DataFrame, checkpoint: str, out: str,
 
 # --- continuous ingest --------------------------------------------------------
 
-def ingest(files: DataFrame, root: str, checkpoint: str, out: str, **trigger) -> StreamingQuery:
+# Per-batch outputs are merged into one table every this many batches.
+COMPACT_EVERY = 100
+
+
+def _maybe_compact(spark, batch_id: int, every: int | None, path: str, partition_by=None) -> None:
+    if every and (batch_id + 1) % every == 0:
+        compact_batches(spark, path, partition_by)
+
+
+def ingest(files: DataFrame, root: str, checkpoint: str, out: str, compact_every: int | None = COMPACT_EVERY,
+           **trigger) -> StreamingQuery:
     """Append every arriving inbox file, parsed, to ``<out>/messages`` exactly once.
 
     Undecodable rows also go to ``<out>/quarantine``. Both tables keep one
     folder per micro-batch (partitioned by mailbox inside); a batch replayed
     after a restart writes a new version of its own folder and readers take one
-    version per batch, so no file is lost or repeated.
+    version per batch, so no file is lost or repeated. Every ``compact_every``
+    batches the batch folders are merged into one table for readers.
     """
     parsed = msg.parse_messages(scan_inbox(files.select("path", "content"), root))
     messages_path, quarantine_path = os.path.join(out, "messages"), os.path.join(out, "quarantine")
@@ -101,6 +112,8 @@ def ingest(files: DataFrame, root: str, checkpoint: str, out: str, **trigger) ->
         version = write_batch(batch, batch_id, messages_path, ["mailbox"])
         written = batch.sparkSession.read.parquet(version)
         write_batch(msg.rejected_messages(written), batch_id, quarantine_path)
+        _maybe_compact(batch.sparkSession, batch_id, compact_every, messages_path, ["mailbox"])
+        _maybe_compact(batch.sparkSession, batch_id, compact_every, quarantine_path)
     return _start(parsed, checkpoint, "append", write, **trigger)
 
 
@@ -120,7 +133,8 @@ def read_quarantine(spark: SparkSession, out: str) -> DataFrame | None:
 
 # --- continuous change merge (merge on read) -----------------------------------
 
-def apply_changes(changes: DataFrame, root: str, checkpoint: str, out: str, **trigger) -> StreamingQuery:
+def apply_changes(changes: DataFrame, root: str, checkpoint: str, out: str,
+                  compact_every: int | None = COMPACT_EVERY, **trigger) -> StreamingQuery:
     """Merge a stream of file change events into the messages table, batch by batch.
 
     The latest event per inbox path is checkpointed state (max ``event_id``),
@@ -139,6 +153,7 @@ def apply_changes(changes: DataFrame, root: str, checkpoint: str, out: str, **tr
         parsed = msg.parse_messages(batch.select("msg_key", "mailbox", "folder", "content"))
         rows = batch.select("msg_key", "event_id", "action").join(parsed, "msg_key", "left")
         write_batch(rows.select("msg_key", "event_id", "action", *msg.MESSAGE_COLUMNS[1:]), batch_id, log_path)
+        _maybe_compact(batch.sparkSession, batch_id, compact_every, log_path)
     return _start(latest, checkpoint, "update", write, **trigger)
 
 

@@ -27,3 +27,15 @@ def test_incomplete_version_is_ignored(spark, tmp_path):
     done = write_table(spark.createDataFrame([(1,)], "x int"), path)
     os.makedirs(os.path.join(path, "version-99999999999999999999-dead"))
     assert latest_version(spark, path) == done
+
+
+def test_compaction_keeps_every_batch_once(spark, tmp_path):
+    from epistle.sources.sinks import compact_batches
+    path = str(tmp_path / "log")
+    for b in range(4):
+        write_batch(spark.createDataFrame([(b, f"v{b}")], "b int, v string"), b, path)
+    compact_batches(spark, path)
+    write_batch(spark.createDataFrame([(4, "v4")], "b int, v string"), 4, path)
+    write_batch(spark.createDataFrame([(3, "v3")], "b int, v string"), 3, path)
+    got = sorted(tuple(r) for r in read_batches(spark, path).collect())
+    assert got == [(b, f"v{b}") for b in range(5)]
