@@ -31,7 +31,7 @@ def test_cut_is_idempotent_prefix(spark, batch):
 
 @SETTINGS
 @given(st.lists(words, min_size=1, max_size=60))
-def test_stems_match_reference_and_sum_law(spark, batch):
+def test_stems_match_python_porter_and_sum_law(spark, batch):
     df = spark.createDataFrame([(w,) for w in batch], "word string")
     stems = {r.word: r.stem for r in stem_column(df.distinct()).collect()}
     assert all(stems[w] == porter(w) for w in set(batch))
