@@ -1,5 +1,7 @@
 """Properties over generated inputs (hypothesis), each checked with one Spark job per batch."""
 
+import unicodedata
+
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -42,9 +44,10 @@ def test_stems_match_python_porter_and_sum_law(spark, batch):
     assert summed == direct
 
 
-# Characters whose Unicode category is the same in the JVM's and Python's tables
-# (code points assigned in newer Unicode versions are left out).
-stable_chars = st.one_of(st.characters(max_codepoint=0x2FFF, exclude_categories=("Cn", "Cs")),
+# Characters whose Unicode category is the same in the JVM's and Python's tables:
+# only code points already assigned in Unicode 3.2, which every JVM knows.
+stable_chars = st.one_of(st.characters(max_codepoint=0x2FFF, exclude_categories=("Cn", "Cs"))
+                         .filter(lambda c: unicodedata.ucd_3_2_0.category(c) != "Cn"),
                          st.sampled_from(["😀", "€", "—", "’", "\u0301", "\u00a0", "'", "s", "t"]))
 
 
