@@ -16,7 +16,7 @@ import base64
 import os
 import re
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from heapq import heappop, heappush
 from itertools import islice
@@ -33,7 +33,9 @@ PIECE = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 # The same split for texts of Latin letters, ASCII digits and common signs only, which Python's faster re can do.
 PLAIN_PIECE = r""" ?[^\W\d_]+| ?\d+|'(?:s|t|re|ve|m|ll|d)| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+"""
 NOT_PLAIN = "[^\t\n\r -\xa9\xab-\xb1\xb4-\xb8\xbb\xbf-\u01ba]"
-CACHED_PIECES = 500_000
+# Limits of what a task holds at once; they don't change any result.
+CACHED_PIECES = 200_000
+BLOCK_CHARS = 5_000_000
 
 
 def rank_file(folder: str | None = None) -> str:
@@ -137,8 +139,18 @@ class Encoder:
         self.numbers.default_factory = self.numbers.__len__
         self.coded: list[bytes] = []
 
-    def encode(self, texts: Iterable[str]) -> list[bytes]:
+    def encode(self, texts: Iterable[str]) -> Iterator[bytes]:
         """The token ids of each text as little-endian 32-bit numbers."""
+        block, size = [], 0
+        for text in texts:
+            block.append(text)
+            size += len(text)
+            if size > BLOCK_CHARS:
+                yield from self._encode(block)
+                block, size = [], 0
+        yield from self._encode(block)
+
+    def _encode(self, texts: list[str]) -> list[bytes]:
         if len(self.coded) > CACHED_PIECES:
             self.forget()
         number, numbered = self.numbers.__getitem__, []
@@ -161,7 +173,7 @@ def encode(text: Column, ranks_path: str) -> Column:
     @arrow_udf("array<int>")
     def ids(texts: pa.Array) -> pa.Array:
         encoders[:] = encoders or [Encoder(ranks_path)]
-        coded = encoders[0].encode(t.as_py() for t in texts)
+        coded = list(encoders[0].encode(t.as_py() for t in texts))
         offsets = np.cumsum([0, *(len(x) // 4 for x in coded)], dtype=np.int32)
         return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(coded), np.int32)))
 

@@ -65,7 +65,9 @@ def near_links(prints: DataFrame) -> DataFrame:
     linked fingerprints, and linked fingerprints are connected, though not
     each by an edge of its own.
     """
-    variants = prints.select("print", F.explode(F.sequence(F.lit(0), F.lit(63))).alias("p")).select("print", F.expr(
+    # One row becomes 64 here, so the work is dealt to all tasks however few rows there are.
+    dealt = prints.repartition(int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions")), "print")
+    variants = dealt.select("print", F.explode(F.sequence(F.lit(0), F.lit(63))).alias("p")).select("print", F.expr(
         "shiftleft(cast(p as bigint), 32) | (if(p < 32, shiftrightunsigned(print, 32), print & 4294967295L)"
         " & ~shiftleft(1L, p % 32))").alias("bucket"))
     buckets = cut(variants.groupBy("bucket").agg(
