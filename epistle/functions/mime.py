@@ -36,7 +36,7 @@ _DATE_RE = (
     r"[ \t]+([+-]\d{4}|[a-z]{2,3})[ \t]*(?:\([^()]*\)[ \t]*)?$"
 )
 
-_ASCII_ONLY = r"^[\x00-\x7F]*$"
+_ASCII_ONLY = r"^[\x00-\x7F]*\z"
 
 
 def _col(c) -> Column:
@@ -76,7 +76,7 @@ def unfold(headers) -> Column:
 def header_value(unfolded_headers, name: str) -> Column:
     """Value of the first header called ``name`` (any case); null when absent."""
     h = _col(unfolded_headers)
-    pat = r"(?im)^" + name + r"[ \t]*:[ \t]*(.*)$"
+    pat = r"(?imd)^" + name + r"[ \t]*:[ \t]*(.*)$"
     return F.when(h.rlike(pat), F.regexp_extract(h, pat, 1))
 
 
@@ -120,6 +120,11 @@ def instant_from_parts() -> Column:
 ASCII_CHARSETS = ["us-ascii", "ascii", "ansi_x3.4-1968"]
 UTF8_CHARSETS = ["utf-8", "utf8"]
 LATIN1_CHARSETS = ["iso-8859-1", "iso8859-1", "latin1", "latin-1"]
+# Windows-1252 is Latin-1 but for the bytes 0x80 to 0x9F, which stand for these characters; five bytes are unused.
+WINDOWS_CHARSETS = ["windows-1252", "cp1252"]
+WINDOWS_BYTES = "".join(chr(b) for b in range(0x80, 0xA0) if b not in (0x81, 0x8D, 0x8F, 0x90, 0x9D))
+WINDOWS_CHARACTERS = "€‚ƒ„…†‡ˆ‰Š‹ŒŽ‘’“”•–—˜™š›œžŸ"
+WINDOWS_UNUSED = r"[\x81\x8D\x8F\x90\x9D]"
 # Transfer encodings that leave the text as it is.
 IDENTITY_ENCODINGS = ["", "7bit", "8bit", "binary"]
 
@@ -193,14 +198,15 @@ def decode_content(cte, charset, text) -> Column:
     """Decode ``text`` by a transfer encoding and a charset (both lower case).
 
     Transfer encodings: 7bit, 8bit, binary or none (unchanged),
-    quoted-printable and base64. Charsets: ASCII, UTF-8, Latin-1.
+    quoted-printable and base64. Charsets: ASCII, UTF-8, Latin-1, Windows-1252.
     Null when decoding fails (bad base64, bytes invalid in the charset, or
     an encoding or charset outside these).
     """
     cte, charset, t = _col(cte), _col(charset), _col(text)
     is_ascii = charset.isin(ASCII_CHARSETS)
     is_utf8 = charset.isin(UTF8_CHARSETS)
-    is_latin1 = charset.isin(LATIN1_CHARSETS)
+    is_windows = charset.isin(WINDOWS_CHARSETS)
+    is_latin1 = charset.isin(LATIN1_CHARSETS) | is_windows
 
     def ascii_only(s: Column) -> Column:
         return F.when(s.rlike(_ASCII_ONLY), s)
@@ -216,26 +222,46 @@ def decode_content(cte, charset, text) -> Column:
     b64 = (F.when(is_utf8, utf8)
             .when(is_ascii, ascii_only(utf8))
             .when(is_latin1, F.decode(raw, "ISO-8859-1")))
-    return (F.when(cte.isin(IDENTITY_ENCODINGS), identity)
-             .when(cte == "quoted-printable", qp)
-             .when(cte == "base64", b64))
+    decoded = (F.when(cte.isin(IDENTITY_ENCODINGS), identity)
+                .when(cte == "quoted-printable", qp)
+                .when(cte == "base64", b64))
+    return F.when(~is_windows, decoded).when(
+        ~decoded.rlike(WINDOWS_UNUSED), F.translate(decoded, WINDOWS_BYTES, WINDOWS_CHARACTERS))
+
+
+_BOUNDARY = r'(?i)\bboundary\s*=\s*(?:"[^"\n]+"|[^";\s]+)'
+# Stands for the type of what follows a close delimiter, which is not a part.
+_EPILOGUE = "x-epilogue/none"
+
+
+def _delimiters(body: Column, boundary: Column) -> Column:
+    """A pattern for every boundary that the message or one of its parts declares."""
+    inner = F.transform(F.regexp_extract_all(body, F.lit(_BOUNDARY), F.lit(0)),
+                        lambda x: F.regexp_replace(x, r'(?i)^boundary\s*=\s*"?|"$', ""))
+    quoted = F.transform(F.array_distinct(F.concat(F.array(boundary), inner)), lambda x: F.concat(
+        F.lit(r"\Q"), F.replace(x, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E")))
+    return F.concat(F.lit("(?:"), F.array_join(quoted, "|"), F.lit(")"))
 
 
 def first_plain_part(body, boundary) -> Column:
-    """Text of the first text/plain part of a multipart body, or null.
+    """Text of the first text/plain part of a multipart body, else of the first text/html part, or null.
 
-    The body is cut at the close delimiter and split at delimiter lines (the
-    line break before a delimiter belongs to it); the preamble is skipped and a
-    part without a Content-Type counts as text/plain.
+    Parts may hold parts of their own: the body is split at the delimiter lines
+    of every boundary it declares (the line break before a delimiter belongs to
+    it). What comes before the first delimiter or after a close delimiter is no
+    part, and a part without a Content-Type counts as text/plain.
     """
-    quoted = F.concat(F.lit(r"\Q"), _col(boundary), F.lit(r"\E"))
+    delimiter = _delimiters(_col(body), _col(boundary))
     b = F.concat(F.lit("\n"), _col(body))
-    b = F.regexp_replace(b, F.concat(F.lit(r"(?s)\n--"), quoted, F.lit(r"--[ \t]*(?=\n|$).*")), F.lit(""))
-    parts = F.split(b, F.concat(F.lit(r"\n--"), quoted, F.lit(r"[ \t]*(?=\n|$)")))
-    parts = F.filter(parts, lambda x, i: i > 0)
-    parts = F.transform(parts, lambda x: F.when(x.startswith("\n"), F.substr(x, F.lit(2), F.length(x)))
-                        .otherwise(x))
-    plain = F.filter(parts, lambda x: F.coalesce(
-        F.lower(F.trim(header_value(unfold(header_block(x)), "content-type"))), F.lit("text/plain"))
-        .rlike(r"^text/plain(\s|;|$)"))
-    return F.get(plain, 0)
+    b = F.regexp_replace(b, F.concat(F.lit(r"\n--("), delimiter, F.lit(r")--[ \t]*(?=\n|\z)")),
+                         F.lit("\n--$1\nContent-Type: " + _EPILOGUE + "\n"))
+    parts = F.split(b, F.concat(F.lit(r"\n--"), delimiter, F.lit(r"[ \t]*(?=\n|\z)")))
+    parts = F.transform(F.filter(parts, lambda x, i: i > 0),
+                        lambda x: F.when(x.startswith("\n"), F.substr(x, F.lit(2), F.length(x))).otherwise(x))
+
+    def first_of(kind: str) -> Column:
+        return F.get(F.filter(parts, lambda x: F.coalesce(
+            F.lower(F.trim(header_value(unfold(header_block(x)), "content-type"))), F.lit("text/plain"))
+            .rlike(rf"^{kind}(\s|;|$)")), 0)
+
+    return F.coalesce(first_of("text/plain"), first_of("text/html"))

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 # Clitics split from the word before them (any case, ASCII apostrophe), when
 # that word ends in a letter and a non-letter (or the end) follows.
-CLITIC_SPLIT = r"(?i)(\p{L})(n't|'s|'re|'ve|'ll|'d|'m)([^\p{L}]|$)"
-CLITIC_REPLACEMENT = "$1 $2$3"
+# Neither neighbour is consumed, so that of two clitics in a row both are split.
+CLITIC_SPLIT = r"(?i)(?<=\p{L})(n't|'s|'re|'ve|'ll|'d|'m)(?!\p{L})"
+CLITIC_REPLACEMENT = " $1"
 
 # One token: a clitic at a word boundary (no letter, digit or underscore of any
 # script follows; spelled out so that it does not depend on the JVM's \b); or

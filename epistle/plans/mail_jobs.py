@@ -109,7 +109,8 @@ def quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     go, with their reason, to the quarantine table.
     """
     parsed = parsed_messages(spark, data_dir, out_dir=out_dir)
-    save_and_reload(msg.rejected_messages(parsed), os.path.join(input_space(spark, data_dir, out_dir), "quarantine"))
+    save_and_reload(msg.rejected_messages(parsed), os.path.join(input_space(spark, data_dir, out_dir),
+                                                             f"quarantine-{settings.DEFAULT_SETTINGS}"))
     return parsed.select("msg_key", "mailbox", "status", "sent_at", "body")
 
 
@@ -123,7 +124,7 @@ def ingest(spark: SparkSession, data_dir: str, settings_file: str = settings.DEF
     """
     messages = parsed_messages(spark, data_dir, settings_file, out_dir)
     save_and_reload(msg.rejected_messages(messages),
-                    os.path.join(input_space(spark, data_dir, out_dir), "quarantine"))
+                    os.path.join(input_space(spark, data_dir, out_dir), f"quarantine-{settings_file}"))
     return messages.select(*msg.MESSAGE_COLUMNS)
 
 

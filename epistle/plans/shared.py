@@ -15,25 +15,17 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from epistle.sources.sinks import output_root
+from epistle.sources.sinks import full_path, output_root, stamp
 from epistle.sources.tables import table_path
 
 _TABLES: dict[tuple, DataFrame] = {}
 
 
-def _stamp(path: str) -> tuple:
-    try:
-        st = os.stat(path)
-    except OSError:
-        return (path,)
-    return (path, st.st_size, st.st_mtime_ns)
-
-
 def reuse(spark: SparkSession, data_dir: str, tables: list[str], settings: tuple,
           build: Callable[[], DataFrame]) -> DataFrame:
     """Return the table ``build`` made earlier in this application for the same inputs."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir), settings,
-           tuple(_stamp(table_path(data_dir, t)) for t in tables))
+    key = (spark.sparkContext.applicationId, full_path(spark, data_dir), settings,
+           tuple(stamp(spark, table_path(data_dir, t)) for t in tables))
     if key not in _TABLES:
         _TABLES[key] = build()
     return _TABLES[key]
@@ -46,5 +38,5 @@ def input_space(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     the input, so working on a second archive in the same application never
     overwrites files a first one still reads.
     """
-    digest = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    digest = hashlib.sha1(full_path(spark, data_dir).encode()).hexdigest()[:12]
     return os.path.join(out_dir or output_root(spark), f"input-{digest}")

@@ -1,9 +1,9 @@
 """Streaming jobs run over the tables: each reads its table as a stream, runs
 until all available data is processed, and returns the table it keeps current.
 
-Checkpoints and outputs go to fresh folders below the shared checkpoint folder;
-a long-running deployment would instead pass fixed folders and a
-processing-time trigger to the functions of ``epistle.streaming.jobs``.
+``work`` is the folder of a job's checkpoint and output. A job called again with
+the same folder goes on where it stopped and reads only what arrived since.
+Without it the job starts afresh below the shared checkpoint folder.
 """
 
 from __future__ import annotations
@@ -25,43 +25,43 @@ def _run(query) -> None:
     query.awaitTermination()
 
 
-def weekday_hour_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekday_hour_counts(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """Running weekday-hour counts over the ``events`` stream."""
-    work = scratch_path(spark, "stream-weekday-hour")
+    work = work or scratch_path(spark, "stream-weekday-hour")
     out = os.path.join(work, "counts")
     _run(jobs.weekday_hour_counts(table_stream(spark, data_dir, "events"), os.path.join(work, "cp"), out))
     return read_latest(spark, out).select("weekday", "hour", "n")
 
 
-def daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_counts(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """Running per-day counts of ``ok`` inbox mail over the ``mail_files`` stream."""
-    work = scratch_path(spark, "stream-daily")
+    work = work or scratch_path(spark, "stream-daily")
     out = os.path.join(work, "counts")
     root = mj.configured_root(spark, data_dir) or ""
     _run(jobs.daily_counts(table_stream(spark, data_dir, "mail_files"), root, os.path.join(work, "cp"), out))
     return read_latest(spark, out).select("day", "n")
 
 
-def resumable_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def resumable_ingest(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """Ingest ``mail_files`` as a stream into the messages table (exactly once)."""
-    work = scratch_path(spark, "stream-ingest")
+    work = work or scratch_path(spark, "stream-ingest")
     root = mj.configured_root(spark, data_dir) or ""
     _run(jobs.ingest(table_stream(spark, data_dir, "mail_files"), root, os.path.join(work, "cp"), work))
     return jobs.read_ingested(spark, work)
 
 
-def running_top_stems(spark: SparkSession, data_dir: str) -> DataFrame:
+def running_top_stems(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """Running top 20 noun stems over the ``tagged_sentences`` stream."""
-    work = scratch_path(spark, "stream-top-stems")
+    work = work or scratch_path(spark, "stream-top-stems")
     out = os.path.join(work, "top")
     stream = table_stream(spark, data_dir, "tagged_sentences").select("sentence_id", "tokens", "tags")
     _run(jobs.top_stems(stream, wj.stop_list(spark, data_dir), os.path.join(work, "cp"), out))
     return read_latest(spark, out).select("stem", "n", "rank")
 
 
-def streamed_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def streamed_changes(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """Ingest the archive, then merge the ``mail_changes`` stream into it."""
-    work = scratch_path(spark, "stream-changes")
+    work = work or scratch_path(spark, "stream-changes")
     base = mj.ingest(spark, data_dir, out_dir=work)
     root = mj.configured_root(spark, data_dir) or ""
     _run(jobs.apply_changes(table_stream(spark, data_dir, "mail_changes"), root, os.path.join(work, "cp"), work))

@@ -13,6 +13,8 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from epistle.sources.sinks import full_path
+
 INBOX_COLUMNS = ["msg_key", "mailbox", "folder", "content"]
 
 
@@ -51,7 +53,7 @@ def read_archive_dir(spark: SparkSession, root_dir: str) -> DataFrame:
     df = (spark.read.format("binaryFile")
           .option("recursiveFileLookup", "true")
           .load(root_dir + "/*/inbox"))
-    rel = F.regexp_extract("path", "^(?:file:)?/*" + re.escape(root_dir.lstrip("/")) + "/(.*)$", 1)
+    rel = F.substr("path", F.lit(len(full_path(spark, root_dir)) + 2), F.length("path"))
     path = F.concat(F.lit(root_name + "/"), rel)
     return df.select(path.alias("path"),
                      F.split(rel, "/").getItem(0).alias("mailbox"),

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 DEFAULT_SETTINGS = "analysis.cfg"
 
-# One CSV field at the start of a line or after a comma: quoted (with "" for a
-# quote) or bare.
-_FIELD = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# One CSV field after a comma: quoted (with "" for a quote) or bare. A comma is
+# put before the line, so that its first field is found like the others.
+_FIELD = r',("(?:[^"]|"")*"|[^,]*)'
 
 
 def _unquote(field):
@@ -30,7 +30,7 @@ def load_stop_words(settings: DataFrame) -> DataFrame:
     """
     lines = settings.select("file_name", F.posexplode(F.split("content", "\r?\n")).alias("line_no", "line"))
     fields = lines.select("file_name", "line_no",
-                          F.posexplode(F.regexp_extract_all("line", F.lit(_FIELD), 1)).alias("field_no", "field"))
+                          F.posexplode(F.regexp_extract_all(F.concat(F.lit(","), "line"), F.lit(_FIELD), 1)).alias("field_no", "field"))
     fields = fields.withColumn("value", _unquote(F.col("field")))
     roots = fields.where((F.col("line_no") == 0) & (F.col("field_no") == 0)) \
                   .select("file_name", F.col("value").alias("root"))

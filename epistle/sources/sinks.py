@@ -33,6 +33,28 @@ def _hadoop_fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
+def is_dir(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, on any file system that Spark reads."""
+    fs, jpath = _hadoop_fs(spark, path)
+    return fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory()
+
+
+def full_path(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system, as Spark names the files it reads."""
+    fs, jpath = _hadoop_fs(spark, path)
+    return fs.makeQualified(jpath).toString()
+
+
+def stamp(spark: SparkSession, path: str) -> tuple:
+    """What changes when the files at ``path`` do: number, bytes and the latest modification at the top."""
+    fs, jpath = _hadoop_fs(spark, path)
+    if not fs.exists(jpath):
+        return (path,)
+    summary = fs.getContentSummary(jpath)
+    times = [s.getModificationTime() for s in fs.listStatus(jpath)]
+    return path, summary.getFileCount(), summary.getLength(), max([fs.getFileStatus(jpath).getModificationTime(), *times])
+
+
 def list_dirs(spark: SparkSession, path: str, prefix: str) -> list[str]:
     """Sub-folders of ``path`` whose names start with ``prefix``, sorted by name."""
     fs, jpath = _hadoop_fs(spark, path)
@@ -75,9 +97,8 @@ def read_back(spark: SparkSession, path: str, schema, fmt: str = "parquet") -> D
     reader = spark.read
     if fmt == "csv":
         reader = reader.option("header", "true")
-    if fmt != "parquet":
-        reader = reader.schema(schema)
-    df = getattr(reader, fmt)(path)
+    # Also for Parquet: an empty table has no file to infer from, and a partition value like 007 is a string.
+    df = getattr(reader.schema(schema), fmt)(path)
     return df.select(*schema.fieldNames())
 
 

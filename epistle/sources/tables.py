@@ -12,6 +12,17 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
+# Schemas of the mail tables, so that reading one neither opens files to infer
+# them nor depends on which files there are. Other tables bring their own.
+SCHEMAS = {
+    "mail_files": "path string, mailbox string, modification_time timestamp, length bigint, content binary",
+    "mail_changes": "event_id bigint, path string, action string, changed_at timestamp, received_at timestamp, "
+                    "length bigint, content binary",
+    "settings_files": "file_name string, content string",
+    "tagged_sentences": "sentence_id bigint, tokens array<string>, tags array<string>",
+}
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str, *columns: str) -> DataFrame:
     """Read a Parquet table, keeping only ``columns`` when given.
 
@@ -19,7 +30,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str, *columns: str) ->
     (``ReadSchema`` in the plan), which matters for the wide binary columns of
     the mail tables.
     """
-    df = spark.read.parquet(table_path(data_dir, name))
+    reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
+    df = reader.parquet(table_path(data_dir, name))
     return df.select(*columns) if columns else df
 
 

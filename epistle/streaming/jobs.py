@@ -19,7 +19,7 @@ from epistle.operators import changes as ch
 from epistle.operators import messages as msg
 from epistle.operators import text as tx
 from epistle.sources.archive import scan_inbox
-from epistle.sources.sinks import compact_batches, read_batches, save_and_reload, write_batch, write_table
+from epistle.sources.sinks import compact_batches, is_dir, read_batches, save_and_reload, write_batch, write_table
 
 
 def _start(df: DataFrame, checkpoint: str, mode: str, batch_fn, available_now: bool = True,
@@ -95,40 +95,42 @@ def _maybe_compact(spark, batch_id: int, every: int | None, path: str, partition
         compact_batches(spark, path, partition_by)
 
 
-def ingest(files: DataFrame, root: str, checkpoint: str, out: str, compact_every: int | None = COMPACT_EVERY,
-           **trigger) -> StreamingQuery:
+INGESTED = ("msg_key string, folder string, sent_at timestamp, body string, status string, reason string, "
+            "mailbox string")
+
+
+def ingest(files: DataFrame, root: str, checkpoint: str, out: str, available_now: bool = True,
+           processing_time: str | None = None) -> StreamingQuery:
     """Append every arriving inbox file, parsed, to ``<out>/messages`` exactly once.
 
-    Undecodable rows also go to ``<out>/quarantine``. Both tables keep one
-    folder per micro-batch (partitioned by mailbox inside); a batch replayed
-    after a restart writes a new version of its own folder and readers take one
-    version per batch, so no file is lost or repeated. Every ``compact_every``
-    batches the batch folders are merged into one table for readers.
+    Spark's file sink writes the table, partitioned by mailbox, and its log
+    names the files of each finished batch, so a batch repeated after a restart
+    counts once. Undecodable rows stay in the table with their reason;
+    :func:`read_quarantine` lists them.
     """
     parsed = msg.parse_messages(scan_inbox(files.select("path", "content"), root))
-    messages_path, quarantine_path = os.path.join(out, "messages"), os.path.join(out, "quarantine")
+    writer = (parsed.writeStream.format("parquet").outputMode("append").partitionBy("mailbox")
+              .option("checkpointLocation", checkpoint).option("path", os.path.join(out, "messages")))
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    elif processing_time:
+        writer = writer.trigger(processingTime=processing_time)
+    return writer.start()
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        version = write_batch(batch, batch_id, messages_path, ["mailbox"])
-        written = batch.sparkSession.read.parquet(version)
-        write_batch(msg.rejected_messages(written), batch_id, quarantine_path)
-        _maybe_compact(batch.sparkSession, batch_id, compact_every, messages_path, ["mailbox"])
-        _maybe_compact(batch.sparkSession, batch_id, compact_every, quarantine_path)
-    return _start(parsed, checkpoint, "append", write, **trigger)
+
+def _ingested(spark: SparkSession, out: str) -> DataFrame:
+    path = os.path.join(out, "messages")
+    return spark.read.schema(INGESTED).parquet(path) if is_dir(spark, path) else spark.createDataFrame([], INGESTED)
 
 
 def read_ingested(spark: SparkSession, out: str) -> DataFrame:
-    """The messages table written by :func:`ingest` (one version per batch)."""
-    df = read_batches(spark, os.path.join(out, "messages"))
-    if df is None:
-        return spark.createDataFrame([], "msg_key string, mailbox string, folder string, sent_at timestamp, "
-                                         "body string, status string")
-    return df.select(*msg.MESSAGE_COLUMNS)
+    """The messages table written by :func:`ingest`; empty before its first batch."""
+    return _ingested(spark, out).select(*msg.MESSAGE_COLUMNS)
 
 
-def read_quarantine(spark: SparkSession, out: str) -> DataFrame | None:
-    """The undecodable rows written by :func:`ingest`."""
-    return read_batches(spark, os.path.join(out, "quarantine"))
+def read_quarantine(spark: SparkSession, out: str) -> DataFrame:
+    """The undecodable rows written by :func:`ingest`, with their reason."""
+    return msg.rejected_messages(_ingested(spark, out))
 
 
 # --- continuous change merge (merge on read) -----------------------------------

@@ -6,7 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from epistle.sources.tables import table_path
+from epistle.sources.sinks import is_dir
+from epistle.sources.tables import read_table, table_path
 
 
 def file_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None,
@@ -24,7 +25,7 @@ def table_stream(spark: SparkSession, data_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Table ``name`` of ``data_dir`` as a stream: a folder of files, or a single file."""
     path = table_path(data_dir, name)
-    schema = spark.read.parquet(path).schema
-    if os.path.isdir(path):
+    schema = read_table(spark, data_dir, name).schema
+    if is_dir(spark, path):
         return file_stream(spark, path, schema, max_files_per_trigger)
     return file_stream(spark, data_dir, schema, max_files_per_trigger, name_glob=os.path.basename(path))

@@ -159,14 +159,14 @@ def test_daily_counts_stream_survives_restart(spark, sf_mid):
     assert got == want
 
 
-def test_ingest_stream_with_compaction(spark, sf_small):
+def test_ingest_stream_in_single_file_batches(spark, sf_small):
     files = pq.read_table(f"{sf_small}/mail_files.parquet")
     work = tempfile.mkdtemp()
     land, cp = os.path.join(work, "in"), os.path.join(work, "cp")
     os.makedirs(land)
     schema = spark.read.parquet(f"{sf_small}/mail_files.parquet").schema
     _land(files, land, 5, [("path", "ascending")])
-    jobs.ingest(file_stream(spark, land, schema, 1), "mail", cp, work, compact_every=2).awaitTermination()
+    jobs.ingest(file_stream(spark, land, schema, 1), "mail", cp, work).awaitTermination()
     got = jobs.read_ingested(spark, work)
     assert got.count() == got.select("msg_key").distinct().count()
     assert _rows(got) == _rows(mj.ingest(spark, sf_small, out_dir=tempfile.mkdtemp()))
