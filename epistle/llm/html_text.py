@@ -126,7 +126,7 @@ class Labeller:
 
     def __init__(self, seed: int = 7):
         rng = np.random.default_rng(seed)
-        scale = lambda *shape: (rng.standard_normal(shape) * 0.15).astype(np.float32)
+        scale = lambda *shape: (rng.standard_normal(shape) * 0.15).astype(np.float32)
         self.weights = {}
         for way in "fb":
             # Input weights start at zero, so names that training never shows have no say.
@@ -214,7 +214,7 @@ HINTS = ("cookies accept subscribe newsletter share comment reply login register
 def lay_out(rng: random.Random) -> tuple[str, list[bool]]:
     """One made-up page and, for each of its blocks, whether it is part of the article."""
     html, labels = [], []
-    word = lambda: "".join(rng.choice("aeiouy" if i % 2 else "bcdfghlmnprst") for i in range(rng.randint(2, 9)))
+    word = lambda: "".join(rng.choice("aeiouy" if i % 2 else "bcdfghlmnprst") for i in range(rng.randint(2, 9)))
 
     def say(least: int, most: int, hints: float = 0.0) -> str:
         if rng.random() < 0.08:  # lists and junk occur inside articles as well as around them

@@ -59,7 +59,7 @@ def content_view(text: Column) -> Column:
 
 def metadata_view() -> Column:
     """Source bucket, language bucket and scaled length of a document as array<double>; nulls have a bucket."""
-    bucket = lambda name, n: F.pmod(F.xxhash64(F.coalesce(F.col(name).cast("string"), F.lit(""))), F.lit(n))
+    bucket = lambda name, n: F.pmod(F.xxhash64(F.coalesce(F.col(name).cast("string"), F.lit(""))), F.lit(n))
     return F.array(bucket("source", SOURCE_BUCKETS).cast("double"), bucket("lang", LANGUAGE_BUCKETS).cast("double"),
                    F.log1p(F.greatest(F.coalesce(F.col("n_chars").cast("double"), F.lit(0.0)), F.lit(0.0))) / 10)
 
@@ -129,7 +129,7 @@ def train(docs: DataFrame, labels: DataFrame, n_labelled: int = 6000, n_pool: in
     """
     known = labels.where("quality in (0, 1) and doc_id is not null").groupBy("doc_id").agg(
         F.min("quality").cast("double").alias("_good"))
-    pick = lambda rows, n: rows.orderBy(F.xxhash64("doc_id"), "doc_id").limit(n)
+    pick = lambda rows, n: rows.orderBy(F.xxhash64("doc_id"), "doc_id").limit(n)
     chosen = pick(known, n_labelled)
     others = pick(docs.where("doc_id is not null").select("doc_id").join(known, "doc_id", "left_anti"), n_pool)
     sample = chosen.union(others.withColumn("_good", F.lit(None).cast("double")))

@@ -54,7 +54,7 @@ def counted(docs: DataFrame) -> DataFrame:
     # Runs in the order of their hashes stand beside their copies.
     rows = rows.withColumn("_sorted", F.when(F.size(F.array_distinct("_runs")) < F.size("_runs"), F.array_sort(
         F.transform("_runs", lambda run, i: F.struct(run.alias("run"), i.alias("at"))))))
-    beside = lambda i: F.get(F.col("_sorted"), i)["run"]
+    beside = lambda i: F.get(F.col("_sorted"), i)["run"]
     rows = rows.withColumn("_copies", F.array_sort(F.transform(F.filter(
         "_sorted", lambda x, i: x["run"].eqNullSafe(beside(i - 1)) | x["run"].eqNullSafe(beside(i + 1))), lambda x: x["at"])))
     covered = F.aggregate("_copies", F.struct(F.lit(0).alias("words"), F.lit(0).alias("end")), lambda so_far, at: F.struct(
