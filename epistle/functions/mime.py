@@ -234,8 +234,9 @@ _BOUNDARY = r'(?i)\bboundary\s*=\s*(?:"[^"\n]+"|[^";\s]+)'
 _EPILOGUE = "x-epilogue/none"
 
 
-def _delimiters(body: Column, boundary: Column) -> Column:
+def delimiters(body, boundary) -> Column:
     """A pattern for every boundary that the message or one of its parts declares."""
+    body, boundary = _col(body), _col(boundary)
     inner = F.transform(F.regexp_extract_all(body, F.lit(_BOUNDARY), F.lit(0)),
                         lambda x: F.regexp_replace(x, r'(?i)^boundary\s*=\s*"?|"$', ""))
     quoted = F.transform(F.array_distinct(F.concat(F.array(boundary), inner)), lambda x: F.concat(
@@ -243,25 +244,28 @@ def _delimiters(body: Column, boundary: Column) -> Column:
     return F.concat(F.lit("(?:"), F.array_join(quoted, "|"), F.lit(")"))
 
 
-def first_plain_part(body, boundary) -> Column:
-    """Text of the first text/plain part of a multipart body, else of the first text/html part, or null.
+def leaf_parts(body, delimiter) -> Column:
+    """The parts of a multipart body in order, as structs of ``kind`` (lower-case Content-Type) and ``text``.
 
-    Parts may hold parts of their own: the body is split at the delimiter lines
-    of every boundary it declares (the line break before a delimiter belongs to
+    Parts may hold parts of their own: the body is split at the lines of every
+    delimiter (see :func:`delimiters`; the line break before one belongs to
     it). What comes before the first delimiter or after a close delimiter is no
-    part, and a part without a Content-Type counts as text/plain.
+    part to read, and a part without a Content-Type counts as text/plain.
     """
-    delimiter = _delimiters(_col(body), _col(boundary))
+    delimiter = _col(delimiter)
     b = F.concat(F.lit("\n"), _col(body))
     b = F.regexp_replace(b, F.concat(F.lit(r"\n--("), delimiter, F.lit(r")--[ \t]*(?=\n|\z)")),
                          F.lit("\n--$1\nContent-Type: " + _EPILOGUE + "\n"))
     parts = F.split(b, F.concat(F.lit(r"\n--"), delimiter, F.lit(r"[ \t]*(?=\n|\z)")))
-    parts = F.transform(F.filter(parts, lambda x, i: i > 0),
-                        lambda x: F.when(x.startswith("\n"), F.substr(x, F.lit(2), F.length(x))).otherwise(x))
+    parts = F.transform(F.filter(parts, lambda x, i: i > 0), lambda x: F.regexp_replace(x, r"\A\n", ""))
+    return F.transform(parts, lambda x: F.struct(
+        F.coalesce(F.lower(F.trim(header_value(unfold(header_block(x)), "content-type"))), F.lit("text/plain")).alias("kind"),
+        x.alias("text")))
 
+
+def first_plain_part(parts) -> Column:
+    """Text of the first text/plain part of ``leaf_parts``, else of the first text/html part, or null."""
     def first_of(kind: str) -> Column:
-        return F.get(F.filter(parts, lambda x: F.coalesce(
-            F.lower(F.trim(header_value(unfold(header_block(x)), "content-type"))), F.lit("text/plain"))
-            .rlike(rf"^{kind}(\s|;|$)")), 0)
+        return F.get(F.filter(_col(parts), lambda x: x["kind"].rlike(rf"^{kind}(\s|;|$)")), 0)["text"]
 
     return F.coalesce(first_of("text/plain"), first_of("text/html"))

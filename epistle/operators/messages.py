@@ -38,7 +38,9 @@ def parse_stages(inbox: DataFrame, marker: str = mime.REPLY_MARKER) -> DataFrame
                  mime.boundary_of("ctype").alias("boundary"))
     multipart = F.lower(F.trim("ctype")).startswith("multipart/") & F.col("boundary").isNotNull()
     s = s.select("*", mime.instant_from_parts().alias("sent_at"), multipart.alias("multipart"))
-    s = s.select("*", F.when(F.col("multipart"), mime.first_plain_part("text", "boundary")).alias("part"))
+    s = s.select("*", F.when(F.col("multipart"), mime.delimiters("text", "boundary")).alias("delimiter"))
+    s = s.select("*", F.when(F.col("multipart"), mime.leaf_parts("text", "delimiter")).alias("parts"))
+    s = s.select("*", mime.first_plain_part("parts").alias("part"))
     s = s.select("*",
                  F.when(F.col("multipart"), mime.unfold(mime.header_block("part"))).alias("part_headers"),
                  F.when(F.col("multipart"), mime.body_text("part")).otherwise(F.col("text")).alias("eff_text"))

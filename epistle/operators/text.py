@@ -8,7 +8,7 @@ count, so the costly string work is done once per word, not per occurrence.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epistle.functions import text as tx
@@ -56,42 +56,38 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     return F.broadcast(df) if df.count() <= max_rows else df
 
 
-# Stop lists up to this size are applied as an in-memory hash set (Spark's
-# InSet) inside the filter; longer ones through a join.
-MAX_INLINE_STOP_WORDS = 100_000
-
-
-def remove_stop_words(words: DataFrame, stop: DataFrame | list[str], col: str = "word") -> DataFrame:
+def remove_stop_words(words: DataFrame, stop: DataFrame, col: str = "word") -> DataFrame:
     """Drop rows whose ``col`` equals a stop word exactly; keep every repeat of the rest.
 
-    ``stop`` is a table with a ``word`` column or a list. A list, or a table
-    that a bounded read proves short, becomes a hash-set filter: a narrow
-    step with no join and no shuffle. Longer lists go through a broadcast (or,
-    beyond the broadcast limit, shuffled) anti join.
+    ``stop`` is a table with a ``word`` column. Spark broadcasts it when it is
+    small; a null word stays.
     """
-    if not isinstance(stop, list):
-        rows = (stop.where(F.col("word").isNotNull()).select("word").distinct()
-                .limit(MAX_INLINE_STOP_WORDS + 1).collect())
-        if len(rows) <= MAX_INLINE_STOP_WORDS:
-            stop = [r.word for r in rows]
-        else:
-            table = stop.select(F.col("word").alias(col)).where(F.col(col).isNotNull()).distinct()
-            return words.join(broadcast_if_small(table), col, "left_anti").select(*words.columns)
-    if not stop:
-        return words
-    return words.where(F.col(col).isNull() | ~F.col(col).isin(sorted(set(stop))))
-
-
-def noun_bags(ids: DataFrame, kept: DataFrame, id_col: str = "sentence_id") -> DataFrame:
-    """``id, nouns``: each id's kept words in ``pos`` order, empty when it has none.
-
-    One aggregation over the ids and the kept words together: a single shuffle
-    instead of an aggregate plus an outer join.
+    table = stop.select(F.col("word").alias(col)).where(F.col(col).isNotNull()).distinct()
+    return words.join(table, col, "left_anti").select(*words.columns)
+
+
+def row_nouns() -> Column:
+    """The lower-case tokens tagged NN of a row with ``tokens`` and ``tags``, in order; empty without tags."""
+    n = F.least(F.size("tokens"), F.size("tags"))
+    nouns = F.transform(
+        F.filter(F.arrays_zip(F.col("tokens").alias("t"), F.col("tags").alias("g")),
+                 lambda x, i: (x["g"] == "NN") & (i < n)),
+        lambda x: F.lower(x["t"]))
+    return F.coalesce(nouns, F.array().cast("array<string>"))
+
+
+def _as_array(stop: DataFrame) -> Column:
+    """The stop words as one array, computed by Spark as a scalar subquery."""
+    return F.coalesce(stop.agg(F.collect_set("word")).scalar(), F.array().cast("array<string>"))
+
+
+def noun_bags(tagged: DataFrame, stop: DataFrame, id_col: str = "sentence_id") -> DataFrame:
+    """``id, nouns``: each row's lower-case nouns that are not stop words, in order; empty when it has none.
+
+    The tokens of a row lie in one array, so nothing is shuffled.
     """
-    empty = ids.select(id_col, F.lit(None).cast("struct<pos:int,word:string>").alias("_e"))
-    words = kept.select(id_col, F.struct(F.col("pos").cast("int").alias("pos"), "word").alias("_e"))
-    bags = empty.unionByName(words).groupBy(id_col).agg(F.array_sort(F.collect_list("_e")).alias("_es"))
-    return bags.select(id_col, F.transform("_es", lambda e: e["word"]).alias("nouns"))
+    rows = tagged.select(id_col, row_nouns().alias("nouns"), _as_array(stop).alias("_stop"))
+    return rows.select(id_col, F.filter("nouns", lambda w: w.isNull() | ~F.array_contains("_stop", w)).alias("nouns"))
 
 
 def flatten_bags(bags: DataFrame, id_col: str = "sentence_id") -> DataFrame:
@@ -105,21 +101,11 @@ def split_terms(words: DataFrame, col: str = "word") -> DataFrame:
     return words.select(*others, F.explode(F.split(col, " ")).alias(col))
 
 
-def stop_list_difference(tagged: DataFrame, stop_words: list[str], id_col: str = "sentence_id") -> DataFrame:
-    """``id, words``: sorted symmetric difference of each row's lower-case nouns and the stop list.
-
-    The stop list is a small setting passed as a literal array, so this is a
-    narrow per-row expression with no join.
-    """
-    stop = F.array(*[F.lit(w) for w in stop_words]).cast("array<string>")
-    n = F.least(F.size("tokens"), F.size("tags"))
-    nouns = F.transform(
-        F.filter(F.arrays_zip(F.col("tokens").alias("t"), F.col("tags").alias("g")),
-                 lambda x, i: (x["g"] == "NN") & (i < n)),
-        lambda x: F.lower(x["t"]))
-    nouns = F.coalesce(nouns, F.array().cast("array<string>"))
-    diff = F.array_union(F.array_except(nouns, stop), F.array_except(stop, nouns))
-    return tagged.select(id_col, F.array_sort(diff).alias("words"))
+def stop_list_difference(tagged: DataFrame, stop: DataFrame, id_col: str = "sentence_id") -> DataFrame:
+    """``id, words``: sorted symmetric difference of each row's lower-case nouns and the stop list."""
+    rows = tagged.select(id_col, row_nouns().alias("n"), _as_array(stop).alias("s"))
+    diff = F.array_union(F.array_except("n", "s"), F.array_except("s", "n"))
+    return rows.select(id_col, F.array_sort(diff).alias("words"))
 
 
 def stem_vocabulary(counts: DataFrame, word: str = "word") -> DataFrame:
@@ -130,7 +116,8 @@ def stem_vocabulary(counts: DataFrame, word: str = "word") -> DataFrame:
     stemming is CPU work, so the rows are first spread round-robin over every
     core. This moves vocabulary-sized data only, never token occurrences.
     """
-    counts = counts.repartition(counts.sparkSession.sparkContext.defaultParallelism)
+    spark = counts.sparkSession
+    counts = counts.repartition(max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))))
     return stem_column(counts, word, "stem")
 
 

@@ -15,10 +15,6 @@ from epistle.operators import text as tx
 from epistle.sources import settings
 from epistle.sources.tables import read_table, spread
 
-# Stop lists longer than this are not turned into literal arrays.
-MAX_LITERAL_STOP_WORDS = 100_000
-
-
 def sentences(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "tagged_sentences", "sentence_id", "tokens", "tags")
 
@@ -34,15 +30,6 @@ def stop_list(spark: SparkSession, data_dir: str,
     return settings.stop_words(read_table(spark, data_dir, "settings_files"), settings_file)
 
 
-def stop_list_values(spark: SparkSession, data_dir: str,
-                     settings_file: str = settings.DEFAULT_SETTINGS) -> list[str]:
-    """The stop words as a Python list (a small setting), with a size guard."""
-    rows = stop_list(spark, data_dir, settings_file).limit(MAX_LITERAL_STOP_WORDS + 1).collect()
-    if len(rows) > MAX_LITERAL_STOP_WORDS:
-        raise ValueError("stop list too long to use as a literal array")
-    return sorted(r.word for r in rows)
-
-
 # --- documents -----------------------------------------------------------
 
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,8 +69,7 @@ def sentence_kept_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sentence_noun_bags(spark: SparkSession, data_dir: str) -> DataFrame:
     """One ordered list of kept words per sentence: ``sentence_id, nouns``."""
-    return tx.noun_bags(sentences(spark, data_dir).select("sentence_id"),
-                        sentence_kept_words(spark, data_dir))
+    return tx.noun_bags(sentences(spark, data_dir), stop_list(spark, data_dir))
 
 
 def sentence_bag_words(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +84,7 @@ def sentence_split_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sentence_stop_list_difference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sentence, the words in exactly one of its lower-case nouns and the stop list."""
-    return tx.stop_list_difference(sentences(spark, data_dir), stop_list_values(spark, data_dir))
+    return tx.stop_list_difference(sentences(spark, data_dir), stop_list(spark, data_dir))
 
 
 def counted_words(spark: SparkSession, data_dir: str) -> DataFrame:

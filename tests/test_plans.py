@@ -20,7 +20,9 @@ def test_stem_counts_read_their_input_once(spark, sf_small):
     p = plan(wj.document_vocabulary_stems(spark, sf_small))
     assert p.count("FileScan parquet") == 1
     p = plan(wj.stem_counts(spark, sf_small))
-    assert p.count("FileScan parquet") == 1
+    assert p.count("tagged_sentences.parquet") == 1
+    p = plan(wj.sentence_noun_bags(spark, sf_small)).split("Subquery")[0]
+    assert "Exchange" not in p
 
 
 def test_top_k_is_bounded(spark, sf_small):
@@ -32,7 +34,8 @@ def test_tagging_is_map_side(spark, sf_small):
     parsed = mj.parsed_messages(spark, sf_small)
     nouns = mw.mail_nouns(parsed, tj.trained_model(spark, sf_small), wj.stop_list(spark, sf_small))
     p = plan(nouns)
-    assert p.count("BroadcastHashJoin") == 5 and "SortMergeJoin" not in p
+    # Five tagger tables, the stop list, and the settings file it comes from.
+    assert p.count("BroadcastHashJoin") == 7 and "SortMergeJoin" not in p
 
 
 def test_calendar_counts_use_one_expand_and_one_shuffle(spark, sf_small):
