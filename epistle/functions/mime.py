@@ -198,15 +198,14 @@ def decode_content(cte, charset, text) -> Column:
     """Decode ``text`` by a transfer encoding and a charset (both lower case).
 
     Transfer encodings: 7bit, 8bit, binary or none (unchanged),
-    quoted-printable and base64. Charsets: ASCII, UTF-8, Latin-1, Windows-1252.
+    quoted-printable and base64. Charsets: ASCII, UTF-8, Latin-1, and Windows-1252 read as Latin-1.
     Null when decoding fails (bad base64, bytes invalid in the charset, or
     an encoding or charset outside these).
     """
     cte, charset, t = _col(cte), _col(charset), _col(text)
     is_ascii = charset.isin(ASCII_CHARSETS)
     is_utf8 = charset.isin(UTF8_CHARSETS)
-    is_windows = charset.isin(WINDOWS_CHARSETS)
-    is_latin1 = charset.isin(LATIN1_CHARSETS) | is_windows
+    is_latin1 = charset.isin(LATIN1_CHARSETS + WINDOWS_CHARSETS)
 
     def ascii_only(s: Column) -> Column:
         return F.when(s.rlike(_ASCII_ONLY), s)
@@ -222,10 +221,19 @@ def decode_content(cte, charset, text) -> Column:
     b64 = (F.when(is_utf8, utf8)
             .when(is_ascii, ascii_only(utf8))
             .when(is_latin1, F.decode(raw, "ISO-8859-1")))
-    decoded = (F.when(cte.isin(IDENTITY_ENCODINGS), identity)
-                .when(cte == "quoted-printable", qp)
-                .when(cte == "base64", b64))
-    return F.when(~is_windows, decoded).when(
+    return (F.when(cte.isin(IDENTITY_ENCODINGS), identity)
+             .when(cte == "quoted-printable", qp)
+             .when(cte == "base64", b64))
+
+
+def windows_characters(charset, decoded) -> Column:
+    """Decoded text with the bytes that Windows-1252 uses otherwise than Latin-1 put right; null for unused bytes.
+
+    A step of its own after :func:`decode_content`, so that the plan holds the
+    decoding once. Text of other charsets stays as it is.
+    """
+    decoded = _col(decoded)
+    return F.when(~_col(charset).isin(WINDOWS_CHARSETS), decoded).when(
         ~decoded.rlike(WINDOWS_UNUSED), F.translate(decoded, WINDOWS_BYTES, WINDOWS_CHARACTERS))
 
 

@@ -51,7 +51,8 @@ def parse_stages(inbox: DataFrame, marker: str = mime.REPLY_MARKER) -> DataFrame
                   .otherwise(F.col("charset")).alias("eff_charset"))
     body = (F.when(F.col("multipart") & F.col("part").isNull(), F.lit(""))
              .otherwise(mime.decode_content("eff_cte", "eff_charset", "eff_text")))
-    return s.select("*", body.alias("body"))
+    s = s.select("*", body.alias("decoded"))
+    return s.select("*", mime.windows_characters("eff_charset", "decoded").alias("body"))
 
 
 def parse_messages(inbox: DataFrame, marker: str = mime.REPLY_MARKER) -> DataFrame:
