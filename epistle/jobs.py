@@ -37,6 +37,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "top-weekday-months": mail.mail_top_weekday_months,
     "calendar-counts": mail.mail_calendar_counts,
     "mailbox-months": mail.mailbox_month_counts,
+    "mailbox-calendar-counts": mail.mailbox_calendar_counts,
     # word job over mail
     "mail-tokens": mail_words.mail_tokens,
     "top-stems": mail_words.mail_top_stems,

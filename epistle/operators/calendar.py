@@ -71,18 +71,22 @@ CALENDAR_GROUPINGS = [
 ]
 
 
-def calendar_counts_all(keys: DataFrame) -> DataFrame:
+def calendar_counts_all(keys: DataFrame, by: str | None = None) -> DataFrame:
     """All five calendar counts in one pass over a table of calendar keys.
 
     One grouping-sets aggregate (Expand + partial/final HashAggregate): the
     input is read once and shuffled once, instead of five times.
-    Output: ``grouping, key_1, key_2, n``.
+    Output: ``grouping, key_1, key_2, n``. With ``by``, that column comes
+    first: the counts over all rows have it null, and the same counts within
+    each of its values follow.
     """
     cols = ["day_key", "weekday", "hour", "month"]
+    first = [by] if by else []
     sets = [[k for k in (k1, k2) if k] for _, k1, k2 in CALENDAR_GROUPINGS]
-    agg = (keys.select(*cols)
-               .groupingSets(sets, *cols)
-               .agg(F.count(F.lit(1)).alias("n"), F.grouping_id().alias("_gid")))
+    agg = (keys.select(*first, *cols)
+           .groupingSets(sets + [[*first, *s] for s in sets if by], *first, *cols)
+           .agg(F.count(F.lit(1)).alias("n"), F.grouping_id().alias("_gid"))
+           .withColumn("_gid", F.col("_gid").bitwiseAND((1 << len(cols)) - 1)))
 
     def gid(present: list[str]) -> int:
         return sum(1 << (len(cols) - 1 - i) for i, c in enumerate(cols) if c not in present)
@@ -95,5 +99,5 @@ def calendar_counts_all(keys: DataFrame) -> DataFrame:
         name = F.when(hit, F.lit(g_name)).otherwise(name)
         key_1 = F.when(hit, F.col(k1)).otherwise(key_1)
         key_2 = F.when(hit, F.col(k2) if k2 else F.lit(None).cast("string")).otherwise(key_2)
-    return agg.select(name.alias("grouping"), key_1.alias("key_1"), key_2.alias("key_2"),
+    return agg.select(*first, name.alias("grouping"), key_1.alias("key_1"), key_2.alias("key_2"),
                       F.col("n"))

@@ -161,7 +161,8 @@ def _mail_keys(spark, data_dir):
     return dated_keys(parsed_messages(spark, data_dir))
 
 
-def _report(df: DataFrame, data_dir: str, name: str) -> DataFrame:
+def save_report(df: DataFrame, data_dir: str, name: str) -> DataFrame:
+    """Write a report table next to the other tables of its input and return that copy."""
     return save_and_reload(df, os.path.join(input_space(df.sparkSession, data_dir), "reports", name))
 
 
@@ -199,27 +200,27 @@ def top_weekday_months_of(messages: DataFrame, k: int = 20, tz: str | None = Non
 
 def mail_daily_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inbox messages per UTC date, newest first; written as a report table."""
-    return _report(daily_timeline_of(parsed_messages(spark, data_dir)), data_dir, "mail_daily_timeline")
+    return save_report(daily_timeline_of(parsed_messages(spark, data_dir)), data_dir, "mail_daily_timeline")
 
 
 def mail_ranked_weekdays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inbox messages per UTC weekday, busiest first; written as a report table."""
-    return _report(ranked_weekdays_of(parsed_messages(spark, data_dir)), data_dir, "mail_ranked_weekdays")
+    return save_report(ranked_weekdays_of(parsed_messages(spark, data_dir)), data_dir, "mail_ranked_weekdays")
 
 
 def mail_ranked_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inbox messages per month name, years pooled, busiest first; written as a report table."""
-    return _report(ranked_months_of(parsed_messages(spark, data_dir)), data_dir, "mail_ranked_months")
+    return save_report(ranked_months_of(parsed_messages(spark, data_dir)), data_dir, "mail_ranked_months")
 
 
 def mail_top_weekday_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 busiest UTC weekday-hour slots; written as a report table."""
-    return _report(top_weekday_hours_of(parsed_messages(spark, data_dir)), data_dir, "mail_top_weekday_hours")
+    return save_report(top_weekday_hours_of(parsed_messages(spark, data_dir)), data_dir, "mail_top_weekday_hours")
 
 
 def mail_top_weekday_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 busiest weekday-month pairs, years pooled; written as a report table."""
-    return _report(top_weekday_months_of(parsed_messages(spark, data_dir)), data_dir, "mail_top_weekday_months")
+    return save_report(top_weekday_months_of(parsed_messages(spark, data_dir)), data_dir, "mail_top_weekday_months")
 
 
 def mail_calendar_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -227,6 +228,15 @@ def mail_calendar_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.calendar_counts_all(_mail_keys(spark, data_dir))
 
 
+def mailbox_calendar_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five calendar counts over all mailboxes (``mailbox`` null) and within each mailbox.
+
+    Reports over any choice of mailboxes are sums of their rows. Written as a report table.
+    """
+    return save_report(ops.calendar_counts_all(_mail_keys(spark, data_dir), "mailbox"), data_dir,
+                       "mailbox_calendar_counts")
+
+
 def mailbox_month_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """``ok`` inbox messages per mailbox and month name, years pooled."""
     return ops.count_by(_mail_keys(spark, data_dir), "mailbox", "month")

@@ -2,8 +2,9 @@
 
 Bodies of good inbox messages (``ok`` and ``bad_date``) are tokenized in place
 (one token array per message), tagged with the tagger trained on the
-hand-tagged sentences, reduced to lower-case singular nouns without stop words,
-counted per word, stemmed once per distinct word and summed per stem.
+hand-tagged sentences, reduced to lower-case singular nouns without stop words
+and counted per mailbox, month and word. Each report sums those counts, stems
+the distinct words and sums again per stem.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from epistle.operators import text as tx
 from epistle.plans import mail_jobs as mj
 from epistle.plans import tagging_jobs as tj
 from epistle.plans import word_jobs as wj
-from epistle.plans.shared import input_space
+from epistle.plans.shared import input_space, reuse
 from epistle.sources.sinks import save_and_reload
 from epistle.sources.tables import spread
 
@@ -51,92 +52,87 @@ def mail_nouns(messages: DataFrame, model: DataFrame, stop: DataFrame, *keep: st
     return tx.remove_stop_words(nouns, stop)
 
 
-def top_stems_of(messages: DataFrame, model: DataFrame, stop: DataFrame, k: int = 20) -> DataFrame:
-    """The ``k`` most frequent noun stems of good messages: ``stem, n, rank``."""
-    words = tx.remove_symbols(mail_nouns(msg.good_messages(messages), model, stop), "word")
-    return ops.top_k(tx.count_by_stem(words), ops.by_count_then_keys("stem"), k)
+def noun_counts_of(messages: DataFrame, model: DataFrame, stop: DataFrame) -> DataFrame:
+    """Noun occurrences in good messages: ``mailbox, month, word, n``.
 
+    ``month`` is null for messages without a valid date. Every word report
+    sums these rows, so the mail is tagged once for all of them.
+    """
+    month = F.when(F.col("status") == msg.OK, cal.month_label(cal.wall_clock("sent_at")))
+    good = msg.good_messages(messages).select("msg_key", "mailbox", "body", month.alias("month"))
+    return ops.count_by(mail_nouns(good, model, stop, "mailbox", "month"), "mailbox", "month", "word")
 
-def stem_month_counts_of(messages: DataFrame, model: DataFrame, stop: DataFrame) -> DataFrame:
-    """Noun occurrences per (Porter stem, month name) in ``ok`` messages: ``stem, month, n``.
 
-    Each noun occurrence is paired with its message's month, carried along
-    from the message row (no join). As in the date job, symbols are not
-    removed here. Words are counted per (word, month), the count rows are
-    stemmed (at most twelve per distinct word), then summed per (stem, month):
-    one pass over the tokens.
-    """
-    dated = msg.dated_messages(messages)
-    dated = dated.select("msg_key", "body", cal.month_label(cal.wall_clock("sent_at")).alias("month"))
-    words = mail_nouns(dated, model, stop, "month")
-    counts = words.groupBy("word", "month").agg(F.count(F.lit(1)).alias("n"))
-    return tx.stem_vocabulary(counts).groupBy("stem", "month").agg(F.sum("n").alias("n"))
+def noun_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The noun counts of the archive, written once and reused within one application."""
+    def build():
+        counts = noun_counts_of(mj.parsed_messages(spark, data_dir), tj.trained_model(spark, data_dir),
+                                wj.stop_list(spark, data_dir))
+        return save_and_reload(counts, os.path.join(input_space(spark, data_dir), "noun_counts"))
+    return reuse(spark, data_dir, ["mail_files", "settings_files", "tagged_sentences"], ("noun_counts",), build)
 
 
-def top_stem_months_of(messages: DataFrame, model: DataFrame, stop: DataFrame, k: int = 20) -> DataFrame:
-    """The ``k`` most frequent (noun stem, month name) pairs of ``ok`` messages, overall."""
-    return ops.top_k(stem_month_counts_of(messages, model, stop), ops.by_count_then_keys("stem", "month"), k)
+def stem_counts_of(nouns: DataFrame, *by: str) -> DataFrame:
+    """Noun occurrences per Porter stem within each group of ``by``: ``by..., stem, n``."""
+    words = nouns.groupBy(*by, "word").agg(F.sum("n").alias("n"))
+    return tx.stem_vocabulary(words).groupBy(*by, "stem").agg(F.sum("n").alias("n"))
 
 
-def top_stems_per_month_of(messages: DataFrame, model: DataFrame, stop: DataFrame, k: int = 20) -> DataFrame:
-    """The ``k`` most frequent noun stems within each month name: ``month, stem, n, rank``.
+def _top_stems_within(counts: DataFrame, group: str, k: int) -> DataFrame:
+    """The ``k`` most frequent stems of each group: ``group, stem, n, rank``.
 
-    At most twelve window partitions, each holding one month's stems after
-    aggregation; the row-number limit is applied partially before the shuffle.
+    ``row_number() <= k`` is planned with a partial group limit before the
+    shuffle, so a group with a large share of the mail sends at most ``k``
+    rows per map task, not its whole vocabulary.
     """
-    counts = stem_month_counts_of(messages, model, stop)
-    order = Window.partitionBy("month").orderBy(F.desc("n"), F.asc("stem"))
+    order = Window.partitionBy(group).orderBy(F.desc("n"), F.asc("stem"))
     ranked = counts.withColumn("rank", F.row_number().over(order).cast("int"))
-    return ranked.where(F.col("rank") <= k).select("month", "stem", "n", "rank")
+    return ranked.where(F.col("rank") <= k).select(group, "stem", "n", "rank")
+
+
+def top_stems_of(nouns: DataFrame, k: int = 20) -> DataFrame:
+    """The ``k`` most frequent noun stems of good messages: ``stem, n, rank``."""
+    return ops.top_k(stem_counts_of(tx.remove_symbols(nouns, "word")), ops.by_count_then_keys("stem"), k)
+
+
+def stem_month_counts_of(nouns: DataFrame) -> DataFrame:
+    """Noun occurrences per (Porter stem, month name) in ``ok`` messages: ``stem, month, n``.
+
+    As in the date job, symbols are not removed here.
+    """
+    return stem_counts_of(nouns.where(F.col("month").isNotNull()), "month").select("stem", "month", "n")
+
+
+def top_stem_months_of(nouns: DataFrame, k: int = 20) -> DataFrame:
+    """The ``k`` most frequent (noun stem, month name) pairs of ``ok`` messages, overall."""
+    return ops.top_k(stem_month_counts_of(nouns), ops.by_count_then_keys("stem", "month"), k)
 
 
 def top_stems_per_month(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """The ``k`` most frequent noun stems of each month name in dated inbox mail; written as a report table."""
-    top = top_stems_per_month_of(mj.parsed_messages(spark, data_dir), tj.trained_model(spark, data_dir),
-                                 wj.stop_list(spark, data_dir), k)
-    return save_and_reload(top, os.path.join(input_space(spark, data_dir), "reports", "top_stems_per_month"))
+    top = _top_stems_within(stem_month_counts(spark, data_dir), "month", k)
+    return mj.save_report(top, data_dir, "top_stems_per_month")
 
 
 def stem_month_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Noun occurrences per (stem, month name) in dated inbox mail, years pooled."""
-    return stem_month_counts_of(mj.parsed_messages(spark, data_dir), tj.trained_model(spark, data_dir),
-                                wj.stop_list(spark, data_dir))
-
-
-def top_stems_per_mailbox_of(messages: DataFrame, model: DataFrame, stop: DataFrame, k: int = 20) -> DataFrame:
-    """The ``k`` most frequent noun stems within each mailbox: ``mailbox, stem, n, rank``.
-
-    ``row_number() <= k`` over a per-mailbox window is planned with a partial
-    group limit before the shuffle, so a mailbox holding a large share of the
-    mail sends at most ``k`` rows per map task, not its whole vocabulary.
-    """
-    words = tx.remove_symbols(mail_nouns(msg.good_messages(messages), model, stop, "mailbox"), "word")
-    counts = words.groupBy("mailbox", "word").agg(F.count(F.lit(1)).alias("n"))
-    stems = tx.stem_vocabulary(counts).groupBy("mailbox", "stem").agg(F.sum("n").alias("n"))
-    order = Window.partitionBy("mailbox").orderBy(F.desc("n"), F.asc("stem"))
-    ranked = stems.withColumn("rank", F.row_number().over(order).cast("int"))
-    return ranked.where(F.col("rank") <= k).select("mailbox", "stem", "n", "rank")
+    return stem_month_counts_of(noun_counts(spark, data_dir))
 
 
 def top_stems_per_mailbox(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """What each mailbox's mail is about: its ``k`` most frequent noun stems; written as a report table."""
-    top = top_stems_per_mailbox_of(mj.parsed_messages(spark, data_dir), tj.trained_model(spark, data_dir),
-                                   wj.stop_list(spark, data_dir), k)
-    return save_and_reload(top, os.path.join(input_space(spark, data_dir), "reports", "top_stems_per_mailbox"))
+    counts = stem_counts_of(tx.remove_symbols(noun_counts(spark, data_dir), "word"), "mailbox")
+    return mj.save_report(_top_stems_within(counts, "mailbox", k), data_dir, "top_stems_per_mailbox")
 
 
 def mail_top_stems(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """The ``k`` most frequent noun stems in good inbox mail; written as a report table."""
-    top = top_stems_of(mj.parsed_messages(spark, data_dir), tj.trained_model(spark, data_dir),
-                       wj.stop_list(spark, data_dir), k)
-    return save_and_reload(top, os.path.join(input_space(spark, data_dir), "reports", "mail_top_stems"))
+    return mj.save_report(top_stems_of(noun_counts(spark, data_dir), k), data_dir, "mail_top_stems")
 
 
 def mail_top_stem_months(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """The ``k`` most frequent (noun stem, month) pairs in ``ok`` inbox mail; written as a report table."""
-    top = top_stem_months_of(mj.parsed_messages(spark, data_dir), tj.trained_model(spark, data_dir),
-                             wj.stop_list(spark, data_dir), k)
-    return save_and_reload(top, os.path.join(input_space(spark, data_dir), "reports", "mail_top_stem_months"))
+    return mj.save_report(top_stem_months_of(noun_counts(spark, data_dir), k), data_dir, "mail_top_stem_months")
 
 
 def approx_words_by_month(spark: SparkSession, data_dir: str) -> DataFrame:

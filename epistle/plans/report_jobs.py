@@ -12,24 +12,20 @@ from epistle.plans import mail_word_jobs as mw
 from epistle.plans.shared import input_space
 from epistle.sources.sinks import read_back, save_and_reload, write_table
 
-from epistle.plans import tagging_jobs as tj
-from epistle.plans import word_jobs as wj
-
-
 REPORT_NAMES = ["mail_daily_timeline", "mail_ranked_weekdays", "mail_ranked_months",
                 "mail_top_weekday_hours", "mail_top_weekday_months", "mail_top_stems", "mail_top_stem_months"]
 
 
-def reports_of(messages: DataFrame, model: DataFrame, stop: DataFrame) -> dict[str, DataFrame]:
-    """Every report of the word and date jobs over one parsed messages table."""
+def reports_of(messages: DataFrame, nouns: DataFrame) -> dict[str, DataFrame]:
+    """Every report of the word and date jobs over one messages table and its noun counts."""
     return {
         "mail_daily_timeline": mj.daily_timeline_of(messages),
         "mail_ranked_weekdays": mj.ranked_weekdays_of(messages),
         "mail_ranked_months": mj.ranked_months_of(messages),
         "mail_top_weekday_hours": mj.top_weekday_hours_of(messages),
         "mail_top_weekday_months": mj.top_weekday_months_of(messages),
-        "mail_top_stems": mw.top_stems_of(messages, model, stop),
-        "mail_top_stem_months": mw.top_stem_months_of(messages, model, stop),
+        "mail_top_stems": mw.top_stems_of(nouns),
+        "mail_top_stem_months": mw.top_stem_months_of(nouns),
     }
 
 
@@ -41,14 +37,13 @@ def write_reports(spark: SparkSession, data_dir: str, fmt: str = "parquet",
                   out_dir: str | None = None) -> DataFrame:
     """Write each report to ``<out>/<report>`` in ``fmt`` and verify it by reading it back.
 
-    The archive is parsed and the tagger trained once for all reports. A later
+    The archive is parsed and tagged once for all reports. A later
     run replaces the earlier copy. Each report read back must hold the
     same rows as the query (compared with ``exceptAll`` both ways; for CSV,
     which keeps no types, on the text form). Returns ``report, rows``.
     """
     out = out_dir or os.path.join(input_space(spark, data_dir), f"saved_reports_{fmt}")
-    reports = reports_of(mj.parsed_messages(spark, data_dir), tj.trained_model(spark, data_dir),
-                         wj.stop_list(spark, data_dir))
+    reports = reports_of(mj.parsed_messages(spark, data_dir), mw.noun_counts(spark, data_dir))
     results = []
     for name, query in reports.items():
         # Computed once into a Parquet copy; the saved report and the check

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from epistle.operators import messages as msg
 from epistle.plans import mail_jobs as mj
 from epistle.plans import report_jobs as rj
+from tests.conftest import spark_rows
 
 
 def test_groupings_sum_to_ok_messages_and_match_reports(spark, sf_mid):
@@ -20,6 +21,29 @@ def test_groupings_sum_to_ok_messages_and_match_reports(spark, sf_mid):
     assert {r.month: r.n for r in per_mailbox.collect()} == months
 
 
+def test_calendar_counts_of_mailboxes_sum_to_those_of_all_mail(spark, sf_mid):
+    counts = mj.mailbox_calendar_counts(spark, sf_mid)
+    key = ["grouping", "key_1", "key_2"]
+    total = spark_rows(mj.mail_calendar_counts(spark, sf_mid).select(*key, "n"))
+    assert spark_rows(counts.where("mailbox IS NULL").select(*key, "n")) == total
+    of_mailboxes = counts.where("mailbox IS NOT NULL")
+    assert spark_rows(of_mailboxes.groupBy(*key).agg(F.sum("n").alias("n"))) == total
+    months = of_mailboxes.where("grouping = 'month'").select("mailbox", "key_1", "n")
+    assert spark_rows(months) == spark_rows(mj.mailbox_month_counts(spark, sf_mid))
+
+
+def test_noun_counts_equal_those_of_tagging_for_one_report(spark, sf_mid):
+    from epistle.functions import calendar as cal
+    from epistle.plans import mail_word_jobs as mw
+    from epistle.plans import tagging_jobs as tj
+    from epistle.plans import word_jobs as wj
+    dated = msg.dated_messages(mj.parsed_messages(spark, sf_mid)).select(
+        "msg_key", "body", cal.month_label(cal.wall_clock("sent_at")).alias("month"))
+    nouns = mw.mail_nouns(dated, tj.trained_model(spark, sf_mid), wj.stop_list(spark, sf_mid), "month")
+    counts = mw.noun_counts(spark, sf_mid).where("month IS NOT NULL").groupBy("word", "month").agg(F.sum("n").alias("n"))
+    assert spark_rows(counts) == spark_rows(nouns.groupBy("word", "month").count())
+
+
 def test_rankings(spark, sf_mid):
     t = mj.mail_daily_timeline(spark, sf_mid).orderBy("rank").collect()
     assert [r.rank for r in t] == list(range(1, len(t) + 1))
