@@ -80,6 +80,28 @@ def header_value(unfolded_headers, name: str) -> Column:
     return F.when(h.rlike(pat), F.regexp_extract(h, pat, 1))
 
 
+# A run of the characters before an address's @, and the rest of the address where one follows.
+# Runs without an @ are matched too, so that none is looked at twice.
+_ADDRESS = r"[A-Za-z0-9._%+-][A-Za-z0-9._%+'-]*+(?:@[A-Za-z0-9.-]++)?"
+
+
+def addresses(text) -> Column:
+    """The e-mail addresses in ``text`` in order, in lower case."""
+    found = F.regexp_extract_all(_col(text), F.lit(_ADDRESS), F.lit(0))
+    return F.transform(F.filter(found, lambda a: F.contains(a, F.lit("@"))), lambda a: F.lower(a))
+
+
+def sender_of(unfolded_headers) -> Column:
+    """The first address in the first From header; null when there is none."""
+    return F.get(addresses(header_value(unfolded_headers, "from")), 0)
+
+
+def recipients_of(unfolded_headers) -> Column:
+    """The distinct addresses in all To, Cc and Bcc headers."""
+    values = F.regexp_extract_all(_col(unfolded_headers), F.lit(r"(?imd)^(?:to|cc|bcc)[ \t]*:(.*)$"), F.lit(1))
+    return F.array_distinct(addresses(F.array_join(values, " ")))
+
+
 def date_parts(value) -> dict[str, Column]:
     """The fields of an RFC 5322 date-time string, as strings ('' when absent).
 

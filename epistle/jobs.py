@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from epistle.plans import calendar_jobs as cal
 from epistle.plans import change_jobs as changes
+from epistle.plans import contact_jobs as contacts
 from epistle.plans import mail_jobs as mail
 from epistle.plans import mail_word_jobs as mail_words
 from epistle.plans import report_jobs as reports
@@ -46,6 +47,11 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "top-stems-per-mailbox": mail_words.top_stems_per_mailbox,
     "top-stems-per-month": mail_words.top_stems_per_month,
     "words-by-month": mail_words.approx_words_by_month,
+    "distinctive-stems": mail_words.distinctive_stems_by_month,
+    # people and search
+    "contact-network": contacts.contact_network,
+    "central-people": contacts.central_people,
+    "search": contacts.search_mail,
     # tagger and hand-tagged text
     "train-tagger": tagger.held_out_tags,
     "tag-documents": tagger.document_tags,

@@ -56,7 +56,7 @@ def parse_stages(inbox: DataFrame, marker: str = mime.REPLY_MARKER) -> DataFrame
 
 
 def parse_messages(inbox: DataFrame, marker: str = mime.REPLY_MARKER) -> DataFrame:
-    """Parse inbox files into ``msg_key, mailbox, folder, sent_at, body, status, reason``.
+    """Parse inbox files into ``msg_key, mailbox, folder, sent_at, body, status, reason, sender, recipients``.
 
     ``status`` is ``undecodable`` when the file is not UTF-8 or its body does
     not decode (then ``sent_at`` and ``body`` are null), ``bad_date`` when the
@@ -65,7 +65,8 @@ def parse_messages(inbox: DataFrame, marker: str = mime.REPLY_MARKER) -> DataFra
     filtering on ``status``, so the filter is not pushed into the parse.
     """
     s = parse_stages(inbox, marker).select(
-        "msg_key", "mailbox", "folder", F.col("raw").isNull().alias("bad_bytes"), "sent_at", "body")
+        "msg_key", "mailbox", "folder", F.col("raw").isNull().alias("bad_bytes"), "sent_at", "body",
+        mime.sender_of("headers").alias("sender"), mime.recipients_of("headers").alias("recipients"))
     status = (F.when(F.col("bad_bytes") | F.col("body").isNull(), F.lit(UNDECODABLE))
                .when(F.col("sent_at").isNull(), F.lit(BAD_DATE))
                .otherwise(F.lit(OK)))
@@ -77,7 +78,8 @@ def parse_messages(inbox: DataFrame, marker: str = mime.REPLY_MARKER) -> DataFra
         F.when(~undecodable, F.col("body")).alias("body"),
         "status",
         F.when(F.col("bad_bytes"), F.lit("invalid_utf8"))
-         .when(F.col("body").isNull(), F.lit("undecodable_body")).alias("reason"))
+         .when(F.col("body").isNull(), F.lit("undecodable_body")).alias("reason"),
+        "sender", "recipients")
 
 
 def good_messages(messages: DataFrame) -> DataFrame:

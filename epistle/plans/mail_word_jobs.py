@@ -146,3 +146,42 @@ def approx_words_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     toks = _token_arrays(dated, "month").select("month", F.explode("tokens").alias("token"))
     return toks.groupBy("month").agg(
         F.approx_count_distinct(F.lower("token"), 0.01).cast("double").alias("distinct_words"))
+
+
+def month_stem_counts_of(messages: DataFrame, stop: DataFrame) -> DataFrame:
+    """Stems of all words but stop words in ``ok`` messages, by calendar month: ``month`` (its first day), ``stem, n``."""
+    month = F.trunc(F.to_date(cal.wall_clock("sent_at")), "month")
+    dated = msg.dated_messages(messages).select("msg_key", "body", month.alias("month"))
+    words = _token_arrays(dated, "month").select("month", F.explode("tokens").alias("word"))
+    counts = ops.count_by(tx.lowercase_terms(words, "word"), "month", "word").where(F.col("word").rlike(r"\p{L}"))
+    return stem_counts_of(tx.remove_stop_words(counts, stop), "month")
+
+
+def distinctive_stems_of(stems: DataFrame, k: int = 20) -> DataFrame:
+    """The ``k`` stems most typical of each month: ``month, stem, n, score, rank``.
+
+    ``score`` is the log-likelihood ratio of a stem's occurrences in the month
+    and in all other months, against an even spread. Only stems that are more
+    frequent in the month than elsewhere take part; with a single month none is.
+    ``stems`` is a written table of ``month_stem_counts_of``, as it is read three times.
+    """
+    total = stems.agg(F.sum("n")).scalar().cast("double")
+    rows = (stems.join(stems.groupBy("stem").agg(F.sum("n").cast("double").alias("of_stem")), "stem")
+            .join(stems.groupBy("month").agg(F.sum("n").cast("double").alias("of_month")), "month")
+            .select("month", "stem", "n", "of_stem", "of_month", total.alias("total")))
+    here, elsewhere = F.col("n").cast("double"), F.col("of_stem") - F.col("n")
+    others = F.col("total") - F.col("of_month")
+    expected_here = F.col("of_month") * F.col("of_stem") / F.col("total")
+    expected_elsewhere = others * F.col("of_stem") / F.col("total")
+    score = 2 * (here * F.ln(here / expected_here)
+                 + F.when(elsewhere > 0, elsewhere * F.ln(elsewhere / expected_elsewhere)).otherwise(0.0))
+    scored = rows.where(here * others > elsewhere * F.col("of_month")).select("month", "stem", "n", score.alias("score"))
+    order = Window.partitionBy("month").orderBy(F.desc("score"), F.asc("stem"))
+    return scored.withColumn("rank", F.row_number().over(order).cast("int")).where(F.col("rank") <= k)
+
+
+def distinctive_stems_by_month(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """What was new in each month: its ``k`` most typical word stems; written as a report table."""
+    stems = month_stem_counts_of(mj.parsed_messages(spark, data_dir), wj.stop_list(spark, data_dir))
+    stems = save_and_reload(stems, os.path.join(input_space(spark, data_dir), "month_stem_counts"))
+    return mj.save_report(distinctive_stems_of(stems, k), data_dir, "distinctive_stems_by_month")
