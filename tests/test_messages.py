@@ -22,7 +22,8 @@ def _files(spark, rows):
                                  "path string, mailbox string, content binary")
 
 
-PARSED = "msg_key string, mailbox string, folder string, sent_at timestamp, body string, status string, reason string"
+PARSED = ("msg_key string, mailbox string, folder string, sent_at timestamp, body string, status string, reason string, "
+          "sender string, recipients array<string>")
 
 
 def _parse(spark, rows):
