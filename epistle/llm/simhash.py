@@ -81,6 +81,14 @@ def near_links(prints: DataFrame) -> DataFrame:
     return pairs.union(chained).distinct()
 
 
+def _labelled(marked: DataFrame, order: str) -> DataFrame:
+    """``print``, its ``component`` and the smallest ``order`` of its rows, as ``smallest``, for each fingerprint."""
+    smallest = marked.groupBy("print").agg(F.min(order).alias("smallest"))
+    groups = connected_components(near_links(smallest.select("print")))
+    return smallest.join(groups.withColumnRenamed("node", "print"), "print", "left").withColumn(
+        "component", F.coalesce("component", "print"))
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 3) -> DataFrame:
     """Group documents whose fingerprints are linked, directly or through others.
 
@@ -91,10 +99,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 3) -> DataFrame:
     of only such rows has a null component_id. An empty table gives no rows.
     """
     marked = cut(docs.select("doc_id", fingerprints(F.col("text"), shingle).alias("print")))
-    smallest = marked.groupBy("print").agg(F.min("doc_id").alias("smallest"))
-    groups = connected_components(near_links(smallest.select("print")))
-    labelled = smallest.join(groups.withColumnRenamed("node", "print"), "print", "left").withColumn(
-        "component", F.coalesce("component", "print"))
+    labelled = _labelled(marked, "doc_id")
     roots = labelled.groupBy("component").agg(F.min("smallest").alias("component_id"))
     of_print = labelled.join(roots, "component").select("print", "component_id")
     return marked.join(of_print, "print").select(
@@ -102,9 +107,18 @@ def near_duplicates(docs: DataFrame, shingle: int = 3) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 3) -> DataFrame:
-    """``docs`` with one document, the one with the smallest doc_id, of each group of near-duplicates."""
-    kept = near_duplicates(docs, shingle).select(F.col("component_id").alias("_kept")).distinct()
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_kept"))).drop("_kept").dropDuplicates(["doc_id"])
+    """``docs`` with one document of each group of near-duplicates.
+
+    That is the one with the smallest doc_id, and among several with that id,
+    or without any, the one whose text has the smallest digest.
+    """
+    digest = F.md5(filled(F.col("text")).cast("binary"))
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("_id"), digest.alias("_kept"))
+    marked = cut(docs.select(order.alias("order"), fingerprints(F.col("text"), shingle).alias("print")))
+    kept = _labelled(marked, "order").groupBy("component").agg(F.min("smallest").alias("first")).select("first._id", "first._kept")
+    return docs.withColumn("_digest", digest).join(
+        kept, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_digest") == F.col("_kept")), "left_semi").dropDuplicates(
+        ["doc_id", "_digest"]).drop("_digest")
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -80,6 +80,15 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert simhash.near_duplicates(_docs(spark, [])).count() == 0
 
 
+def test_distinct_texts_stay_without_ids_or_under_one_id(spark):
+    rng = random.Random(12)
+    texts = [_words(rng, 200) for _ in range(12)]
+    rows = [(None if i < 6 else 7, t) for i, t in enumerate(texts)] * 2 + [(3, texts[0]), (None, None), (None, "")]
+    kept = simhash.drop_near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted((r.text or "", r.doc_id or 0) for r in kept) == sorted(
+        [("", 0), (texts[0], 3)] + [(t, 0) for t in texts[1:6]] + [(t, 7) for t in texts[6:]])
+
+
 def test_crowded_fingerprints_are_linked_without_their_pairs(spark):
     prints = [0] + [1 << i for i in range(64)] + [(1 << 40) | (1 << 41) | (1 << 42) | (1 << 43)]
     rows = spark.createDataFrame([(p - (1 << 64) if p >> 63 else p,) for p in prints], "print bigint")
