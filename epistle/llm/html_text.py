@@ -24,6 +24,8 @@ from epistle.llm.common import arrow_udf, filled, table
 from epistle.llm.logistic import sigmoid
 
 SILENT = {"script", "style", "head", "title", "noscript", "template", "svg", "iframe", "object", "select", "textarea"}
+# What may stand in a head; anything else ends it, as its end tag may be left out.
+IN_HEAD = set("base basefont bgsound link meta noframes noscript script style template title".split())
 INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span "
              "strike strong sub sup time tt u var wbr".split())
 OUTERMOST = INLINE | {"html", "body"}  # say nothing about a block
@@ -50,7 +52,13 @@ class BlockReader(HTMLParser):
             self.blocks.append((text, self.path, min(1.0, self.linked / len(text))))
         self.texts, self.linked = [], 0
 
+    def end_head(self) -> None:
+        if self.open and self.open[-1][0] == "head":
+            self.close_to("head")
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in IN_HEAD:
+            self.end_head()
         if tag == "br":
             self.texts.append(" ")
         if tag not in INLINE:
@@ -75,6 +83,8 @@ class BlockReader(HTMLParser):
             self.close_to(tag)
 
     def handle_data(self, data: str) -> None:
+        if data.strip():
+            self.end_head()
         if self.silent:
             return
         if not self.texts:

@@ -171,6 +171,12 @@ def test_page_text_of_unseen_layouts(spark):
     assert html_text.read_blocks("<p>a&nbsp;&amp;\n b<br>c<script>var x='</p>'</script><p>d &copy")[0][0] == html.unescape("a & b c")
 
 
+def test_a_head_without_end_tag_ends_where_the_body_begins():
+    head = "<html><head><meta charset=utf-8><title>Name</title><style>p {}</style><noscript><img src=x>no</noscript>\n"
+    for rest in ("<body><p>One<p>Two", "<p>One<p>Two", "One<p>Two", "</head><body><p>One</p>Two"):
+        assert [text for text, _, _ in html_text.read_blocks(head + rest)] == ["One", "Two"], rest
+
+
 def test_embedding_links_equal_all_pairs(spark):
     rng = np.random.default_rng(8)
     centres = rng.standard_normal((40, 16))
