@@ -7,6 +7,10 @@ documents it takes come out as planned: the inclusion probabilities move
 within the null space of both totals until they reach 0 or 1, and only the few
 documents left at the end are decided by chance.
 
+A long document left for chance would spoil the total of its source. So the
+documents that make up more than a thousandth of a target are decided first,
+and the others' probabilities make up for each of them.
+
 A source may hold a third of all rows, so its documents are dealt into blocks
 of bounded size. Each block leaves at most two undecided documents, which meet
 in new blocks, until one block is left for a source.
@@ -25,6 +29,7 @@ from epistle.llm.common import WORD, cut, filled, ship_package, table
 
 SHARE, WEIGHTS, MOST_COPIES = 1.5, (3, 1, 2), 2
 BLOCK = 4096
+LONG = 1000  # a document is long if it has more than this part of its source's target
 _EDGE = 1e-9
 
 
@@ -53,6 +58,44 @@ def source_targets(sizes: DataFrame) -> DataFrame:
         MOST_COPIES * F.col("source_size").cast("double"), F.col("weight") * F.max("level").over(whole)).alias("target"))
 
 
+def settle_long(sizes: list[float], counts: list[float], start: float, others: tuple[float, ...],
+                chance: random.Random) -> tuple[list[float], float, float]:
+    """Decide long documents one by one, and what the probabilities of the others become.
+
+    All documents start with probability ``start``. ``others`` has the rows of
+    the shorter documents, their words, the sum of their squared sizes, and
+    their least and greatest size. What a decision adds or takes away is spread
+    over all undecided documents: by a linear function of size that keeps the
+    words and the documents, or else evenly, which keeps the words. A document
+    is taken by its own probability if the target can be met with and without
+    it, and otherwise as the target is missed by less. Returns the decisions,
+    and ``base`` and ``slope`` of the others' probability, base + slope * size.
+    """
+    behind = [others]
+    for s, n in zip(sizes[:0:-1], counts[:0:-1]):
+        rows, words, squares, least, most = behind[-1]
+        behind.append((rows + n, words + n * s, squares + n * s * s, min(least, s), max(most, s)))
+    base, slope, decided = start, 0.0, []
+    for s, n, (rows, words, squares, least, most) in zip(sizes, counts, reversed(behind)):
+        own, spread = base + slope * s, rows * squares - words * words
+        linear = []
+        for taken in (0, 1):
+            if spread > _EDGE * rows * squares:
+                due = (own - taken) * n / spread
+                line = base + due * (squares - s * words), slope + due * (s * rows - words)
+                if all(0 <= line[0] + line[1] * size <= 1 for size in (least, most)):
+                    linear.append(line)
+        needed = [base * words + slope * squares + (own - taken) * n * s for taken in (0, 1)]
+        missed = [max(-x, x - words, 0.0) for x in needed]
+        take = int(chance.random() < own if max(missed) <= _EDGE * n * s else missed[1] < missed[0])
+        if len(linear) == 2:
+            base, slope = linear[take]
+        else:
+            base, slope = min(max(needed[take] / words, 0.0), 1.0) if words else 0.0, 0.0
+        decided.append(float(take))
+    return decided, base, slope
+
+
 def fly(sizes: list[float], counts: list[float], chances: list[float], chance: random.Random) -> list[float]:
     """Move inclusion probabilities until at most two lie strictly between 0 and 1.
 
@@ -86,7 +129,6 @@ def land(chances: list[float], chance: random.Random) -> list[float]:
 
 def _settle(rows: pd.DataFrame) -> pd.DataFrame:
     """One flight over the rows of a block, and the landing if its source has no other block."""
-    # Long documents first, so that short ones are left for the landing.
     rows = rows.sort_values(["size", "place", "doc_id"], ascending=False, kind="stable")
     first = rows.iloc[0]
     seed = hashlib.sha256(f"{first['source']}/{first['block']}/{len(rows)}".encode()).digest()
@@ -95,6 +137,43 @@ def _settle(rows: pd.DataFrame) -> pd.DataFrame:
     return rows.assign(chance=land(moved, chance) if first["blocks"] == 1 else moved)
 
 
+def _settle_long(rows: pd.DataFrame) -> pd.DataFrame:
+    """The long documents of one source, decided, with the others' new probability as base and slope."""
+    rows = rows.sort_values(["weight", "place", "doc_id"], ascending=False, kind="stable")
+    first = rows.iloc[0]
+    chance = random.Random(hashlib.sha256(f"{first['source']}/{len(rows)}".encode()).digest())
+    others = tuple(map(float, first[["rows", "words", "squares", "least", "most"]]))
+    decided, base, slope = settle_long(rows["size"].astype(float).tolist(), rows["n"].astype(float).tolist(), first["chance"], others, chance)
+    return rows.assign(chance=decided, base=base, slope=slope)
+
+
+def without_long(units: DataFrame) -> DataFrame:
+    """``units`` with the long ones decided and the chances of the others in their source changed to match.
+
+    ``units`` has the columns of :func:`sample` and ``target``, which is dropped.
+    At most ``LONG`` times size over target of a source's documents are long.
+    """
+    ship_package()
+    same_source = F.col("source").eqNullSafe(F.col("_source"))
+    undecided = units.where(f"chance > {_EDGE} and chance < 1 - {_EDGE}")
+    is_long = f"size * n * {LONG} > target"
+    size = F.col("size").cast("double")
+    others = undecided.where(f"not ({is_long})").groupBy(F.col("source").alias("_source")).agg(
+        F.sum("n").cast("double").alias("rows"), F.sum(F.col("n") * size).alias("words"),
+        F.sum(F.col("n") * size * size).alias("squares"), F.min(size).alias("least"), F.max(size).alias("most"))
+    long = undecided.where(is_long).join(others, same_source, "left").drop("_source", "target").fillna(
+        {"rows": 0.0, "words": 0.0, "squares": 0.0, "least": float("inf"), "most": 0.0}).withColumns(
+        {"weight": F.col("size") * F.col("n"), "base": F.lit(0.0), "slope": F.lit(0.0)})
+    settled = cut(long.groupBy("source").applyInPandas(_settle_long, long.schema))
+    changes = settled.groupBy(F.col("source").alias("_source")).agg(F.first("base").alias("base"), F.first("slope").alias("slope"))
+    changed = F.greatest(F.lit(0.0), F.least(F.lit(1.0), F.col("base") + F.col("slope") * size))
+    columns = [c for c in units.columns if c != "target"]
+    open_rows = undecided.where(f"not ({is_long})").join(changes, same_source, "left").withColumn(
+        "chance", F.coalesce(changed, "chance")).select(columns)
+    return units.where(f"not (chance > {_EDGE} and chance < 1 - {_EDGE})").select(columns).union(
+        settled.select(columns)).union(open_rows)
+
+
 def sample(units: DataFrame) -> DataFrame:
     """Decide each unit's ``chance`` to 0 or 1, keeping the totals of every source.
 
@@ -128,8 +207,8 @@ def copies(docs: DataFrame) -> DataFrame:
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
     same_source = F.col("source").eqNullSafe(F.col("_source"))
     rated = docs.groupBy("doc_id", "source", "size").agg(F.count("*").alias("n")).join(targets, same_source).select(
-        "doc_id", "source", "size", "n", F.xxhash64("doc_id", "size").alias("place"), (rate - F.floor(rate)).alias("chance"))
-    return sample(cut(rated)).join(targets, same_source).select(
+        "doc_id", "source", "size", "n", F.xxhash64("doc_id", "size").alias("place"), (rate - F.floor(rate)).alias("chance"), "target")
+    return sample(cut(without_long(cut(rated)))).join(targets, same_source).select(
         "doc_id", "source", "size", "n", "source_size", "target",
         (F.floor(rate + _EDGE) + F.when(rate - F.floor(rate) > 1 - _EDGE, 0).otherwise(F.round("chance"))).cast("int").alias("copies"))
 

@@ -122,6 +122,17 @@ def test_mix_meets_its_targets(spark):
     assert mixing.mixed(_docs(spark, [])).count() == 0
 
 
+def test_mix_meets_its_targets_beside_very_long_documents(spark):
+    rng = random.Random(13)
+    rows = [(i, f"s{i % 12}", rng.randrange(20, 600)) for i in range(3600)]
+    rows += [(4000 + i, f"s{i}", 20_000 + 3000 * i) for i in range(12)]
+    sources = defaultdict(lambda: [0, 0.0])
+    for r in mixing.copies(spark.createDataFrame(rows, "doc_id bigint, source string, size bigint")).collect():
+        sources[r.source][0] += r.size * r.copies
+        sources[r.source][1] = r.target
+    assert max(abs(taken - target) / target for taken, target in sources.values()) < 0.003
+
+
 def test_base_rules_equal_plain_counting(spark):
     rng = random.Random(5)
     texts = ODD_TEXTS + [_words(rng, 60, 12) for _ in range(30)] + ["\n".join([_words(rng, 9)] * 3 + [_words(rng, 30)]) for _ in range(20)]
