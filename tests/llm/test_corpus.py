@@ -222,6 +222,21 @@ def test_disguised_insults_are_restored_and_scored(spark):
     assert max(model.score(t or "") for t in ODD_TEXTS) < 0.5
 
 
+def test_disguises_in_quotes_with_any_separator_and_within_spaced_text():
+    rng = random.Random(14)
+    # Made-up insults again, one of them of three letters, among made-up plain words.
+    plain = ["you", "are", "an", "a", "the", "such", "today", "and", "was", "not", "with", "this", "suit", "number"]
+    texts = [[*rng.sample(plain, 8), *_words(rng, 40).split(), *([rng.choice(["zornip", "grobalt", "quexidor", "vox"])] if i % 4 == 0 else [])]
+             for i in range(400)]
+    model = toxicity.fit([list(set(t)) for t in texts], np.array([i % 4 == 0 for i in range(400)]))
+    for disguised in ("z_o_r_n_i_p", '"z0rnip', "($0rnip) z0rn1p", "[gr0balt]", "z-0-r-n-1-p", "z'o'r'n'i'p", "zor_nip", "v0x", "v o x", "zorn!p!",
+                      "y o u a r e a z o r n i p", "y o u a r e a g r o b a l t t o d a y", "s u c h a z 0 r n 1 p."):
+        assert model.score(f"this is {disguised}") >= 0.5, disguised
+    for clean in ("y o u a r e n o t t h e n u m b e r", "t h i s s u i t", "1 0 1 5 5", "you-are not_the number 7"):
+        assert model.score(clean) < 0.5, clean
+    assert toxicity.restore("y o u a r e a g r o b a l t t o d a y", model.characters) == "you are a grobalt today"
+
+
 @pytest.fixture(scope="module")
 def corpus(spark, tmp_path_factory):
     folder, rng = str(tmp_path_factory.mktemp("corpus")), random.Random(10)
