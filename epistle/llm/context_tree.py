@@ -20,6 +20,7 @@ from math import log, log10, pi
 
 import numpy as np
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,8 +29,8 @@ from epistle.session import scratch_path
 
 DEPTH = 5
 ROOT = 3
-BLOCK_BYTES = 32 << 20
-BYTES_AT_ONCE = 2 << 20
+# Bytes of a block, which asks for each context once; of one of its rows; and of texts whose codes are held at once.
+BLOCK_BYTES, ROW_BYTES, BYTES_AT_ONCE = 32 << 20, 4 << 20, 2 << 20
 LEAVES_AT_ONCE = 300_000
 SMOOTHING = 0.1
 END = 10  # stands behind every text and, as context, before it
@@ -39,18 +40,19 @@ SCORES = "id string, learned boolean, n_tokens bigint, n_known bigint, base_scor
 
 
 def packed(rows: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Blocks of texts: words lower-cased and joined by single spaces, ``END`` behind each text."""
-    texts, size = [], 0
-    block = lambda: pd.DataFrame({"texts": [[t[:2] for t in texts]], "data": [b"".join(t[2] for t in texts)]})
+    """Rows of texts, several to a block: words lower-cased and joined by single spaces, ``END`` behind each text."""
+    texts, size, total, task = [], 0, 0, TaskContext.get().partitionId() << 32
+    row = lambda: pd.DataFrame({"block": [task + total // BLOCK_BYTES], "texts": [[t[:2] for t in texts]],
+                                "data": [b"".join(t[2] for t in texts)]})
     for frame in rows:
         for doc_id, learn, text in zip(frame["id"], frame["learn"], frame["text"]):
             texts.append((doc_id, learn, b" ".join(text.encode().translate(LOWERED).split()) + b"\n"))
             size += len(texts[-1][2])
-            if size >= BLOCK_BYTES:
-                yield block()
-                texts, size = [], 0
+            if size >= ROW_BYTES:
+                yield row()
+                texts, size, total = [], 0, total + size
     if texts:
-        yield block()
+        yield row()
 
 
 def byte_codes(flat: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -66,8 +68,8 @@ def byte_codes(flat: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return codes.view(np.int64)
 
 
-class Block:
-    """The texts of one block, and the codes of their bytes and words."""
+class Texts:
+    """The texts of one row, and the codes of their bytes and words."""
 
     def __init__(self, row: pd.Series):
         self.data = row["data"]
@@ -80,9 +82,13 @@ class Block:
         self.n_words = np.where(self.ends - self.starts > 1, spaces + 1, 0)
 
     def words(self) -> np.ndarray:
-        """A negative 64-bit code for each word; ``n`` different words share one with a chance below n * n / 2**64."""
+        """A negative code of 62 bits for each word; any of ``n`` words share one with a chance below n * n / 2**63."""
         words = self.data.split()
-        return (pd.util.hash_array(np.array(words, object)) | U(1 << 63)).view(np.int64) if words else np.zeros(0, np.int64)
+        names = list(set(words))
+        if not names:
+            return np.zeros(0, np.int64)
+        codes = -(pd.util.hash_array(np.array(names, object), categorize=False) >> U(2)).view(np.int64) - 1
+        return np.fromiter(map(dict(zip(names, codes.tolist())).__getitem__, words), np.int64, len(words))
 
     def parts(self) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
         """Consecutive texts of about ``BYTES_AT_ONCE``: which, where each starts, and their byte codes."""
@@ -97,24 +103,29 @@ class Block:
 
 def occurrences(codes: np.ndarray, learn: np.ndarray) -> pd.DataFrame:
     """Distinct codes and how many of their places are to learn from."""
-    known, n = np.unique(codes[learn], return_counts=True)
-    every = np.unique(codes)
-    counts = np.zeros(len(every), np.int64)
-    counts[np.searchsorted(every, known)] = n
-    return pd.DataFrame({"code": every, "n": counts})
+    marked = np.sort(2 * codes + learn)
+    first = np.flatnonzero(np.append(True, marked[1:] != marked[:-1])[:len(marked)])
+    found = pd.DataFrame({"code": marked[first] >> 1, "n": np.diff(np.append(first, len(marked))) * (marked[first] & 1)})
+    return found.groupby("code", as_index=False)["n"].sum()
 
 
-def wanted(blocks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def wanted(rows: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Distinct codes of each block with their number in its training texts."""
-    for frame in blocks:
+    block, found = None, []
+    merged = lambda: pd.concat(found).groupby("code", as_index=False)["n"].sum()
+    for frame in rows:
         for _, row in frame.iterrows():
-            block, found = Block(row), []
-            yield occurrences(block.words(), np.repeat(block.learn, block.n_words)).assign(block=row["block"])
-            for texts, starts, codes in block.parts():
-                found.append(occurrences(codes, np.repeat(block.learn[texts], np.diff(np.append(starts, len(codes))))))
-                if len(found) == 4:
-                    found = [pd.concat(found).groupby("code", as_index=False)["n"].sum()]
-            yield pd.concat(found).groupby("code", as_index=False)["n"].sum().assign(block=row["block"])
+            if found and row["block"] != block:
+                yield merged().assign(block=block)
+                found = []
+            block, texts = row["block"], Texts(row)
+            found.append(occurrences(texts.words(), np.repeat(texts.learn, texts.n_words)))
+            for part, starts, codes in texts.parts():
+                found.append(occurrences(codes, np.repeat(texts.learn[part], np.diff(np.append(starts, len(codes))))))
+            if len(found) > 8:
+                found = [merged()]
+    if found:
+        yield merged().assign(block=block)
 
 
 def log_gamma(x: np.ndarray) -> np.ndarray:
@@ -255,8 +266,8 @@ def text_scores(docs: DataFrame, learn: Column) -> DataFrame:
     spark, path = docs.sparkSession, scratch_path(docs.sparkSession, "text-blocks")
     rows = docs.select(F.col("doc_id").cast("string").alias("id"), F.coalesce(learn, F.lit(False)).alias("learn"),
                        filled(F.col("text")).alias("text"))
-    rows.mapInPandas(packed, "texts array<struct<id: string, learn: boolean>>, data binary").withColumn(
-        "block", F.monotonically_increasing_id()).write.option("compression", "zstd").parquet(f"{path}/texts")
+    rows.mapInPandas(packed, "block bigint, texts array<struct<id: string, learn: boolean>>, data binary").write.option(
+        "compression", "zstd").option("maxRecordsPerFile", 2 * BLOCK_BYTES // ROW_BYTES).parquet(f"{path}/texts")
     blocks = spark.read.parquet(f"{path}/texts")
     blocks.mapInPandas(wanted, "code bigint, n bigint, block bigint").write.option("compression", "zstd").parquet(f"{path}/codes")
     codes = spark.read.parquet(f"{path}/codes")
@@ -267,16 +278,19 @@ def text_scores(docs: DataFrame, learn: Column) -> DataFrame:
     values = byte_values(counts.where("code >= 0")).union(counts.where("code < 0").select("code", F.col("n").cast("double")))
 
     def scores(frame: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
-        block = Block(frame.iloc[0])
-        places, value = pd.Index(found["code"]), found["value"].to_numpy()
-        counts = value[places.get_indexer(block.words())]
-        text = np.repeat(np.arange(len(block.ids)), block.n_words)
+        found = found.drop_duplicates("code")  # the rows of a block may have been read by two tasks
+        places, value, results = pd.Index(found["code"]), found["value"].to_numpy(), []
         below = log10(total + SMOOTHING * (distinct + 1))
-        base = np.bincount(text, np.log10(counts + SMOOTHING), len(block.ids)) + log10(n_texts + SMOOTHING) - below * (block.n_words + 1)
-        score = np.concatenate([np.add.reduceat(value[places.get_indexer(part)], starts) for _, starts, part in block.parts()])
-        return pd.DataFrame({"id": block.ids, "learned": block.learn, "n_tokens": block.n_words + 1,
-                             "n_known": np.bincount(text, counts > 0, len(block.ids)).astype(int) + (n_texts > 0),
-                             "base_score": base, "score": score})
+        for _, row in frame.iterrows():
+            texts = Texts(row)
+            counts, text = value[places.get_indexer(texts.words())], np.repeat(np.arange(len(texts.ids)), texts.n_words)
+            results.append(pd.DataFrame({
+                "id": texts.ids, "learned": texts.learn, "n_tokens": texts.n_words + 1,
+                "n_known": np.bincount(text, counts > 0, len(texts.ids)).astype(int) + (n_texts > 0),
+                "base_score": np.bincount(text, np.log10(counts + SMOOTHING), len(texts.ids)) + log10(n_texts + SMOOTHING)
+                - below * (texts.n_words + 1),
+                "score": np.concatenate([np.add.reduceat(value[places.get_indexer(codes)], starts) for _, starts, codes in texts.parts()])}))
+        return pd.concat(results)
 
     scored = blocks.groupBy("block").cogroup(codes.select("block", "code").join(values, "code").groupBy("block")).applyInPandas(scores, SCORES)
     return scored.select(F.col("id").cast(docs.schema["doc_id"].dataType).alias("doc_id"), "learned", "n_tokens", "n_known",
