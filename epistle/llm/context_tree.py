@@ -15,6 +15,7 @@ bytes, each of which has at most 2**24 leaves, and from there up by grouping.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from math import log, log10, pi
 
@@ -40,10 +41,10 @@ SCORES = "id string, learned boolean, n_tokens bigint, n_known bigint, base_scor
 
 
 def packed(rows: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Rows of texts, several to a block: words lower-cased and joined by single spaces, ``END`` behind each text."""
+    """Compressed rows of texts, several to a block: words lower-cased and joined by single spaces, ``END`` behind each text."""
     texts, size, total, task = [], 0, 0, TaskContext.get().partitionId() << 32
     row = lambda: pd.DataFrame({"block": [task + total // BLOCK_BYTES], "texts": [[t[:2] for t in texts]],
-                                "data": [b"".join(t[2] for t in texts)]})
+                                "data": [zlib.compress(b"".join(t[2] for t in texts), 1)]})
     for frame in rows:
         for doc_id, learn, text in zip(frame["id"], frame["learn"], frame["text"]):
             texts.append((doc_id, learn, b" ".join(text.encode().translate(LOWERED).split()) + b"\n"))
@@ -72,7 +73,7 @@ class Texts:
     """The texts of one row, and the codes of their bytes and words."""
 
     def __init__(self, row: pd.Series):
-        self.data = row["data"]
+        self.data = zlib.decompress(row["data"])
         self.ids = [text["id"] for text in row["texts"]]
         self.learn = np.array([text["learn"] for text in row["texts"]], bool)
         flat = np.frombuffer(self.data, np.uint8)
