@@ -219,13 +219,17 @@ def sized(docs: DataFrame) -> DataFrame:
 
 
 def mixed(docs: DataFrame) -> DataFrame:
-    """The mix itself: rows of ``docs`` as often as they are taken."""
-    taken = copies(cut(sized(docs.select("doc_id", "source", "text")).drop("text"))).where("copies > 0").select(
-        F.col("doc_id").alias("_id"), F.col("source").alias("_source"), F.col("size").alias("_size"), "copies")
-    rows = docs.withColumn("_words", F.regexp_count(filled(F.col("text")), F.lit(WORD)).cast("bigint"))
-    joined = rows.join(taken, F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("source").eqNullSafe(F.col("_source"))
-                       & (F.col("_words") == F.col("_size")))
-    return joined.withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*docs.columns)
+    """The mix itself: rows of ``docs`` as often as they are taken.
+
+    ``docs`` has doc_id, source and text; any other columns, whatever their
+    names, come along. Nulls are values like others (a null text has no words),
+    and repeated rows are taken equally often.
+    """
+    taken = copies(cut(sized(docs.select("doc_id", "source", "text")).drop("text"))).where("copies > 0")
+    rows = docs.select(F.struct("*").alias("row"), F.regexp_count(filled(F.col("text")), F.lit(WORD)).cast("bigint").alias("words"))
+    joined = rows.join(taken, F.col("row.doc_id").eqNullSafe(taken["doc_id"]) & F.col("row.source").eqNullSafe(taken["source"])
+                       & (F.col("words") == taken["size"]))
+    return joined.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:

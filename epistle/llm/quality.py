@@ -2,8 +2,8 @@
 
 One view sees the text's content, the other the metadata around it (source,
 language, stated length). Both start from the labelled sample. In each round,
-each view labels the unlabelled documents it is surest about, and the other
-view learns from them. At the end both views are calibrated on labelled rows
+each view judges all unlabelled documents, and the other view learns from
+those that it is sure about. At the end both views are calibrated on labelled rows
 kept out of their training, and a logistic combination of the two scores every
 document.
 """
@@ -11,15 +11,18 @@ document.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from math import log
 from operator import eq
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epistle.llm import logistic
-from epistle.llm.common import arrow_udf, filled, table
+from epistle.llm.common import arrow_udf, cut, filled, table
 
 SOURCE_BUCKETS, LANGUAGE_BUCKETS = 32, 8
 _SIGNS = b"#*$%&|<>"
@@ -69,6 +72,16 @@ def _one_hot(rows: np.ndarray) -> np.ndarray:
                             np.eye(LANGUAGE_BUCKETS)[rows[:, 1].astype(int)], rows[:, 2]])
 
 
+def content_logit(content: Column, weights: np.ndarray) -> Column:
+    return logistic.linear([content[i] for i in range(N_FEATURES)], weights)
+
+
+def metadata_logit(metadata: Column, weights: np.ndarray) -> Column:
+    by_source, by_language = (F.lit(w.tolist()) for w in np.split(weights[:-2], [SOURCE_BUCKETS]))
+    return (by_source[metadata[0].cast("int")] + by_language[metadata[1].cast("int")]
+            + metadata[2] * F.lit(float(weights[-2])) + F.lit(float(weights[-1])))
+
+
 @dataclass
 class QualityModel:
     """Weights of both views (intercept last) and of their combination."""
@@ -79,71 +92,71 @@ class QualityModel:
 
     def scores(self, content: Column, metadata: Column) -> tuple[Column, Column, Column]:
         """Calibrated probabilities of good quality: by content, by metadata, by both."""
-        by_content = logistic.linear([content[i] for i in range(N_FEATURES)], self.content)
-        weights = [F.lit(w.tolist()) for w in np.split(self.metadata[:-2], [SOURCE_BUCKETS])]
-        by_metadata = (weights[0][metadata[0].cast("int")] + weights[1][metadata[1].cast("int")]
-                       + metadata[2] * F.lit(float(self.metadata[-2])) + F.lit(float(self.metadata[-1])))
+        by_content, by_metadata = content_logit(content, self.content), metadata_logit(metadata, self.metadata)
         return (logistic.probability(by_content), logistic.probability(by_metadata),
                 logistic.probability(logistic.linear([by_content, by_metadata], self.combined)))
 
 
-def co_train(views: tuple[np.ndarray, np.ndarray], labels: np.ndarray, pool: tuple[np.ndarray, np.ndarray],
-             rounds: int = 4, share: float = 0.1, sure: float = 0.9) -> QualityModel:
-    """Train both views on labelled rows and on what the other view is sure of in the pool.
-
-    In each round a view hands over at most ``share`` of the pool for each
-    class, and only rows whose class it gives a probability of ``sure``. A
-    third of the labelled rows is kept for calibration.
-    """
-    held = np.arange(len(labels)) % 3 == 0
-    if len(set(labels[held])) < 2 or len(set(labels[~held])) < 2:
-        held = np.zeros(len(labels), bool)  # too few labels to keep any apart
-    check = held if held.any() else ~held
-    taught: list[dict[int, float]] = [{}, {}]
-    for turn in range(rounds + 1):
-        weights = []
-        for view, rows in enumerate(views):
-            more = list(taught[view])
-            weights.append(logistic.fit(np.vstack([rows[~held], pool[view][more]]),
-                                        np.append(labels[~held], [taught[view][i] for i in more])))
-        if turn == rounds or not len(pool[0]):
-            break
-        for view in (0, 1):
-            chance = logistic.sigmoid(logistic.logit(pool[view], weights[view]))
-            order, most = np.argsort(chance, kind="stable"), max(1, int(share * len(chance)))
-            for rows, label, certainty in ((order[:most], 0.0, 1 - chance), (order[-most:], 1.0, chance)):
-                taught[1 - view].update((int(i), label) for i in rows if certainty[i] >= sure)
-    for view, rows in enumerate(views):
-        slope, shift = logistic.fit(logistic.logit(rows[check], weights[view])[:, None], labels[check], 0.1)
-        weights[view] = weights[view] * slope
-        weights[view][-1] += shift
-    both = np.column_stack([logistic.logit(rows[check], w) for rows, w in zip(views, weights)])
-    return QualityModel(*weights, logistic.fit(both, labels[check], 0.1))
+def _arrays(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The content and the metadata view of collected feature rows."""
+    return (np.array(rows["content"].tolist(), float).reshape(len(rows), N_FEATURES),
+            _one_hot(np.array(rows["metadata"].tolist(), float).reshape(len(rows), 3)))
 
 
-def train(docs: DataFrame, labels: DataFrame, n_labelled: int = 6000, n_pool: int = 4000) -> QualityModel | None:
-    """Fit the model on at most ``n_labelled`` labelled and ``n_pool`` unlabelled documents.
+def pseudo_labelled(unlabelled: DataFrame, weights: list[np.ndarray], turn: int, sure: float, n_taught: int) -> pd.DataFrame:
+    """Documents of which a view (``teacher``) is sure, with the label it gives them (``good``).
 
-    Rows are chosen by a hash of doc_id, so the same tables give the same
-    model. Returns None when the labels don't show both classes.
+    Every unlabelled document is judged by both views. Of those that a view
+    gives at least the probability ``sure`` for a class, ``n_taught`` chosen by
+    a hash teach the other view, so that common and rare kinds come in
+    proportion.
+    """
+    least = log(sure / (1 - sure))
+    order = (F.xxhash64("doc_id", F.lit(turn)), F.col("doc_id"), F.col("content"))
+    chosen = [unlabelled.where(sign * logit >= least).orderBy(*order).limit(n_taught).withColumns(
+        {"teacher": F.lit(teacher), "good": F.lit(float(sign > 0))})
+        for teacher, logit in enumerate((content_logit(F.col("content"), weights[0]), metadata_logit(F.col("metadata"), weights[1])))
+        for sign in (-1, 1)]
+    return reduce(DataFrame.union, chosen).toPandas()
+
+
+def train(docs: DataFrame, labels: DataFrame, n_labelled: int = 6000, rounds: int = 4, sure: float = 0.9,
+          n_taught: int = 400) -> QualityModel | None:
+    """Fit the model on at most ``n_labelled`` labelled documents and on all unlabelled ones.
+
+    Labelled rows are chosen by a hash of doc_id, so the same tables give the
+    same model, and a third of them is kept for calibration. See
+    :func:`pseudo_labelled` for ``sure`` and ``n_taught``. Returns None when the
+    labels don't show both classes.
     """
     known = labels.where("quality in (0, 1) and doc_id is not null").groupBy("doc_id").agg(
-        F.min("quality").cast("double").alias("_good"))
-    pick = lambda rows, n: rows.orderBy(F.xxhash64("doc_id"), "doc_id").limit(n)
-    chosen = pick(known, n_labelled)
-    others = pick(docs.where("doc_id is not null").select("doc_id").join(known, "doc_id", "left_anti"), n_pool)
-    sample = chosen.union(others.withColumn("_good", F.lit(None).cast("double")))
-    rows = docs.select("doc_id", "text", "lang", "source", "n_chars").join(F.broadcast(sample), "doc_id").select(
-        "doc_id", "_good", content_view(F.col("text")).alias("content"), metadata_view().alias("metadata")).toPandas()
-    rows = rows.sort_values("doc_id", kind="stable")
-    rows = rows.iloc[np.argsort((rows["doc_id"].to_numpy() * 2654435761) % 4294967291, kind="stable")]
-    given = rows["_good"].notna().to_numpy()
-    good = rows["_good"].to_numpy(float)[given]
-    if len(set(good)) < 2:
+        F.min("quality").cast("double").alias("good"))
+    features = cut(docs.select("doc_id", content_view(F.col("text")).alias("content"), metadata_view().alias("metadata")))
+    rows = features.join(known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(n_labelled), "doc_id").toPandas()
+    rows = rows.iloc[np.lexsort([rows["doc_id"], (rows["doc_id"].to_numpy(np.int64) * 2654435761) % 4294967291])]
+    labels_of, views = rows["good"].to_numpy(float), _arrays(rows)
+    if len(set(labels_of)) < 2:
         return None
-    content = np.array(rows["content"].tolist(), float).reshape(len(rows), -1)
-    metadata = _one_hot(np.array(rows["metadata"].tolist(), float).reshape(len(rows), -1))
-    return co_train((content[given], metadata[given]), good, (content[~given], metadata[~given]))
+    held = np.arange(len(labels_of)) % 3 == 0
+    if len(set(labels_of[held])) < 2 or len(set(labels_of[~held])) < 2:
+        held = np.zeros(len(labels_of), bool)  # too few labels to keep any apart
+    check = held if held.any() else ~held
+    unlabelled = features.join(known, "doc_id", "left_anti")
+    weights = [logistic.fit(view[~held], labels_of[~held]) for view in views]
+    for turn in range(rounds):
+        taught = pseudo_labelled(unlabelled, weights, turn, sure, n_taught)
+        if taught.empty:
+            break
+        for view, more in enumerate(_arrays(taught)):
+            by_other = (taught["teacher"] != view).to_numpy()
+            weights[view] = logistic.fit(np.vstack([views[view][~held], more[by_other]]),
+                                         np.append(labels_of[~held], taught["good"].to_numpy(float)[by_other]))
+    for view, values in enumerate(views):
+        slope, shift = logistic.fit(logistic.logit(values[check], weights[view])[:, None], labels_of[check], 0.1)
+        weights[view] = weights[view] * slope
+        weights[view][-1] += shift
+    both = np.column_stack([logistic.logit(values[check], w) for values, w in zip(views, weights)])
+    return QualityModel(*weights, logistic.fit(both, labels_of[check], 0.1))
 
 
 def judge(docs: DataFrame, model: QualityModel | None) -> DataFrame:

@@ -3,22 +3,21 @@
 Base rules reject very short and very repetitive texts. The others are judged
 by a log-likelihood ratio: how much likelier the text's words, signs and pairs
 of them are in trusted documents than in the raw corpus, on average. Both
-sides are multinomials over hashed n-grams.
+sides are multinomials over hashed n-grams, with more buckets for more text.
 """
 
 from __future__ import annotations
 
-from math import log
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epistle.llm.common import WORD, filled, table
+from epistle.llm.common import WORD, cut, filled, table
 
 SPACE = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
 WINDOW = 8
-BUCKETS = 8192
+# One bucket for so many grams. The ratios of the largest number are 8 MB, which every task gets.
+GRAMS_PER_BUCKET, FEWEST_BUCKETS, MOST_BUCKETS = 64, 1 << 13, 1 << 20
 LEAST_RATIO = -0.3
 TOKEN = r"[\p{L}\p{N}]+|[^\s\p{L}\p{N}]+"
 
@@ -69,31 +68,36 @@ def grams(text: Column) -> Column:
     return F.arrays_zip(tokens, F.slice(tokens, F.lit(2), F.size(tokens)))
 
 
-def bucket(*tokens: Column) -> Column:
-    return F.pmod(F.xxhash64(*tokens), F.lit(BUCKETS)).cast("int")
-
-
-def gram_counts(docs: DataFrame) -> dict[int, int]:
-    """How often each of the fixed number of buckets occurs in all texts, for single tokens and pairs."""
-    pairs = docs.select(F.inline(grams(F.col("text"))).alias("a", "b"))
-    buckets = pairs.select(F.explode(F.array(bucket(F.col("a")), bucket(F.col("a"), F.col("b")))).alias("bucket"))
-    return dict(map(tuple, buckets.groupBy("bucket").count().collect()))
+def bucket(n_buckets: int, *tokens: Column) -> Column:
+    """The hash bucket of a gram; for half as many buckets it is this one modulo their number."""
+    return F.xxhash64(*tokens).bitwiseAND(F.lit(n_buckets - 1)).cast("int")
 
 
-def likelihood_ratios(docs: DataFrame, trusted: DataFrame, n_trusted: int = 20_000) -> list[float]:
+def likelihood_ratios(docs: DataFrame, trusted: DataFrame) -> list[float]:
     """For each bucket, the log of its probability in trusted texts over that in all texts, both smoothed.
 
-    ``trusted`` holds doc_ids; at most ``n_trusted`` of them, chosen by a hash,
-    make the trusted side. The raw side counts every document. Without trusted
-    documents all ratios are zero.
+    ``trusted`` holds the doc_ids of the trusted documents, every one of which
+    is counted, as is every document on the raw side. The number of buckets is
+    a power of two that follows the number of grams. Without trusted documents
+    all ratios are zero.
     """
-    chosen = trusted.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(n_trusted)
-    target = gram_counts(docs.join(F.broadcast(chosen), "doc_id", "left_semi"))
+    chosen = trusted.where("doc_id is not null").select(F.col("doc_id").alias("_id")).distinct().withColumn("_trusted", F.lit(1))
+    marked = docs.select("doc_id", "text").join(chosen, F.col("doc_id") == F.col("_id"), "left")
+    pairs = marked.select("_trusted", F.inline(grams(F.col("text"))).alias("a", "b"))
+    finest = pairs.select("_trusted", F.explode(F.array(
+        bucket(MOST_BUCKETS, F.col("a")), bucket(MOST_BUCKETS, F.col("a"), F.col("b")))).alias("bucket"))
+    counts = cut(finest.groupBy("bucket").agg(F.count("*").alias("raw"), F.count("_trusted").alias("target")))
+    raw, target = counts.agg(F.coalesce(F.sum("raw"), F.lit(0)), F.coalesce(F.sum("target"), F.lit(0))).first()
+    n_buckets = FEWEST_BUCKETS
+    while n_buckets < min(raw / GRAMS_PER_BUCKET, MOST_BUCKETS):
+        n_buckets *= 2
     if not target:
-        return [0.0] * BUCKETS
-    raw = gram_counts(docs)
-    sums = [sum(side.values()) + BUCKETS for side in (target, raw)]
-    return [log((target.get(b, 0) + 1) / sums[0]) - log((raw.get(b, 0) + 1) / sums[1]) for b in range(BUCKETS)]
+        return [0.0] * n_buckets
+    share = lambda side, total: F.ln((F.coalesce(F.sum(side), F.lit(0)) + 1) / (total + n_buckets))
+    every = docs.sparkSession.range(n_buckets).select(F.col("id").cast("int").alias("bucket"))
+    folded = every.join(counts.select((F.col("bucket") % n_buckets).alias("bucket"), "raw", "target"), "bucket", "left").groupBy(
+        "bucket").agg(F.round(share("target", target) - share("raw", raw), 4).alias("ratio"))
+    return folded.agg(F.transform(F.array_sort(F.collect_list(F.struct("bucket", "ratio"))), lambda r: r["ratio"])).first()[0]
 
 
 def judged(docs: DataFrame, ratios: list[float]) -> DataFrame:
@@ -103,10 +107,10 @@ def judged(docs: DataFrame, ratios: list[float]) -> DataFrame:
     without any. Columns of ``docs`` that have one of these names are replaced.
     """
     # One text literal, which Spark turns into an array once, keeps the plan small.
-    weights = F.split(F.lit(",".join(f"{r:.5f}" for r in ratios)), ",").cast("array<double>")
+    weights = F.split(F.lit(",".join(f"{r:.4g}" for r in ratios)), ",").cast("array<double>")
     rows = counted(docs).withColumn("_grams", grams(F.col("text")))
-    total = F.aggregate("_grams", F.lit(0.0), lambda so_far, gram: so_far + F.get(weights, bucket(gram["0"])) + F.get(
-        weights, bucket(gram["0"], gram["1"])))
+    total = F.aggregate("_grams", F.lit(0.0), lambda so_far, gram: so_far + F.get(
+        weights, bucket(len(ratios), gram["0"])) + F.get(weights, bucket(len(ratios), gram["0"], gram["1"])))
     return rows.withColumn("ratio", F.when(F.size("_grams") > 0, total / (2 * F.size("_grams"))).otherwise(F.lit(0.0))).drop("_grams").withColumn(
         "base_failed", (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))).withColumn(
         "kept", ~F.col("base_failed") & (F.col("ratio") >= LEAST_RATIO))

@@ -110,15 +110,16 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 3) -> DataFrame:
     """``docs`` with one document of each group of near-duplicates.
 
     That is the one with the smallest doc_id, and among several with that id,
-    or without any, the one whose text has the smallest digest.
+    or without any, the one whose text has the smallest digest. Null texts
+    count as empty; all other columns, whatever their names, come along.
     """
     digest = F.md5(filled(F.col("text")).cast("binary"))
-    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("_id"), digest.alias("_kept"))
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("id"), digest.alias("digest"))
     marked = cut(docs.select(order.alias("order"), fingerprints(F.col("text"), shingle).alias("print")))
-    kept = _labelled(marked, "order").groupBy("component").agg(F.min("smallest").alias("first")).select("first._id", "first._kept")
-    return docs.withColumn("_digest", digest).join(
-        kept, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_digest") == F.col("_kept")), "left_semi").dropDuplicates(
-        ["doc_id", "_digest"]).drop("_digest")
+    kept = _labelled(marked, "order").groupBy("component").agg(F.min("smallest").alias("first")).select("first.*")
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("row_id"), digest.alias("row_digest"))
+    return rows.join(kept, F.col("row_id").eqNullSafe(F.col("id")) & (F.col("row_digest") == F.col("digest")), "left_semi").dropDuplicates(
+        ["row_id", "row_digest"]).select("row.*")
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -136,7 +136,7 @@ def test_mix_meets_its_targets_beside_very_long_documents(spark):
 def test_base_rules_equal_plain_counting(spark):
     rng = random.Random(5)
     texts = ODD_TEXTS + [_words(rng, 60, 12) for _ in range(30)] + ["\n".join([_words(rng, 9)] * 3 + [_words(rng, 30)]) for _ in range(20)]
-    for r in quality_rules.judged(_docs(spark, texts), [0.0] * quality_rules.BUCKETS).collect():
+    for r in quality_rules.judged(_docs(spark, texts), [0.0] * quality_rules.FEWEST_BUCKETS).collect():
         text = texts[r.doc_id] or ""
         words, places = re.findall(r"[^\x20\x09-\x0D]+", text), defaultdict(list)
         for i in range(len(words) - 7):
@@ -262,3 +262,21 @@ def test_pipeline_keeps_clean_documents(spark, corpus):
     assert out and all(r.n_tokens == len(r.ids) for r in out)
     assert hashlib.sha256(str(sorted((r.doc_id, r.ids) for r in out)).encode()).hexdigest() == hashlib.sha256(
         str(sorted((r.doc_id, r.ids) for r in corpus_pipeline.run(spark, corpus).collect())).encode()).hexdigest()
+
+
+def test_pipeline_works_beside_any_other_columns(spark, corpus, tmp_path):
+    names = ["copies", "_id", "_source", "_toxicity", "toxicity", "row", "_quality", "words", "digest"]
+    docs = spark.read.parquet(corpus + "/documents.parquet").withColumns({name: F.lit(name) for name in names})
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    spark.read.parquet(corpus + "/labels.parquet").write.parquet(f"{tmp_path}/labels.parquet")
+    out = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert sorted((r.doc_id, r.ids) for r in out) == sorted((r.doc_id, r.ids) for r in corpus_pipeline.run(spark, corpus).collect())
+    assert all(r[name] == name for r in out for name in names if name in r)
+
+
+def test_ratios_count_every_trusted_document(spark):
+    docs = spark.createDataFrame([(i, f"tok{i} same") for i in range(3000)] + [(None, "other words")], "doc_id bigint, text string")
+    ratios = quality_rules.likelihood_ratios(docs, docs.where("doc_id < 2900").union(docs.where("doc_id is null")))
+    judged = quality_rules.judged(docs, ratios).select("doc_id", "ratio").collect()
+    assert len(ratios) == quality_rules.FEWEST_BUCKETS and len(judged) == 3001
+    assert min(r.ratio for r in judged if r.doc_id is not None and r.doc_id < 2900) > next(r.ratio for r in judged if r.doc_id is None)
