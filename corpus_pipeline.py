@@ -16,15 +16,17 @@ from epistle.session import scratch_path
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that the quality classifier accepts."""
+    """Documents that the quality classifier accepts; nulls are values like others, and extra columns come along."""
     model = quality.train(docs, table(spark, data_dir, "labels"))
-    return quality.judge(docs, model).where("_quality.both >= 0.5").select(*docs.columns)
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", "text", "lang", "source", "n_chars")
+    return quality.judge(rows, model).where("_quality.both >= 0.5").select("row.*")
 
 
 def keep_civil(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that are not toxic."""
+    """Documents that are not toxic; null texts are judged as empty ones, and extra columns come along."""
     model = toxicity.train(docs, table(spark, data_dir, "labels"))
-    return docs.withColumn("_toxicity", toxicity.toxicity(F.col("text"), model)).where("_toxicity < 0.5").select(*docs.columns)
+    rows = docs.select(F.struct("*").alias("row"))
+    return rows.withColumn("toxicity", toxicity.toxicity(F.col("row.text"), model)).where("toxicity < 0.5").select("row.*")
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
