@@ -31,7 +31,7 @@ from epistle.session import scratch_path
 DEPTH = 5
 ROOT = 3
 # Bytes of a block, which asks for each context once; of one of its rows; and of texts whose codes are held at once.
-BLOCK_BYTES, ROW_BYTES, BYTES_AT_ONCE = 32 << 20, 4 << 20, 2 << 20
+BLOCK_BYTES, ROW_BYTES, BYTES_AT_ONCE = 32 << 20, 2 << 20, 1 << 20
 LEAVES_AT_ONCE = 300_000
 SMOOTHING = 0.1
 END = 10  # stands behind every text and, as context, before it

@@ -16,11 +16,16 @@ from epistle.llm.common import WORD, cut, filled, table
 SPACE = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
 WINDOW = 8
-# One bucket for so many grams. The ratios of the largest number are 8 MB, which every task gets.
-GRAMS_PER_BUCKET, FEWEST_BUCKETS, MOST_BUCKETS = 64, 1 << 13, 1 << 20
+# One bucket for so many grams. The ratios of the largest number are 1 MB, which every task gets.
+GRAMS_PER_BUCKET, FEWEST_BUCKETS, MOST_BUCKETS = 64, 1 << 13, 1 << 18
 LEAST_RATIO = -0.3
+# Ratios are whole numbers of sixteenths that fit a byte, so sums are exact and lookups stay in the processor's cache.
+UNIT, MOST_UNITS = 16, 127
 TOKEN = r"[\p{L}\p{N}]+|[^\s\p{L}\p{N}]+"
 
+# Trusted ids that go to every task (about 20 MB); with more, texts and ids are dealt by id.
+MOST_SENT = 500_000
+
 
 def _doubled(runs: Column, length: int) -> Column:
     """Hashes of all runs of twice ``length`` words, from those of ``length`` (from the words for 1); none if there are too few words."""
@@ -62,19 +67,21 @@ def counted(docs: DataFrame) -> DataFrame:
         "_words", "_lines", "_fours", "_runs", "_sorted", "_copies")
 
 
-def grams(text: Column) -> Column:
-    """Each word or sign run with the one after it (fields 0 and 1; the last has no follower), repeats included."""
-    tokens = F.regexp_extract_all(filled(text), F.lit(TOKEN), F.lit(0))
-    return F.arrays_zip(tokens, F.slice(tokens, F.lit(2), F.size(tokens)))
+def with_grams(docs: DataFrame) -> DataFrame:
+    """``docs`` with hashes of the text's words and sign runs (``_tokens``) and of each with the one after it (``_pairs``)."""
+    tokens = F.regexp_extract_all(filled(F.col("text")), F.lit(TOKEN), F.lit(0))
+    rows = docs.withColumn("_tokens", F.transform(tokens, lambda t: F.xxhash64(t)))
+    later = F.slice("_tokens", F.lit(2), F.size("_tokens"))
+    return rows.withColumn("_pairs", F.zip_with("_tokens", later, lambda a, b: F.xxhash64(a, b)))
 
 
-def bucket(n_buckets: int, *tokens: Column) -> Column:
-    """The hash bucket of a gram; for half as many buckets it is this one modulo their number."""
-    return F.xxhash64(*tokens).bitwiseAND(F.lit(n_buckets - 1)).cast("int")
+def bucket(n_buckets: int, gram: Column) -> Column:
+    """The bucket of a hashed gram; for half as many buckets it is this one modulo their number."""
+    return gram.bitwiseAND(F.lit(n_buckets - 1)).cast("int")
 
 
-def likelihood_ratios(docs: DataFrame, trusted: DataFrame) -> list[float]:
-    """For each bucket, the log of its probability in trusted texts over that in all texts, both smoothed.
+def likelihood_ratios(docs: DataFrame, trusted: DataFrame) -> list[int]:
+    """For each bucket, the log of its probability in trusted texts over that in all texts, both smoothed, in sixteenths.
 
     ``trusted`` holds the doc_ids of the trusted documents, every one of which
     is counted, as is every document on the raw side. The number of buckets is
@@ -82,36 +89,37 @@ def likelihood_ratios(docs: DataFrame, trusted: DataFrame) -> list[float]:
     all ratios are zero.
     """
     chosen = trusted.where("doc_id is not null").select(F.col("doc_id").alias("_id")).distinct().withColumn("_trusted", F.lit(1))
+    if chosen.count() <= MOST_SENT:
+        chosen = F.broadcast(chosen)
     marked = docs.select("doc_id", "text").join(chosen, F.col("doc_id") == F.col("_id"), "left")
-    pairs = marked.select("_trusted", F.inline(grams(F.col("text"))).alias("a", "b"))
-    finest = pairs.select("_trusted", F.explode(F.array(
-        bucket(MOST_BUCKETS, F.col("a")), bucket(MOST_BUCKETS, F.col("a"), F.col("b")))).alias("bucket"))
-    counts = cut(finest.groupBy("bucket").agg(F.count("*").alias("raw"), F.count("_trusted").alias("target")))
+    grams = with_grams(marked).select("_trusted", F.explode(F.concat("_tokens", "_pairs")).alias("gram"))
+    counts = cut(grams.groupBy(bucket(MOST_BUCKETS, F.col("gram")).alias("bucket")).agg(F.count("*").alias("raw"), F.count("_trusted").alias("target")))
     raw, target = counts.agg(F.coalesce(F.sum("raw"), F.lit(0)), F.coalesce(F.sum("target"), F.lit(0))).first()
     n_buckets = FEWEST_BUCKETS
     while n_buckets < min(raw / GRAMS_PER_BUCKET, MOST_BUCKETS):
         n_buckets *= 2
     if not target:
-        return [0.0] * n_buckets
+        return [0] * n_buckets
     share = lambda side, total: F.ln((F.coalesce(F.sum(side), F.lit(0)) + 1) / (total + n_buckets))
     every = docs.sparkSession.range(n_buckets).select(F.col("id").cast("int").alias("bucket"))
     folded = every.join(counts.select((F.col("bucket") % n_buckets).alias("bucket"), "raw", "target"), "bucket", "left").groupBy(
-        "bucket").agg(F.round(share("target", target) - share("raw", raw), 4).alias("ratio"))
-    return folded.agg(F.transform(F.array_sort(F.collect_list(F.struct("bucket", "ratio"))), lambda r: r["ratio"])).first()[0]
+        "bucket").agg(F.round(UNIT * (share("target", target) - share("raw", raw))).alias("ratio"))
+    return folded.agg(F.transform(F.array_sort(F.collect_list(F.struct("bucket", "ratio"))), lambda r: F.greatest(
+        F.lit(-MOST_UNITS), F.least(F.lit(MOST_UNITS), r["ratio"].cast("int"))))).first()[0]
 
 
-def judged(docs: DataFrame, ratios: list[float]) -> DataFrame:
+def judged(docs: DataFrame, ratios: list[int]) -> DataFrame:
     """``docs`` with the counts of :func:`counted`, base_failed, ratio and kept.
 
     ``ratio`` is the mean log-likelihood ratio of the text's grams, 0 for a text
     without any. Columns of ``docs`` that have one of these names are replaced.
     """
     # One text literal, which Spark turns into an array once, keeps the plan small.
-    weights = F.split(F.lit(",".join(f"{r:.4g}" for r in ratios)), ",").cast("array<double>")
-    rows = counted(docs).withColumn("_grams", grams(F.col("text")))
-    total = F.aggregate("_grams", F.lit(0.0), lambda so_far, gram: so_far + F.get(
-        weights, bucket(len(ratios), gram["0"])) + F.get(weights, bucket(len(ratios), gram["0"], gram["1"])))
-    return rows.withColumn("ratio", F.when(F.size("_grams") > 0, total / (2 * F.size("_grams"))).otherwise(F.lit(0.0))).drop("_grams").withColumn(
+    weights = F.split(F.lit(",".join(map(str, ratios))), ",").cast("array<tinyint>")
+    total = lambda grams: F.aggregate(grams, F.lit(0).cast("bigint"), lambda so_far, gram: so_far + F.get(weights, bucket(len(ratios), gram)))
+    ratio = (total("_tokens") + total("_pairs")) / (2 * UNIT * F.size("_tokens"))
+    return with_grams(counted(docs)).withColumn("ratio", F.when(F.size("_tokens") > 0, ratio).otherwise(F.lit(0.0))).drop(
+        "_tokens", "_pairs").withColumn(
         "base_failed", (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))).withColumn(
         "kept", ~F.col("base_failed") & (F.col("ratio") >= LEAST_RATIO))
 

@@ -136,7 +136,7 @@ def test_mix_meets_its_targets_beside_very_long_documents(spark):
 def test_base_rules_equal_plain_counting(spark):
     rng = random.Random(5)
     texts = ODD_TEXTS + [_words(rng, 60, 12) for _ in range(30)] + ["\n".join([_words(rng, 9)] * 3 + [_words(rng, 30)]) for _ in range(20)]
-    for r in quality_rules.judged(_docs(spark, texts), [0.0] * quality_rules.FEWEST_BUCKETS).collect():
+    for r in quality_rules.judged(_docs(spark, texts), [0] * quality_rules.FEWEST_BUCKETS).collect():
         text = texts[r.doc_id] or ""
         words, places = re.findall(r"[^\x20\x09-\x0D]+", text), defaultdict(list)
         for i in range(len(words) - 7):
