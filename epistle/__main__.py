@@ -1,6 +1,7 @@
 """Run one job from the command line.
 
     python -m epistle <job> <data_dir> [--show N] [--save PATH --format parquet|csv|json]
+    python -m epistle report-directory <mail directory> [--settings FILE --mailboxes K]
     python -m epistle --list
 
 With ``spark-submit`` the cluster's session settings apply; run locally, a
@@ -19,6 +20,7 @@ if __package__ in (None, ""):
 
 from epistle.jobs import JOBS
 from epistle.session import build_session
+from epistle.sources.settings import DEFAULT_SETTINGS
 from epistle.sources.sinks import FORMATS, write_table
 
 
@@ -30,6 +32,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--show", type=int, default=20, help="rows to print (0 for none)")
     parser.add_argument("--save", help="also write the result as a new version below this folder")
     parser.add_argument("--format", default="parquet", choices=FORMATS)
+    parser.add_argument("--settings", default=DEFAULT_SETTINGS, help="settings file, for report-directory")
+    parser.add_argument("--mailboxes", type=int, help="number of mailboxes, for report-directory (default: all)")
     parser.add_argument("--master", help="Spark master when not run through spark-submit")
     args = parser.parse_args(argv)
     if args.list or not args.job:
@@ -38,7 +42,8 @@ def main(argv: list[str] | None = None) -> int:
     if args.job not in JOBS or not args.data_dir:
         parser.error(f"unknown job {args.job!r} or missing data_dir; see --list")
     spark = build_session(args.master)
-    result = JOBS[args.job](spark, args.data_dir)
+    chosen = (args.settings, args.mailboxes) if args.job == "report-directory" else ()
+    result = JOBS[args.job](spark, args.data_dir, *chosen)
     if args.save:
         print(f"saved {write_table(result, args.save, args.format)}")
     if args.show:

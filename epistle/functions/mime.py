@@ -142,11 +142,13 @@ def instant_from_parts() -> Column:
 ASCII_CHARSETS = ["us-ascii", "ascii", "ansi_x3.4-1968"]
 UTF8_CHARSETS = ["utf-8", "utf8"]
 LATIN1_CHARSETS = ["iso-8859-1", "iso8859-1", "latin1", "latin-1"]
-# Windows-1252 is Latin-1 but for the bytes 0x80 to 0x9F, which stand for these characters; five bytes are unused.
-WINDOWS_CHARSETS = ["windows-1252", "cp1252"]
-WINDOWS_BYTES = "".join(chr(b) for b in range(0x80, 0xA0) if b not in (0x81, 0x8D, 0x8F, 0x90, 0x9D))
-WINDOWS_CHARACTERS = "€‚ƒ„…†‡ˆ‰Š‹ŒŽ‘’“”•–—˜™š›œžŸ"
-WINDOWS_UNUSED = r"[\x81\x8D\x8F\x90\x9D]"
+# Other single-byte charsets, read as Latin-1 first: the names of each and Python's name of its code page.
+CODE_PAGES = {
+    ("windows-1252", "cp1252"): "cp1252",
+    ("windows-1251", "cp1251"): "cp1251",
+    ("iso-8859-2", "iso8859-2", "latin2", "latin-2"): "iso8859-2",
+    ("iso-8859-15", "iso8859-15", "latin9", "latin-9"): "iso8859-15",
+}
 # Transfer encodings that leave the text as it is.
 IDENTITY_ENCODINGS = ["", "7bit", "8bit", "binary"]
 
@@ -220,14 +222,14 @@ def decode_content(cte, charset, text) -> Column:
     """Decode ``text`` by a transfer encoding and a charset (both lower case).
 
     Transfer encodings: 7bit, 8bit, binary or none (unchanged),
-    quoted-printable and base64. Charsets: ASCII, UTF-8, Latin-1, and Windows-1252 read as Latin-1.
+    quoted-printable and base64. Charsets: ASCII, UTF-8, Latin-1, and those of ``CODE_PAGES`` read as Latin-1.
     Null when decoding fails (bad base64, bytes invalid in the charset, or
     an encoding or charset outside these).
     """
     cte, charset, t = _col(cte), _col(charset), _col(text)
     is_ascii = charset.isin(ASCII_CHARSETS)
     is_utf8 = charset.isin(UTF8_CHARSETS)
-    is_latin1 = charset.isin(LATIN1_CHARSETS + WINDOWS_CHARSETS)
+    is_latin1 = charset.isin(LATIN1_CHARSETS + [name for names in CODE_PAGES for name in names])
 
     def ascii_only(s: Column) -> Column:
         return F.when(s.rlike(_ASCII_ONLY), s)
@@ -248,29 +250,46 @@ def decode_content(cte, charset, text) -> Column:
              .when(cte == "base64", b64))
 
 
-def windows_characters(charset, decoded) -> Column:
-    """Decoded text with the bytes that Windows-1252 uses otherwise than Latin-1 put right; null for unused bytes.
+def code_page_characters(charset, decoded) -> Column:
+    """Decoded text with the bytes that a code page uses otherwise than Latin-1 put right; null for bytes it leaves unused.
 
     A step of its own after :func:`decode_content`, so that the plan holds the
     decoding once. Text of other charsets stays as it is.
     """
-    decoded = _col(decoded)
-    return F.when(~_col(charset).isin(WINDOWS_CHARSETS), decoded).when(
-        ~decoded.rlike(WINDOWS_UNUSED), F.translate(decoded, WINDOWS_BYTES, WINDOWS_CHARACTERS))
+    charset, decoded = _col(charset), _col(decoded)
+    result = F.when(F.lit(False), decoded)
+    for names, page in CODE_PAGES.items():
+        high = {chr(b): bytes([b]).decode(page, "ignore") for b in range(0x80, 0x100)}
+        moved = {byte: character for byte, character in high.items() if character not in ("", byte)}
+        unused = "".join(byte for byte, character in high.items() if not character)
+        text = F.translate(decoded, "".join(moved), "".join(moved.values()))
+        result = result.when(charset.isin(*names), F.when(~decoded.rlike(f"[{unused}]"), text) if unused else text)
+    return result.otherwise(decoded)
 
 
-_BOUNDARY = r'(?i)\bboundary\s*=\s*(?:"[^"\n]+"|[^";\s]+)'
 # Stands for the type of what follows a close delimiter, which is not a part.
 _EPILOGUE = "x-epilogue/none"
 
 
+# A delimiter line and the header lines below it.
+_PART_HEAD = r"\n--[^\n]+\n(?!--)[^\n]+(?:\n(?!--)[^\n]+){0,50}"
+
+
 def delimiters(body, boundary) -> Column:
-    """A pattern for every boundary that the message or one of its parts declares."""
-    body, boundary = _col(body), _col(boundary)
-    inner = F.transform(F.regexp_extract_all(body, F.lit(_BOUNDARY), F.lit(0)),
-                        lambda x: F.regexp_replace(x, r'(?i)^boundary\s*=\s*"?|"$', ""))
-    quoted = F.transform(F.array_distinct(F.concat(F.array(boundary), inner)), lambda x: F.concat(
-        F.lit(r"\Q"), F.replace(x, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E")))
+    """A pattern for the boundary of a multipart message and those that its parts declare in their own headers.
+
+    Parts are taken in order, so one within a part follows the one that
+    declares its boundary. Text that merely quotes a boundary declares none.
+    """
+    heads = F.regexp_extract_all(F.concat(F.lit("\n"), _col(body)), F.lit(_PART_HEAD), F.lit(0))
+    types = F.transform(heads, lambda x: F.struct(
+        F.regexp_extract(x, r"\A\n--([^\n]*[^\n \t])", 1).alias("within"),
+        content_type_of(unfold(F.regexp_replace(x, r"\A\n[^\n]*\n", ""))).alias("type")))
+    inner = F.transform(F.filter(types, lambda x: F.lower(F.trim(x["type"])).startswith("multipart/")), lambda x: F.struct(
+        x["within"].alias("within"), boundary_of(x["type"]).alias("boundary")))
+    known = F.aggregate(inner, F.array(_col(boundary)), lambda known, x: F.when(
+        F.array_contains(known, x["within"]) & x["boundary"].isNotNull(), F.array_append(known, x["boundary"])).otherwise(known))
+    quoted = F.transform(known, lambda x: F.concat(F.lit(r"\Q"), F.replace(x, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E")))
     return F.concat(F.lit("(?:"), F.array_join(quoted, "|"), F.lit(")"))
 
 

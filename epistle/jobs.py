@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from epistle.plans import calendar_jobs as cal
 from epistle.plans import change_jobs as changes
 from epistle.plans import contact_jobs as contacts
+from epistle.plans import directory_jobs as directories
 from epistle.plans import mail_jobs as mail
 from epistle.plans import mail_word_jobs as mail_words
 from epistle.plans import report_jobs as reports
@@ -67,6 +68,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "apply-changes": changes.merged_messages,
     "refresh-calendar": changes.refreshed_calendar_counts,
     "write-reports": reports.write_reports,
+    "report-directory": directories.report_directory,
     "stream-ingest": streams.resumable_ingest,
     "stream-daily-counts": streams.daily_counts,
     "stream-weekday-hours": streams.weekday_hour_counts,

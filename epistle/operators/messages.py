@@ -52,7 +52,7 @@ def parse_stages(inbox: DataFrame, marker: str = mime.REPLY_MARKER) -> DataFrame
     body = (F.when(F.col("multipart") & F.col("part").isNull(), F.lit(""))
              .otherwise(mime.decode_content("eff_cte", "eff_charset", "eff_text")))
     s = s.select("*", body.alias("decoded"))
-    return s.select("*", mime.windows_characters("eff_charset", "decoded").alias("body"))
+    return s.select("*", mime.code_page_characters("eff_charset", "decoded").alias("body"))
 
 
 def parse_messages(inbox: DataFrame, marker: str = mime.REPLY_MARKER) -> DataFrame:

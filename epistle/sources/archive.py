@@ -3,19 +3,27 @@
 An archive is ``<root>/<mailbox>/<folder path>/<file>``; only files under a
 mailbox's ``inbox`` folder (at any depth) are mail to analyse. The archive
 arrives either as a file listing table (``path, mailbox, content, ...``) or as
-a directory tree, read with Spark's ``binaryFile`` source.
+a directory tree, whose files are listed and read by Spark's tasks.
 """
 
 from __future__ import annotations
 
+import os
 import re
+from collections.abc import Iterator
 
+import numpy as np
+import pandas as pd
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epistle.sources.sinks import full_path
+from epistle.session import scratch_path
+from epistle.sources.sinks import file_uri, list_dirs, save_and_reload
 
 INBOX_COLUMNS = ["msg_key", "mailbox", "folder", "content"]
+# Bytes of mail that one task reads, and that it holds before handing them on.
+TASK_BYTES, READ_AT_ONCE = 128 << 20, 8 << 20
 
 
 def _inbox_pattern(root: str) -> str:
@@ -40,25 +48,54 @@ def scan_inbox(files: DataFrame, root: str = "mail") -> DataFrame:
                          "content"))
 
 
-def read_archive_dir(spark: SparkSession, root_dir: str) -> DataFrame:
-    """Read an archive directory into the listing shape ``path, mailbox, content``.
+def list_inboxes(spark: SparkSession, root_dir: str) -> DataFrame:
+    """Every file below ``<root_dir>/<mailbox>/inbox``: ``mailbox, path, modification_time, length``.
 
-    Only ``<root_dir>/*/inbox`` trees are listed, recursively, so sibling
-    folders are never opened. ``path`` is made relative to the parent of
-    ``root_dir`` so that it starts with the root's own name. Spark's file
-    listing skips names starting with ``.`` or ``_``.
+    The driver lists the mailboxes only; tasks list what is in them. Unlike
+    Spark's own listing this keeps empty files and names that start with ``.``
+    or ``_``. ``path`` is relative to ``root_dir``. A missing folder, or one
+    without mailboxes, gives no rows.
     """
-    root_dir = root_dir.rstrip("/")
-    root_name = root_dir.rsplit("/", 1)[-1]
-    df = (spark.read.format("binaryFile")
-          .option("recursiveFileLookup", "true")
-          .load(root_dir + "/*/inbox"))
-    rel = F.substr("path", F.lit(len(full_path(spark, root_dir)) + 2), F.length("path"))
-    path = F.concat(F.lit(root_name + "/"), rel)
-    return df.select(path.alias("path"),
-                     F.split(rel, "/").getItem(0).alias("mailbox"),
-                     F.col("modificationTime").alias("modification_time"),
-                     F.col("length"), F.col("content"))
+    uri, names = file_uri(spark, root_dir), list_dirs(spark, root_dir, "")
+
+    def listed(rows: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        store, root = fs.FileSystem.from_uri(uri)
+        for mailbox in (name for frame in rows for name in frame["mailbox"]):
+            found = store.get_file_info(fs.FileSelector(f"{root}/{mailbox}/inbox", allow_not_found=True, recursive=True))
+            files = [(mailbox, f.path[len(root) + 1:], f.mtime, f.size) for f in found if f.type == fs.FileType.File]
+            yield pd.DataFrame(files, columns=["mailbox", "path", "modification_time", "length"])
+
+    mailboxes = spark.createDataFrame([(os.path.basename(name),) for name in names], "mailbox string")
+    tasks = max(1, min(len(names), 4 * spark.sparkContext.defaultParallelism))
+    return save_and_reload(mailboxes.repartition(tasks).mapInPandas(
+        listed, "mailbox string, path string, modification_time timestamp, length bigint"), scratch_path(spark, "mail-listing"))
+
+
+def read_archive_dir(spark: SparkSession, root_dir: str, n_mailboxes: int | None = None) -> DataFrame:
+    """Read an archive directory into the listing shape ``path, mailbox, modification_time, length, content``.
+
+    Only inboxes are listed, and with ``n_mailboxes`` only the files of the
+    first so many mailboxes in name order are opened (see
+    :func:`select_mailboxes`). ``path`` starts with the root folder's own name.
+    The store must be one that Arrow reads, such as a shared file system, HDFS
+    or S3.
+    """
+    uri = file_uri(spark, root_dir)
+    files = list_inboxes(spark, root_dir)
+    if n_mailboxes is not None:
+        files = select_mailboxes(files, n_mailboxes)
+
+    def opened(rows: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        store, root = fs.FileSystem.from_uri(uri)
+        for frame in rows:
+            for part in np.split(frame, np.flatnonzero(np.diff(frame["length"].cumsum() // READ_AT_ONCE)) + 1):
+                yield part.assign(content=[store.open_input_stream(f"{root}/{path}").read() for path in part["path"]])
+
+    size = files.agg(F.sum("length")).first()[0] or 0
+    dealt = files.repartition(max(spark.sparkContext.defaultParallelism, size // TASK_BYTES))
+    content = dealt.mapInPandas(opened, "mailbox string, path string, modification_time timestamp, length bigint, content binary")
+    name = os.path.basename(root_dir.rstrip("/"))
+    return content.select(F.concat(F.lit(name + "/"), "path").alias("path"), "mailbox", "modification_time", "length", "content")
 
 
 def select_mailboxes(inbox: DataFrame, k: int) -> DataFrame:

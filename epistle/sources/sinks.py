@@ -10,6 +10,7 @@ they are; how long old versions are kept is up to the deployment.
 from __future__ import annotations
 
 import os
+import re
 import time
 import uuid
 
@@ -45,6 +46,12 @@ def full_path(spark: SparkSession, path: str) -> str:
     return fs.makeQualified(jpath).toString()
 
 
+def file_uri(spark: SparkSession, path: str) -> str:
+    """``path`` as a URI that tasks can open with Arrow's file systems."""
+    fs, jpath = _hadoop_fs(spark, path)
+    return re.sub("^file:/+", "file:///", fs.makeQualified(jpath).toUri().toString())
+
+
 def stamp(spark: SparkSession, path: str) -> tuple:
     """What changes when the files at ``path`` do: number, bytes and the latest modification at the top."""
     fs, jpath = _hadoop_fs(spark, path)

@@ -1,5 +1,6 @@
 """Odd messages, settings and archives, all made up for these tests."""
 
+import base64
 import os
 
 from pyspark.sql import functions as F
@@ -79,3 +80,30 @@ def test_directory_by_path_and_by_uri(spark, tmp_path):
     (tmp_path / "mail/ann/inbox/1").write_text(f"{DATE}\nhello")
     for root in (f"{tmp_path}/mail", f"file://{tmp_path}/mail"):
         assert [r.msg_key for r in archive.scan_inbox(archive.read_archive_dir(spark, root), "mail").collect()] == ["ann/inbox/1"]
+
+
+def test_quoted_boundaries_are_text_and_declared_ones_are_not(spark):
+    quoting = ("Content-Type: multipart/mixed; boundary=out\n\n--out\nContent-Type: text/plain\n\n"
+               "They wrote: Content-Type: multipart/mixed; boundary=abc\n--abc\nand this stays.\n--out--\n")
+    nested = ("Content-Type: multipart/mixed; boundary=out\n\n--out\nContent-Type: multipart/related;\n boundary=\"in.1\"\n\n--in.1\n"
+              "Content-Type: multipart/alternative; boundary=in2\n\n--in2\nContent-Type: text/plain\n\ninner\n--in2--\n--in.1--\n--out--\n")
+    rows = [("mail/a/inbox/1", quoting.encode()), ("mail/a/inbox/2", nested.encode())]
+    inbox = archive.scan_inbox(spark.createDataFrame(rows, "path string, content binary"))
+    bodies = {r.msg_key[-1]: r.body for r in msg.parse_messages(inbox).collect()}
+    assert bodies == {"1": "They wrote: Content-Type: multipart/mixed; boundary=abc\n--abc\nand this stays.", "2": "inner"}
+
+
+def test_single_byte_charsets_equal_pythons(spark):
+    every, rows = bytes(range(1, 256)), []
+    for charset in ("windows-1252", "windows-1251", "iso-8859-2", "iso-8859-15"):
+        usable = bytes(b for b in every if bytes([b]).decode(charset, "ignore"))
+        for name, data in (("usable", usable), ("every", every), ("empty", b"")):
+            head = f'Content-Type: text/plain; charset="{charset.upper()}"\nContent-Transfer-Encoding: base64\n\n'
+            rows.append((f"mail/{charset}/inbox/{name}", head.encode() + base64.encodebytes(data)))
+    inbox = archive.scan_inbox(spark.createDataFrame(rows, "path string, content binary"))
+    for row in msg.parse_messages(inbox).collect():
+        data = {"usable": bytes(b for b in every if bytes([b]).decode(row.mailbox, "ignore")), "every": every, "empty": b""}[row.msg_key.split("/")[-1]]
+        try:
+            assert row.body == data.decode(row.mailbox)
+        except UnicodeDecodeError:
+            assert row.body is None and row.status == "undecodable"
