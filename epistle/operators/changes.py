@@ -2,30 +2,42 @@
 
 The feed holds ``created``, ``modified`` and ``deleted`` events per file path,
 delivered at least once and out of order. Only the event with the largest
-``event_id`` of a path matters, so the merge is: latest event per path (one
-aggregation with a map-side partial step), then the messages table without
+``event_id`` of a path matters, so the merge is: latest event per path (found
+from keys alone, before any content is read), then the messages table without
 the changed keys (anti join) plus the parsed new contents (union). Redelivered
 events collapse in the aggregation, and replaying the feed gives the same table.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epistle.operators import messages as msg
 from epistle.operators.text import broadcast_if_small
 from epistle.sources.archive import scan_inbox
 
-EVENT = "struct<event_id:bigint,action:string,content:binary>"
+def place() -> Column:
+    """Where a row lies in the Parquet files of its table: tells apart events that were delivered twice."""
+    return F.struct("_metadata.file_path", "_metadata.row_index").alias("place")
+
+
+def newest(events: DataFrame, key: str) -> DataFrame:
+    """The row with the largest ``event_id`` of each ``key``, one of its copies if there are several.
+
+    ``events`` has the column ``place`` (see :func:`place`). The aggregation
+    holds only keys and places; a join then fetches the rows themselves.
+    """
+    last = events.groupBy(key).agg(F.max(F.struct("event_id", "place")).alias("last")).select("last.place")
+    return events.join(last, "place", "left_semi").drop("place")
 
 
 def latest_events(changes: DataFrame, root: str) -> DataFrame:
     """Latest event of each inbox path: ``msg_key, mailbox, folder, event_id, action, content``."""
-    inbox = scan_inbox(changes.select("path", F.struct("event_id", "action", "content").alias("content")), root)
-    latest = inbox.groupBy("msg_key", "mailbox", "folder").agg(
-        F.max_by("content", F.col("content.event_id")).alias("e"))
-    return latest.select("msg_key", "mailbox", "folder", "e.event_id", "e.action", "e.content")
+    event = F.struct("event_id", "action", "content", "place").alias("content")
+    inbox = scan_inbox(changes.select("path", event), root)
+    return newest(inbox.select("msg_key", "mailbox", "folder", "content.*"), "msg_key").select(
+        "msg_key", "mailbox", "folder", "event_id", "action", "content")
 
 
 def parsed_upserts(latest: DataFrame) -> DataFrame:

@@ -15,7 +15,8 @@ from epistle.sources.tables import read_table
 
 
 def change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "mail_changes", "event_id", "path", "action", "content")
+    """The change events with the place of each in its file."""
+    return read_table(spark, data_dir, "mail_changes", "event_id", "path", "action", "content", ch.place())
 
 
 def merged_messages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

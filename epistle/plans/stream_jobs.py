@@ -16,7 +16,7 @@ from epistle.operators import messages as msg
 from epistle.plans import mail_jobs as mj
 from epistle.plans import word_jobs as wj
 from epistle.session import scratch_path
-from epistle.sources.sinks import read_latest
+from epistle.sources.sinks import is_dir, read_latest, save_and_reload
 from epistle.streaming import jobs
 from epistle.streaming.sources import table_stream
 
@@ -43,10 +43,12 @@ def daily_counts(spark: SparkSession, data_dir: str, work: str | None = None) ->
 
 
 def resumable_ingest(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
-    """Ingest ``mail_files`` as a stream into the messages table (exactly once)."""
+    """Ingest ``mail_files`` as a stream into the messages table, and undecodable mail into the quarantine table."""
     work = work or scratch_path(spark, "stream-ingest")
     root = mj.configured_root(spark, data_dir) or ""
     _run(jobs.ingest(table_stream(spark, data_dir, "mail_files"), root, os.path.join(work, "cp"), work))
+    if is_dir(spark, os.path.join(work, "messages")):
+        _run(jobs.quarantine(spark, os.path.join(work, "cp-quarantine"), work))
     return jobs.read_ingested(spark, work)
 
 
@@ -66,4 +68,4 @@ def streamed_changes(spark: SparkSession, data_dir: str, work: str | None = None
     root = mj.configured_root(spark, data_dir) or ""
     _run(jobs.apply_changes(table_stream(spark, data_dir, "mail_changes"), root, os.path.join(work, "cp"), work))
     merged = jobs.merged_view(base, work)
-    return jobs.materialise(merged, os.path.join(work, "messages_merged")).select(*msg.MESSAGE_COLUMNS)
+    return save_and_reload(merged, os.path.join(work, "messages_merged")).select(*msg.MESSAGE_COLUMNS)

@@ -125,65 +125,3 @@ def save_and_reload(df: DataFrame, path: str, fmt: str = "parquet",
     schema = df.schema
     version = write_table(df, path, fmt, partition_by)
     return read_back(df.sparkSession, version, schema, fmt)
-
-
-# --- per-batch outputs of streaming jobs ------------------------------------------
-
-BATCH_PREFIX = "batch-"
-
-
-def write_batch(df: DataFrame, batch_id: int, path: str, partition_by: list[str] | None = None) -> str:
-    """Write the output of micro-batch ``batch_id`` as a new version of its own folder.
-
-    A batch replayed after a restart writes another version of the same folder;
-    :func:`read_batches` reads one version per batch, so it still counts once.
-    """
-    return write_table(df, os.path.join(path, f"{BATCH_PREFIX}{batch_id:012d}"), partition_by=partition_by)
-
-
-COMPACTED_PREFIX = "compacted-through-"
-
-
-def _batch_id(folder: str, prefix: str) -> int:
-    return int(os.path.basename(folder)[len(prefix):])
-
-
-def read_batches(spark: SparkSession, path: str) -> DataFrame | None:
-    """All batch outputs below ``path``: the newest compaction plus the batches after it.
-
-    Each batch folder contributes its newest complete version, so a replayed
-    batch is read once.
-    """
-    through, parts = -1, []
-    for folder in reversed(list_dirs(spark, path, COMPACTED_PREFIX)):
-        version = latest_version(spark, folder)
-        if version:
-            through = _batch_id(folder, COMPACTED_PREFIX)
-            parts.append(spark.read.parquet(version))
-            break
-    for folder in list_dirs(spark, path, BATCH_PREFIX):
-        if _batch_id(folder, BATCH_PREFIX) > through:
-            version = latest_version(spark, folder)
-            if version:
-                # Each version is read on its own (each may hold its own partition folders).
-                parts.append(spark.read.parquet(version))
-    if not parts:
-        return None
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
-
-
-def compact_batches(spark: SparkSession, path: str, partition_by: list[str] | None = None) -> str | None:
-    """Merge every batch output written so far into one ``compacted-through-<id>`` table.
-
-    Readers then scan one table plus the batches that came after it, instead
-    of one table per batch. The batch folders are left in place.
-    """
-    batches = list_dirs(spark, path, BATCH_PREFIX)
-    if not batches:
-        return None
-    last = _batch_id(batches[-1], BATCH_PREFIX)
-    merged = read_batches(spark, path)
-    return write_table(merged, os.path.join(path, f"{COMPACTED_PREFIX}{last:012d}"), partition_by=partition_by)

@@ -1,8 +1,9 @@
 """Streaming jobs: continuous ingest, running counts, running top stems, change merge.
 
-Result tables are written as new versions (see ``epistle.sources.sinks``):
-running results get a new version after every batch, per-batch outputs a
-version of their batch's own folder, so nothing written earlier is deleted.
+Running results are written as a new version after every batch (see
+``epistle.sources.sinks``). Tables that only grow are written by Spark's file
+sink, whose log names the files of each finished batch, so a batch repeated
+after a restart counts once.
 """
 
 from __future__ import annotations
@@ -19,13 +20,12 @@ from epistle.operators import changes as ch
 from epistle.operators import messages as msg
 from epistle.operators import text as tx
 from epistle.sources.archive import scan_inbox
-from epistle.sources.sinks import compact_batches, is_dir, read_batches, save_and_reload, write_batch, write_table
+from epistle.sources.sinks import is_dir, write_table
+from epistle.streaming.sources import file_stream
 
 
-def _start(df: DataFrame, checkpoint: str, mode: str, batch_fn, available_now: bool = True,
-           processing_time: str | None = None) -> StreamingQuery:
-    writer = (df.writeStream.outputMode(mode).foreachBatch(batch_fn)
-              .option("checkpointLocation", checkpoint))
+def _triggered(writer, checkpoint: str, available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
+    writer = writer.option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif processing_time:
@@ -33,6 +33,20 @@ def _start(df: DataFrame, checkpoint: str, mode: str, batch_fn, available_now: b
     return writer.start()
 
 
+def _start(df: DataFrame, checkpoint: str, mode: str, batch_fn, **trigger) -> StreamingQuery:
+    return _triggered(df.writeStream.outputMode(mode).foreachBatch(batch_fn), checkpoint, **trigger)
+
+
+def _append(df: DataFrame, checkpoint: str, path: str, *partition_by: str, **trigger) -> StreamingQuery:
+    writer = df.writeStream.format("parquet").outputMode("append").partitionBy(*partition_by).option("path", path)
+    return _triggered(writer, checkpoint, **trigger)
+
+
+def _appended(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A table written by :func:`_append`; empty before its first batch."""
+    return spark.read.schema(schema).parquet(path) if is_dir(spark, path) else spark.createDataFrame([], schema)
+
+
 def _new_version(path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         write_table(batch, path)
@@ -86,89 +100,62 @@ def top_stems(sentences: DataFrame, stop: DataFrame, checkpoint: str, out: str,
 
 # --- continuous ingest --------------------------------------------------------
 
-# Per-batch outputs are merged into one table every this many batches.
-COMPACT_EVERY = 100
-
-
-def _maybe_compact(spark, batch_id: int, every: int | None, path: str, partition_by=None) -> None:
-    if every and (batch_id + 1) % every == 0:
-        compact_batches(spark, path, partition_by)
-
-
 INGESTED = ("msg_key string, folder string, sent_at timestamp, body string, status string, reason string, "
             "mailbox string")
+REJECTED = "msg_key string, mailbox string, reason string"
 
 
-def ingest(files: DataFrame, root: str, checkpoint: str, out: str, available_now: bool = True,
-           processing_time: str | None = None) -> StreamingQuery:
-    """Append every arriving inbox file, parsed, to ``<out>/messages`` exactly once.
-
-    Spark's file sink writes the table, partitioned by mailbox, and its log
-    names the files of each finished batch, so a batch repeated after a restart
-    counts once. Undecodable rows stay in the table with their reason;
-    :func:`read_quarantine` lists them.
-    """
+def ingest(files: DataFrame, root: str, checkpoint: str, out: str, **trigger) -> StreamingQuery:
+    """Append every arriving inbox file, parsed, to ``<out>/messages`` exactly once, partitioned by mailbox."""
     parsed = msg.parse_messages(scan_inbox(files.select("path", "content"), root))
-    writer = (parsed.writeStream.format("parquet").outputMode("append").partitionBy("mailbox")
-              .option("checkpointLocation", checkpoint).option("path", os.path.join(out, "messages")))
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    elif processing_time:
-        writer = writer.trigger(processingTime=processing_time)
-    return writer.start()
+    return _append(parsed, checkpoint, os.path.join(out, "messages"), "mailbox", **trigger)
+
 
+def quarantine(spark: SparkSession, checkpoint: str, out: str, **trigger) -> StreamingQuery:
+    """Append every undecodable message of :func:`ingest`, with its reason, to ``<out>/quarantine`` exactly once.
 
-def _ingested(spark: SparkSession, out: str) -> DataFrame:
-    path = os.path.join(out, "messages")
-    return spark.read.schema(INGESTED).parquet(path) if is_dir(spark, path) else spark.createDataFrame([], INGESTED)
+    The stream reads the files that the ingest has finished, so nothing is
+    parsed again. ``<out>/messages`` must exist, that is, hold a first batch.
+    """
+    messages = file_stream(spark, os.path.join(out, "messages"), INGESTED)
+    return _append(msg.rejected_messages(messages), checkpoint, os.path.join(out, "quarantine"), **trigger)
 
 
 def read_ingested(spark: SparkSession, out: str) -> DataFrame:
     """The messages table written by :func:`ingest`; empty before its first batch."""
-    return _ingested(spark, out).select(*msg.MESSAGE_COLUMNS)
+    return _appended(spark, os.path.join(out, "messages"), INGESTED).select(*msg.MESSAGE_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, out: str) -> DataFrame:
-    """The undecodable rows written by :func:`ingest`, with their reason."""
-    return msg.rejected_messages(_ingested(spark, out))
+    """The table written by :func:`quarantine`; empty before its first batch."""
+    return _appended(spark, os.path.join(out, "quarantine"), REJECTED)
 
 
 # --- continuous change merge (merge on read) -----------------------------------
 
-def apply_changes(changes: DataFrame, root: str, checkpoint: str, out: str,
-                  compact_every: int | None = COMPACT_EVERY, **trigger) -> StreamingQuery:
-    """Merge a stream of file change events into the messages table, batch by batch.
+CHANGED = ("msg_key string, event_id bigint, action string, mailbox string, folder string, sent_at timestamp, "
+           "body string, status string")
 
-    The latest event per inbox path is checkpointed state (max ``event_id``),
-    so redelivered and late, superseded events change nothing. Each batch
-    appends the parsed new latest rows of the keys it touched to the change
-    log ``<out>/changes`` (a replay writes a new version of its batch folder);
-    :func:`merged_view` applies the log to the base table by ``msg_key``.
-    """
-    inbox = scan_inbox(changes.select("path", F.struct("event_id", "action", "content").alias("content")), root)
-    latest = inbox.groupBy("msg_key", "mailbox", "folder").agg(
-        F.max_by("content", F.col("content.event_id")).alias("e"))
-    latest = latest.select("msg_key", "mailbox", "folder", "e.event_id", "e.action", "e.content")
-    log_path = os.path.join(out, "changes")
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        parsed = msg.parse_messages(batch.select("msg_key", "mailbox", "folder", "content"))
-        rows = batch.select("msg_key", "event_id", "action").join(parsed, "msg_key", "left")
-        write_batch(rows.select("msg_key", "event_id", "action", *msg.MESSAGE_COLUMNS[1:]), batch_id, log_path)
-        _maybe_compact(batch.sparkSession, batch_id, compact_every, log_path)
-    return _start(latest, checkpoint, "update", write, **trigger)
+def apply_changes(changes: DataFrame, root: str, checkpoint: str, out: str, **trigger) -> StreamingQuery:
+    """Append every file change event, its content parsed, to ``<out>/changes`` exactly once.
+
+    The stream keeps no state. :func:`merged_view` takes the latest event of
+    each message, so redelivered and late, superseded events change nothing.
+    """
+    event = F.struct("event_id", "action", "content").alias("content")
+    inbox = scan_inbox(changes.select("path", event), root)
+    # The parser hands the key on as it is, so the event's number and action travel in it.
+    keyed = inbox.select(F.struct("msg_key", "content.event_id", "content.action").alias("msg_key"), "mailbox", "folder",
+                         "content.content")
+    parsed = msg.parse_messages(keyed).select("msg_key.*", *msg.MESSAGE_COLUMNS[1:])
+    return _append(parsed, checkpoint, os.path.join(out, "changes"), **trigger)
 
 
 def merged_view(base: DataFrame, out: str) -> DataFrame:
-    """The base messages table with the change log of :func:`apply_changes` applied."""
-    log = read_batches(base.sparkSession, os.path.join(out, "changes"))
-    if log is None:
+    """The base messages table with the events of :func:`apply_changes` applied."""
+    path = os.path.join(out, "changes")
+    if not is_dir(base.sparkSession, path):
         return base.select(*msg.MESSAGE_COLUMNS)
-    latest = log.groupBy("msg_key").agg(F.max_by(F.struct(*log.columns), "event_id").alias("r")).select("r.*")
-    latest = latest.withColumnRenamed("action", "_action")
-    upserts = latest.where(F.col("_action") != "deleted")
-    return ch.apply_changes(base, latest.select("msg_key"), upserts)
-
-
-def materialise(df: DataFrame, path: str) -> DataFrame:
-    return save_and_reload(df, path)
+    latest = ch.newest(_appended(base.sparkSession, path, CHANGED).select("*", ch.place()), "msg_key")
+    return ch.apply_changes(base, latest, latest.where(F.col("action") != "deleted"))

@@ -107,9 +107,37 @@ def test_ingest_stream_exactly_once_across_restart(spark, sf_small):
     got = jobs.read_ingested(spark, work)
     assert got.count() == got.select("msg_key").distinct().count()
     assert _rows(got) == _rows(mj.ingest(spark, sf_small, out_dir=tempfile.mkdtemp()))
-    quarantine = jobs.read_quarantine(spark, work)
-    undecodable = got.where("status = 'undecodable'").count()
-    assert (quarantine.count() if quarantine is not None else 0) == undecodable
+    jobs.quarantine(spark, cp + "-quarantine", work).awaitTermination()
+    assert jobs.read_quarantine(spark, work).count() == got.where("status = 'undecodable'").count()
+
+
+def test_quarantine_table_holds_each_rejected_file_once(spark, tmp_path):
+    land, cp = tmp_path / "in", str(tmp_path / "cp-quarantine")
+    land.mkdir()
+    schema = "path string, content binary"
+
+    def arrive(number, *contents):
+        rows = {"path": [f"mail/ann/inbox/{number}-{i}" for i in range(len(contents))], "content": list(contents)}
+        pq.write_table(pa.table(rows), str(land / f"{number}.parquet"))
+        jobs.ingest(file_stream(spark, str(land), schema, 1), "mail", str(tmp_path / "cp"), str(tmp_path)).awaitTermination()
+
+    def rejected():
+        return sorted((r.msg_key, r.mailbox, r.reason) for r in jobs.read_quarantine(spark, str(tmp_path)).collect())
+    assert rejected() == []
+    arrive(1, b"Subject: a\n\nfine", b"\xff\xfe")
+    jobs.quarantine(spark, cp, str(tmp_path)).awaitTermination()
+    first = [("ann/inbox/1-1", "ann", "invalid_utf8")]
+    assert rejected() == first
+    arrive(2, b"Subject: b\n\nfine")
+    arrive(3, b"Content-Type: text/plain; charset=unknown\n\nx", b"\xff")
+    for _ in range(2):
+        jobs.quarantine(spark, cp, str(tmp_path)).awaitTermination()
+    assert rejected() == first + [("ann/inbox/3-0", "ann", "undecodable_body"), ("ann/inbox/3-1", "ann", "invalid_utf8")]
+
+
+def test_only_keys_are_aggregated_in_the_merge(spark, sf_mid):
+    plan = ch.latest_events(chj.change_feed(spark, sf_mid), "mail")._jdf.queryExecution().executedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Aggregate" in line and "content" in line]
 
 
 def test_change_stream_with_redelivery_and_late_events(spark, sf_mid):

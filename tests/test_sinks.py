@@ -2,7 +2,7 @@
 
 import os
 
-from epistle.sources.sinks import latest_version, list_dirs, read_batches, read_latest, write_batch, write_table
+from epistle.sources.sinks import latest_version, list_dirs, read_latest, write_table
 
 
 def test_versions_replace_without_deleting(spark, tmp_path):
@@ -14,28 +14,8 @@ def test_versions_replace_without_deleting(spark, tmp_path):
     assert os.path.isdir(first) and len(list_dirs(spark, path, "version-")) == 2
 
 
-def test_replayed_batch_counts_once(spark, tmp_path):
-    path = str(tmp_path / "log")
-    write_batch(spark.createDataFrame([(0, "a")], "b int, v string"), 0, path)
-    write_batch(spark.createDataFrame([(1, "b")], "b int, v string"), 1, path)
-    write_batch(spark.createDataFrame([(1, "b")], "b int, v string"), 1, path)
-    assert sorted(tuple(r) for r in read_batches(spark, path).collect()) == [(0, "a"), (1, "b")]
-
-
 def test_incomplete_version_is_ignored(spark, tmp_path):
     path = str(tmp_path / "t")
     done = write_table(spark.createDataFrame([(1,)], "x int"), path)
     os.makedirs(os.path.join(path, "version-99999999999999999999-dead"))
     assert latest_version(spark, path) == done
-
-
-def test_compaction_keeps_every_batch_once(spark, tmp_path):
-    from epistle.sources.sinks import compact_batches
-    path = str(tmp_path / "log")
-    for b in range(4):
-        write_batch(spark.createDataFrame([(b, f"v{b}")], "b int, v string"), b, path)
-    compact_batches(spark, path)
-    write_batch(spark.createDataFrame([(4, "v4")], "b int, v string"), 4, path)
-    write_batch(spark.createDataFrame([(3, "v3")], "b int, v string"), 3, path)
-    got = sorted(tuple(r) for r in read_batches(spark, path).collect())
-    assert got == [(b, f"v{b}") for b in range(5)]
