@@ -40,6 +40,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "calendar-counts": mail.mail_calendar_counts,
     "mailbox-months": mail.mailbox_month_counts,
     "mailbox-calendar-counts": mail.mailbox_calendar_counts,
+    "busy-periods": mail.mail_busy_periods,
     # word job over mail
     "mail-tokens": mail_words.mail_tokens,
     "top-stems": mail_words.mail_top_stems,
@@ -49,6 +50,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "top-stems-per-month": mail_words.top_stems_per_month,
     "words-by-month": mail_words.approx_words_by_month,
     "distinctive-stems": mail_words.distinctive_stems_by_month,
+    "stop-word-effect": mail_words.stop_word_effect,
     # people and search
     "contact-network": contacts.contact_network,
     "central-people": contacts.central_people,

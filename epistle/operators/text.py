@@ -125,3 +125,20 @@ def count_by_stem(words: DataFrame, col: str = "word") -> DataFrame:
     """``stem, n``: word occurrences per Porter stem (count words, stem, then sum)."""
     counts = words.groupBy(col).agg(F.count(F.lit(1)).alias("n"))
     return stem_vocabulary(counts, col).groupBy("stem").agg(F.sum("n").alias("n"))
+
+
+def stop_word_effect(stops: DataFrame, words: DataFrame) -> DataFrame:
+    """What each stop word matches in its archive: ``file_name, word, tokens, nouns, stem_only``.
+
+    ``stops`` has ``file_name, root, word``; ``words`` has ``root, word, n, nouns``,
+    one row per lower-case word of an archive. ``stem_only`` counts words that
+    only share the stop word as their stem, and so stay. No match counts 0.
+    """
+    none = F.lit(0).cast("long")
+    by_stem = F.when(F.col("stem") != F.col("word"), F.col("n")).otherwise(none)
+    uses = stem_vocabulary(words).select("root", F.inline(F.array(
+        F.struct(F.col("word"), F.col("n").alias("tokens"), F.col("nouns"), none.alias("stem_only")),
+        F.struct(F.col("stem").alias("word"), none.alias("tokens"), none.alias("nouns"), by_stem.alias("stem_only")))))
+    counted = ("tokens", "nouns", "stem_only")
+    sums = uses.groupBy("root", "word").agg(*[F.sum(c).alias(c) for c in counted])
+    return stops.join(sums, ["root", "word"], "left").select("file_name", "word", *[F.coalesce(c, none).alias(c) for c in counted])

@@ -26,8 +26,8 @@ def central_people(spark: SparkSession, data_dir: str) -> DataFrame:
 def search_mail(spark: SparkSession, data_dir: str, words: str = "gas contract price", k: int = 20) -> DataFrame:
     """The ``k`` inbox messages that match ``words`` best.
 
-    The first search writes the word index and the stems of its words; later
-    searches of the same application read them.
+    The first search writes the word index, its size and the stems of its words;
+    later searches of the same application read only the parts with their words.
     """
     def stored(name, build):
         return reuse(spark, data_dir, ["mail_files", "settings_files"], (name,), lambda: save_and_reload(
@@ -35,4 +35,5 @@ def search_mail(spark: SparkSession, data_dir: str, words: str = "gas contract p
 
     index = stored("word_index", lambda: search.word_index(mj.parsed_messages(spark, data_dir)))
     vocabulary = stored("index_stems", lambda: stem_vocabulary(index.select("word").distinct()))
-    return search.best_matches(index, vocabulary, words, k)
+    size = stored("index_size", lambda: search.index_size(index))
+    return search.best_matches(index, vocabulary, size, words, k)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from epistle.operators import calendar as ops
 from epistle.operators import messages as msg
+from epistle.operators.bursts import busy_periods
 from epistle.sources import archive, settings
 from epistle.sources.sinks import save_and_reload
 from epistle.sources.tables import read_table, spread
@@ -223,6 +224,11 @@ def mail_top_weekday_months(spark: SparkSession, data_dir: str) -> DataFrame:
     return save_report(top_weekday_months_of(parsed_messages(spark, data_dir)), data_dir, "mail_top_weekday_months")
 
 
+def mail_busy_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Periods with unusually much mail, overall and within each mailbox; written as a report table."""
+    return save_report(busy_periods(_mail_keys(spark, data_dir)), data_dir, "mail_busy_periods")
+
+
 def mail_calendar_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """All five calendar counts of ``ok`` inbox mail from one read and one shuffle."""
     return ops.calendar_counts_all(_mail_keys(spark, data_dir))

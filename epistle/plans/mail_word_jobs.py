@@ -24,6 +24,8 @@ from epistle.plans import mail_jobs as mj
 from epistle.plans import tagging_jobs as tj
 from epistle.plans import word_jobs as wj
 from epistle.plans.shared import input_space, reuse
+from epistle.sources.archive import scan_archives
+from epistle.sources.settings import load_stop_words
 from epistle.sources.sinks import save_and_reload
 from epistle.sources.tables import spread
 
@@ -185,3 +187,22 @@ def distinctive_stems_by_month(spark: SparkSession, data_dir: str, k: int = 20)
     stems = month_stem_counts_of(mj.parsed_messages(spark, data_dir), wj.stop_list(spark, data_dir))
     stems = save_and_reload(stems, os.path.join(input_space(spark, data_dir), "month_stem_counts"))
     return mj.save_report(distinctive_stems_of(stems, k), data_dir, "distinctive_stems_by_month")
+
+
+def stop_word_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each stop word of each settings file removes from the mail below that file's root.
+
+    The archives of all settings files are read, parsed and tagged together.
+    """
+    space = input_space(spark, data_dir)
+    lists = load_stop_words(mj.settings_table(spark, data_dir)).where(F.col("word").isNotNull())
+    stops = lists.withColumn("root", F.rtrim("root", F.lit("/")))
+    inbox = scan_archives(mj.archive_files(spark, data_dir, "path", "content"), stops.select("root").distinct())
+    # The parser hands the key on as it is, so the root travels in it.
+    keyed = spread(inbox).select(F.struct("root", "msg_key").alias("msg_key"), "mailbox", "folder", "content")
+    messages = save_and_reload(msg.parse_messages(keyed), os.path.join(space, "messages_by_root"))
+    good = msg.good_messages(messages).select("msg_key", "body", "msg_key.root")
+    tagged = tagging.tag(tagging.token_contexts(_token_arrays(good, "root"), ["root"]), tj.trained_model(spark, data_dir))
+    words = tagged.groupBy("root", F.col("w").alias("word")).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("tag").isin(NOUN_TAGS)).alias("nouns"))
+    return tx.stop_word_effect(stops, words)

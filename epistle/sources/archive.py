@@ -98,6 +98,23 @@ def read_archive_dir(spark: SparkSession, root_dir: str, n_mailboxes: int | None
     return content.select(F.concat(F.lit(name + "/"), "path").alias("path"), "mailbox", "modification_time", "length", "content")
 
 
+def scan_archives(files: DataFrame, roots: DataFrame) -> DataFrame:
+    """Inbox files of several archives in one read: ``root`` and the columns of :func:`scan_inbox`.
+
+    ``roots`` holds distinct roots without a slash at the end. Every folder
+    ``inbox`` on a path names one root that the file may belong to, so files are
+    matched by an equality join. A file below two roots belongs to both.
+    """
+    parts = F.split("path", "/")
+    above = F.transform(parts, lambda part, i: F.when((part == "inbox") & (i >= 2), F.array_join(F.slice(parts, 1, i - 1), "/")))
+    found = files.select("path", "content", F.explode(F.array_compact(above)).alias("root")).join(roots, "root")
+    key = F.substr("path", F.length("root") + 2, F.length("path"))
+    pattern = _inbox_pattern("")[2:]
+    return found.select("root", key.alias("msg_key"), "content").where(F.col("msg_key").rlike("^" + pattern)).select(
+        "root", "msg_key", F.regexp_extract("msg_key", pattern, 1).alias("mailbox"),
+        F.regexp_extract("msg_key", pattern, 2).alias("folder"), "content")
+
+
 def select_mailboxes(inbox: DataFrame, k: int) -> DataFrame:
     """Inbox files of the first ``k`` mailboxes in binary name order.
 

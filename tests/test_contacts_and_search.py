@@ -64,7 +64,8 @@ def test_search_ranks_as_the_formula_says(spark):
     bodies = ["Gas prices rise", "the contract for gas gas", "lunch at noon", "price price price list of the year", "", "gas prices rise"]
     index = written(search.word_index(parsed(spark, *[f"Subject: x\n\n{b}" for b in bodies])))
     vocabulary = written(stem_vocabulary(index.select("word").distinct()))
-    found = [tuple(r) for r in search.best_matches(index, vocabulary, "PRICE gas price contracts").orderBy("rank").collect()]
+    size = search.index_size(index)
+    found = [tuple(r) for r in search.best_matches(index, vocabulary, size, "PRICE gas price contracts").orderBy("rank").collect()]
     stems = {"prices": "price", "price": "price", "gas": "ga", "contract": "contract"}
     texts = {f"ann/inbox/{i}": b.lower().split() for i, b in enumerate(bodies) if b}
     mean = sum(map(len, texts.values())) / len(texts)
@@ -75,8 +76,10 @@ def test_search_ranks_as_the_formula_says(spark):
               for key, c in counts.items() if c}
     want = sorted(scores, key=lambda key: (-scores[key], key))
     assert found == [(key, pytest.approx(scores[key], abs=2e-6), i) for i, key in enumerate(want, 1)]
-    assert search.best_matches(index, vocabulary, "absent").count() == 0
-    assert search.best_matches(index.limit(0), vocabulary, "gas").count() == 0
+    assert search.best_matches(index, vocabulary, size, "absent").count() == 0
+    assert search.best_matches(index.limit(0), vocabulary, search.index_size(index.limit(0)), "gas").count() == 0
+    plan = search.matches(index, vocabulary, "price")._jdf.queryExecution().toString()
+    assert "PushedFilters: [In(word, [price,prices])" in plan or "PushedFilters: [In(word, [prices,price])" in plan
 
 
 def test_distinctive_stems_compare_a_month_with_all_others(spark):
