@@ -51,6 +51,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "words-by-month": mail_words.approx_words_by_month,
     "distinctive-stems": mail_words.distinctive_stems_by_month,
     "stop-word-effect": mail_words.stop_word_effect,
+    "topics": mail_words.mail_topics,
     # people and search
     "contact-network": contacts.contact_network,
     "central-people": contacts.central_people,

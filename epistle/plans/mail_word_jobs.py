@@ -20,6 +20,7 @@ from epistle.operators import calendar as ops
 from epistle.operators import messages as msg
 from epistle.operators import tagging
 from epistle.operators import text as tx
+from epistle.operators.topics import topic_shares
 from epistle.plans import mail_jobs as mj
 from epistle.plans import tagging_jobs as tj
 from epistle.plans import word_jobs as wj
@@ -206,3 +207,13 @@ def stop_word_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     words = tagged.groupBy("root", F.col("w").alias("word")).agg(
         F.count(F.lit(1)).alias("n"), F.count_if(F.col("tag").isin(NOUN_TAGS)).alias("nouns"))
     return tx.stop_word_effect(stops, words)
+
+
+def mail_topics(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """How much each mailbox writes about each of ``k`` learned topics in each month name; written as a report table.
+
+    Mail without a valid date counts under a null month.
+    """
+    stems = save_and_reload(stem_counts_of(tx.remove_symbols(noun_counts(spark, data_dir), "word"), "mailbox", "month"),
+                            os.path.join(input_space(spark, data_dir), "mailbox_month_stems"))
+    return mj.save_report(topic_shares(stems, "mailbox", "month", k=k), data_dir, "mail_topics")
