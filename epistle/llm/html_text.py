@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
 from functools import lru_cache
 from html.parser import HTMLParser
 from zlib import crc32
@@ -33,6 +34,7 @@ VOID = set("area base br col embed hr img input link meta param source track wbr
 CLOSED_BY_NEXT = {"p", "li", "dt", "dd", "tr", "td", "th", "option"}
 PATH_SIZE, WORD_SIZE, HIDDEN = 384, 48, 20
 N_INPUT = PATH_SIZE + WORD_SIZE + 4
+BLOCKS_AT_ONCE = 8192  # pages are read together until they have this many blocks, whose vectors take 14 MB
 
 
 class BlockReader(HTMLParser):
@@ -40,7 +42,9 @@ class BlockReader(HTMLParser):
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, tuple[str, ...]]] = []
+        # Open elements: the tag, the names on the path down to it, and the innermost block element.
+        self.open: list[tuple[str, tuple[str, ...], str]] = []
+        self.n_open: Counter[str] = Counter()
         self.blocks: list[tuple[str, tuple[str, ...], float]] = []
         self.texts: list[str] = []
         self.path: tuple[str, ...] = ()
@@ -63,15 +67,20 @@ class BlockReader(HTMLParser):
             self.texts.append(" ")
         if tag not in INLINE:
             self.end_block()
-            if tag in CLOSED_BY_NEXT and tag in (last := [t for t, _ in self.open if t not in INLINE][-1:]):
-                self.close_to(last[0])
+            if tag in CLOSED_BY_NEXT and self.open and self.open[-1][2] == tag:
+                self.close_to(tag)
         if tag not in VOID:
-            self.open.append((tag, names_of(tag, attrs)))
+            path, block = self.open[-1][1:] if self.open else ((), "")
+            if tag not in OUTERMOST:
+                path += tuple(name for name in dict.fromkeys(names_of(tag, attrs)) if name not in path)
+            self.open.append((tag, path, block if tag in INLINE else tag))
+            self.n_open[tag] += 1
             self.silent += tag in SILENT
 
     def close_to(self, tag: str) -> None:
         while self.open:
-            last, _ = self.open.pop()
+            last = self.open.pop()[0]
+            self.n_open[last] -= 1
             self.silent -= last in SILENT
             if last == tag:
                 break
@@ -79,7 +88,7 @@ class BlockReader(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
             self.end_block()
-        if any(t == tag for t, _ in self.open):
+        if self.n_open[tag]:
             self.close_to(tag)
 
     def handle_data(self, data: str) -> None:
@@ -88,9 +97,9 @@ class BlockReader(HTMLParser):
         if self.silent:
             return
         if not self.texts:
-            self.path = tuple(name for tag, names in self.open if tag not in OUTERMOST for name in names)
+            self.path = self.open[-1][1] if self.open else ()
         self.texts.append(data)
-        if any(tag == "a" for tag, _ in self.open[-3:]):
+        if any(tag == "a" for tag, _, _ in self.open[-3:]):
             self.linked += len(data.strip())
 
 
@@ -330,11 +339,13 @@ def main_text(html: Column, model: Labeller | None = None) -> Column:
 
     @arrow_udf("string")
     def texts(pages: pa.Array) -> pa.Array:
-        found = []
-        for start in range(0, len(pages), 256):
-            blocks = [read_blocks(page.as_py()) for page in pages[start:start + 256]]
-            for own, kept in zip(blocks, model.label(list(map(vectors, blocks)))):
-                found.append("\n".join(text for (text, _, _), keep in zip(own, kept) if keep))
+        found, waiting = [], []
+        for i, page in enumerate(pages):
+            waiting.append(read_blocks(page.as_py()))
+            if sum(map(len, waiting)) >= BLOCKS_AT_ONCE or len(waiting) == 256 or i + 1 == len(pages):
+                for own, kept in zip(waiting, model.label(list(map(vectors, waiting)))):
+                    found.append("\n".join(text for (text, _, _), keep in zip(own, kept) if keep))
+                waiting = []
         return pa.array(found, pa.string())
 
     return texts(filled(html))

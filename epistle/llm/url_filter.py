@@ -50,14 +50,16 @@ def matched_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
     ``block``. Returns url, rule (host and path) and verdict.
     """
     known = _keyed(rules.select("verdict", F.length("host").alias("host_length"), F.concat("host", "path").alias("rule")), "rule")
-    # Only prefixes as long as some rule's path can match; there are at most as many as the longest path has characters.
-    lengths = sorted(row[0] for row in rules.select(F.length("path")).distinct().collect() if row[0] is not None)
-    names = F.split("host", r"\.")
+    # Only suffixes and prefixes as long as some rule's host and path can match, so a URL makes no more expressions than
+    # the longest rule has characters, however many labels its host has.
+    host_lengths, path_lengths = (sorted(lengths) for lengths in rules.agg(
+        F.collect_set(F.length("host")), F.collect_set(F.length("path"))).first())
+    each = lambda lengths: F.explode(F.array(*map(F.lit, lengths)).cast("array<int>"))
     parted = urls.select("url").where("url is not null").distinct().withColumns({"host": host(F.col("url")), "path": path(F.col("url"))})
-    suffixes = parted.withColumn("suffix", F.explode(F.transform(
-        F.sequence(F.lit(1), F.size(names)), lambda i: F.array_join(F.slice(names, i, F.size(names)), "."))))
-    expressions = suffixes.withColumn("length", F.explode(F.array(*map(F.lit, lengths)).cast("array<int>"))).where(
-        F.length("path") >= F.col("length")).select("url", F.expr("concat(suffix, left(path, length))").alias("expression"))
+    suffixes = parted.withColumn("end", each(host_lengths)).where(
+        "length(host) = end or length(host) > end and substring(host, length(host) - end, 1) = '.'")
+    expressions = suffixes.withColumn("length", each(path_lengths)).where(F.length("path") >= F.col("length")).select(
+        "url", F.expr("concat(right(host, end), left(path, length))").alias("expression"))
     met = _keyed(expressions, "expression").alias("e").join(known.alias("r"), "short").where("e.digest = r.digest")
     return met.groupBy("url").agg(F.max(F.struct(
         F.length("rule"), "host_length", (F.col("verdict") == "block"), "rule", "verdict")).alias("best")).select(

@@ -168,6 +168,17 @@ def test_url_rules(spark):
                 if ("." + host.lower()).endswith("." + h) and path.startswith(p)]
         assert got[i] == max(fits, default=(0, None, "allow"))[1:], url
 
+def test_url_with_very_many_host_labels(spark):
+    urls = ["http://" + "a." * 40_000 + "net/fr/1", "http://" + "a." * 40_000 + "/fr/1"]
+    rules = spark.createDataFrame(url_filter.PAGE_RULES, "verdict string, host string, path string")
+    got = {r.url: r.rule for r in url_filter.judge_urls(spark.createDataFrame([(u,) for u in urls], "url string"), rules).collect()}
+    assert got == {urls[0]: "net/fr/", urls[1]: None}
+
+
+def test_pages_with_thousands_of_unclosed_elements():
+    blocks = html_text.read_blocks("<div class=story>x" * 20_000)
+    assert len(blocks) == 20_000 and blocks[-1][1] == ("div", ".story")
+
 
 def test_page_text_of_unseen_layouts(spark):
     rng, right = random.Random(77), 0
