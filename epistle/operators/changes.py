@@ -50,3 +50,13 @@ def apply_changes(messages: DataFrame, latest: DataFrame, upserts: DataFrame) ->
     """``messages`` with every changed key removed and the new rows added."""
     keep = messages.join(broadcast_if_small(latest.select("msg_key")), "msg_key", "left_anti")
     return keep.select(*msg.MESSAGE_COLUMNS).unionByName(upserts.select(*msg.MESSAGE_COLUMNS))
+
+
+def adjusted_counts(counts: DataFrame, removed: DataFrame, added: DataFrame) -> DataFrame:
+    """``counts`` without what ``removed`` counted and with what ``added`` counts; groups that fall to 0 go.
+
+    All three have the same key columns and ``n``.
+    """
+    keys = [c for c in counts.columns if c != "n"]
+    signed = counts.unionByName(added).unionByName(removed.withColumn("n", -F.col("n")))
+    return signed.groupBy(*keys).agg(F.sum("n").alias("n")).where("n <> 0")

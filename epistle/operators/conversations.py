@@ -34,6 +34,11 @@ def _digest(some: Column) -> Column:
     return F.sha2(F.array_join(some, " "), 256)
 
 
+def _start(some: str, place: Column) -> Column:
+    """A hash of the ``MIN_WORDS`` words from ``place`` (from 0) on, read one by one: a slice would copy the whole array."""
+    return F.xxhash64(*[F.get(some, place + i) for i in range(MIN_WORDS)])
+
+
 def quoted_texts(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(own texts, quotes): ``msg_key, text`` of long enough messages, and the ``msg_key, text`` pairs of who quotes what.
 
@@ -48,13 +53,13 @@ def quoted_texts(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     texts = parted.where(F.size("own") >= MIN_WORDS).select(
         "msg_key", _digest(F.col("own")).alias("text"), F.size("own").alias("n"),
-        F.xxhash64(F.slice("own", 1, MIN_WORDS)).alias("start"))
+        _start("own", F.lit(0)).alias("start"))
     lengths = texts.select("start", "n").distinct()
 
     quoting = parted.where(F.size("quoted") >= MIN_WORDS).select("msg_key", "quoted")
     places = F.sequence(F.lit(1), F.size("quoted") - MIN_WORDS + 1)
     starts = quoting.select("msg_key", F.size("quoted").alias("size"), F.explode(F.transform(
-        places, lambda i: F.struct(i.alias("place"), F.xxhash64(F.slice("quoted", i, MIN_WORDS)).alias("start")))).alias("at"))
+        places, lambda i: F.struct(i.alias("place"), _start("quoted", i - 1).alias("start")))).alias("at"))
     found = starts.select("msg_key", "size", "at.*").join(lengths, "start").where("place + n - 1 <= size")
     spans = found.groupBy("msg_key").agg(F.collect_set(F.struct("place", "n")).alias("spans"))
     digests = F.transform("spans", lambda s: _digest(F.slice("quoted", s["place"], s["n"])))

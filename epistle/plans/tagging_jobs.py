@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epistle.operators import tagging
+from epistle.functions.text import token_array
+from epistle.operators import sequence_tagger, tagging
 from epistle.plans.shared import input_space, reuse
 from epistle.sources.sinks import save_and_reload
 from epistle.sources.tables import read_table, spread
@@ -67,8 +68,12 @@ def tagger_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_tags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tag every document token with the built-in lexicon and rules: ``doc_id, pos, token, tag``."""
-    from epistle.functions.text import token_array
-    docs = spread(read_table(spark, data_dir, "documents", "doc_id", "text"))
-    ctx = tagging.token_contexts(docs.select("doc_id", token_array("text").alias("tokens")), ["doc_id"])
-    return tagging.tag(ctx, tagging.lexicon_model(spark)).select("doc_id", "pos", "token", "tag")
+    """Tag every document token, each sentence as a whole: ``doc_id, pos, token, tag``.
+
+    The tagger learns from all hand-tagged sentences.
+    """
+    model = sequence_tagger.train(_sentences(spark, data_dir))
+    docs = spread(read_table(spark, data_dir, "documents", "doc_id", "text")).select("doc_id", token_array("text").alias("tokens"))
+    tagged = docs.withColumn("tags", sequence_tagger.tag_arrays("tokens", model))
+    return tagged.select("doc_id", F.posexplode(F.arrays_zip("tokens", "tags")).alias("pos", "at")).select(
+        "doc_id", "pos", F.col("at.tokens").alias("token"), F.col("at.tags").alias("tag"))

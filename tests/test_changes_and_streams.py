@@ -8,6 +8,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from epistle.operators import calendar
 from epistle.operators import changes as ch
 from epistle.operators import messages as msg
 from epistle.plans import calendar_jobs as cj
@@ -198,3 +199,10 @@ def test_ingest_stream_in_single_file_batches(spark, sf_small):
     got = jobs.read_ingested(spark, work)
     assert got.count() == got.select("msg_key").distinct().count()
     assert _rows(got) == _rows(mj.ingest(spark, sf_small, out_dir=tempfile.mkdtemp()))
+
+
+def test_adjusted_calendar_counts_equal_a_recount(spark, sf_mid):
+    recount = calendar.calendar_counts_all(mj.dated_keys(chj.merged_messages(spark, sf_mid)))
+    adjusted = chj.refreshed_calendar_counts(spark, sf_mid)
+    assert adjusted.columns == recount.columns
+    assert sorted(map(tuple, adjusted.collect()), key=repr) == sorted(map(tuple, recount.collect()), key=repr)
