@@ -2,15 +2,19 @@
 
 Vectors of one label link when their cosine reaches a threshold, which for
 unit vectors is a largest distance. Equal vectors are one point with a count.
-Points are dealt to cells around pivots, and cells to blocks of bounded size.
-Two blocks need a comparison only if their pivots are no further apart than
-both covering radii and the threshold distance allow. Within a task each block
-becomes a cover tree, whose levels halve the radius, and two trees are
-traversed together: node pairs too far apart are dropped whole, node pairs
-close enough are linked whole, and only the others are opened.
+Points of a label are dealt to cells around pivots, about one pivot for every
+block-full of points, and cells to blocks of bounded size. Two blocks need a
+comparison only if their pivots are no further apart than both covering radii
+and the threshold distance allow. Within a task each block becomes a cover
+tree, whose levels halve the radius, and two trees are traversed together:
+node pairs too far apart are dropped whole, node pairs close enough are linked
+whole, and only the others are opened. Points without close company stay
+together in a leaf, and leaves are compared by matrix products.
 
 Links are returned as counts and as edges of a spanning forest, never as all
-pairs, so a group of thousands of near copies costs what it has rows.
+pairs, so a group of thousands of near copies costs what it has rows. Where
+nothing rules pairs out, as among vectors in random directions, the number of
+cosines still grows with the square of a label's size.
 """
 
 from __future__ import annotations
@@ -25,8 +29,11 @@ from pyspark.sql import functions as F
 from epistle.llm.common import cut, ship_package, table
 from epistle.llm.components import connected_components
 
-BLOCK = 2048
-PIVOTS = 32
+BLOCK = 1 << 19  # numbers in the vectors of a block: 8,192 vectors of 64
+LEAF = 256  # nodes of so few points aren't divided
+CENTRES = 32  # balls tried in dividing a node
+COMPANY = 16  # fewer points in a ball aren't worth a node
+STRIP = 1 << 22  # cosines held at once
 SLACK = 1e-7  # covers rounding in distances; pairs within it are decided by their cosine
 
 
@@ -41,22 +48,33 @@ class Node:
 
 
 def cover_tree(units: np.ndarray, points: np.ndarray, reach: float = 2.0) -> Node:
-    """A tree over rows ``points`` of ``units``: centres of one level lie over ``reach`` apart, the next level halves it."""
-    centre = int(points[0])
-    radius = float(np.sqrt(np.maximum(0, 2 - 2 * units[points] @ units[centre]).max())) if len(points) > 1 else 0.0
-    node = Node(centre, radius, points)
-    if len(points) > 16 and radius > SLACK:
-        while reach / 2 >= radius:
-            reach /= 2
+    """A tree over rows ``points`` of ``units``, each level with half the reach of the one above.
+
+    Points that no ball of a level gathers with others form one leaf of that level.
+    """
+    own = units[points]
+    radius = float(np.sqrt(np.maximum(0, 2 - 2 * own @ own[0]).max())) if len(points) > 1 else 0.0
+    node = Node(int(points[0]), radius, points)
+    if len(points) <= LEAF or radius <= SLACK:
+        return node
+    while reach / 2 >= radius:
         reach /= 2
-        left = points
-        while len(left):
-            near = 2 - 2 * units[left] @ units[left[0]] <= reach * reach
-            near[0] = True
+    reach /= 2
+    left, alone = points, []
+    for _ in range(CENTRES):
+        near = 2 - 2 * own @ own[0] <= reach * reach
+        near[0] = True
+        if near.sum() >= COMPANY:
             node.children.append(cover_tree(units, left[near], reach))
-            left = left[~near]
-    else:
-        node.children = [Node(int(p), 0.0, np.array([p])) for p in points] if len(points) > 1 else []
+        else:
+            alone.append(left[near])
+        left, own = left[~near], own[~near]
+        if not len(left):
+            break
+    rest = np.concatenate([*alone, left])
+    if node.children and len(rest):
+        apart = np.sqrt(np.maximum(0, 2 - 2 * units[rest] @ units[rest[0]]).max())
+        node.children.append(Node(int(rest[0]), float(apart), rest))
     return node
 
 
@@ -64,27 +82,54 @@ class Links:
     """Counts of linked vectors for each point, and a forest that joins linked points."""
 
     def __init__(self, weights: np.ndarray):
-        self.weights, self.found, self.parent = weights, np.zeros(len(weights), np.int64), list(range(len(weights)))
-
-    def root(self, i: int) -> int:
-        while self.parent[i] != i:
-            self.parent[i] = self.parent[self.parent[i]]
-            i = self.parent[i]
-        return i
-
-    def join(self, points: list[int]) -> None:
-        first = self.root(points[0])
-        for point in points[1:]:
-            self.parent[self.root(point)] = first
+        self.weights, self.found, self.root = weights, np.zeros(len(weights), np.int64), np.arange(len(weights))
+
+    def join(self, a: np.ndarray, b: np.ndarray) -> None:
+        """Give the points ``a[i]`` and ``b[i]`` the same root, the smallest point of their group."""
+        while True:
+            x, y = self.root[a], self.root[b]
+            apart = x != y
+            if not apart.any():
+                return
+            a, b, x, y = a[apart], b[apart], x[apart], y[apart]
+            np.minimum.at(self.root, np.maximum(x, y), np.minimum(x, y))
+            while (self.root[self.root] != self.root).any():
+                self.root = self.root[self.root]
 
     def all_between(self, a: np.ndarray, b: np.ndarray) -> None:
         self.found[a] += self.weights[b].sum()
         self.found[b] += self.weights[a].sum()
-        self.join([*a.tolist(), *b.tolist()])
+        both = np.concatenate([a, b])
+        self.join(both, np.full(len(both), both[0]))
 
     def all_within(self, a: np.ndarray) -> None:
         self.found[a] += self.weights[a].sum() - self.weights[a]
-        self.join(a.tolist())
+        self.join(a, np.full(len(a), a[0]))
+
+    def close_between(self, a: np.ndarray, b: np.ndarray, units: np.ndarray, threshold: float) -> None:
+        """Link the pairs whose cosine reaches ``threshold``; ``a`` and ``b`` have no common point or are the same.
+
+        Single precision finds the rows and columns that may have such a pair, and double precision decides.
+        """
+        within, rough = a is b, threshold - 2e-7 * (units.shape[1] + 8)
+        all_b, step = units[b].astype(np.float32), max(1, STRIP // len(b))
+        for start in range(0, len(a), step):
+            some, others = a[start:start + step], b[start:] if within else b
+            may = units[some].astype(np.float32) @ all_b[len(b) - len(others):].T >= rough
+            if within:
+                np.fill_diagonal(may, False)
+            rows = np.flatnonzero(may.any(1))
+            if not len(rows):
+                continue
+            columns = np.flatnonzero(may[rows].any(0))
+            close = units[some[rows]] @ units[others[columns]].T >= threshold
+            if within:  # each pair once
+                close &= rows[:, None] < columns
+            i, j = np.nonzero(close)
+            i, j = some[rows[i]], others[columns[j]]
+            np.add.at(self.found, i, self.weights[j])
+            np.add.at(self.found, j, self.weights[i])
+            self.join(i, j)
 
 
 def traverse(a: Node, b: Node, units: np.ndarray, threshold: float, links: Links) -> None:
@@ -93,30 +138,25 @@ def traverse(a: Node, b: Node, units: np.ndarray, threshold: float, links: Links
     pairs = [(a, b)]
     while pairs:
         a, b = pairs.pop()
-        if a is b and 2 * a.radius <= most - SLACK:
-            links.all_within(a.points)
-            continue
-        # The wider node is opened; a node that meets itself is opened on both sides.
-        left = a.children if a.children and (a is b or a.radius >= b.radius or not b.children) else [a]
-        right = b.children if b.children and (a is b or b.radius > a.radius or not a.children) else [b]
-        cosines = units[[n.centre for n in left]] @ units[[n.centre for n in right]].T
-        apart = np.sqrt(np.maximum(0, 2 - 2 * cosines))
-        bound = np.array([n.radius for n in left])[:, None] + np.array([n.radius for n in right])
-        open_ = apart - bound <= most + SLACK
         if a is b:
-            open_ = np.triu(open_)
-        for i, j in np.argwhere(open_).tolist():
-            p, q = left[i], right[j]
-            if p is q:
-                if p.children:
-                    pairs.append((p, p))
-            elif bound[i, j] == 0:
-                if cosines[i, j] >= threshold:
-                    links.all_between(p.points, q.points)
-            elif apart[i, j] + bound[i, j] <= most - SLACK:
-                links.all_between(p.points, q.points)
+            if 2 * a.radius <= most - SLACK:
+                links.all_within(a.points)
+            elif a.children:
+                pairs += [(p, q) for i, p in enumerate(a.children) for q in a.children[i:]]
             else:
-                pairs.append((p, q))
+                links.close_between(a.points, a.points, units, threshold)
+            continue
+        apart = float(np.sqrt(max(0.0, 2 - 2 * units[a.centre] @ units[b.centre])))
+        if apart - a.radius - b.radius > most + SLACK:
+            continue
+        if apart + a.radius + b.radius <= most - SLACK:
+            links.all_between(a.points, b.points)
+        elif not a.children and not b.children:
+            links.close_between(a.points, b.points, units, threshold)
+        elif a.children and (a.radius >= b.radius or not b.children):  # the wider node is opened
+            pairs += [(p, b) for p in a.children]
+        else:
+            pairs += [(a, q) for q in b.children]
 
 
 def _block_links(threshold: float):
@@ -131,7 +171,7 @@ def _block_links(threshold: float):
         points = rows["point"].to_numpy()
         linked = np.flatnonzero(links.found)
         return pd.DataFrame({"point": points[linked], "found": links.found[linked],
-                             "root": [points[links.root(i)] for i in linked.tolist()]})
+                             "root": points[links.root[linked]]})
 
     return compare
 
@@ -156,8 +196,12 @@ def near_duplicates(vectors: DataFrame, threshold: float = 0.93) -> DataFrame:
     # Equal vectors are one point, named by a hash of what makes them equal.
     points = read.where("unit is not null").groupBy("label", "unit").agg(F.count("*").alias("n"), F.min("vec_id").alias("smallest")).withColumn(
         "point", F.xxhash64("label", "unit"))
-    sample = points.select("unit").orderBy(F.xxhash64("unit")).limit(PIVOTS)
-    pivots = [row[0] for row in sample.collect()]
+    points = points.withColumn("kind", F.xxhash64("label", F.size("unit")))  # only these are compared
+    full = F.greatest(F.lit(1), F.floor(F.lit(BLOCK) / F.size("unit")))
+    # One point in a block-full, chosen by its hash, is a pivot.
+    pivots: dict[int, list[list[float]]] = {}
+    for kind, unit in points.where(F.pmod("point", full) == 0).select("kind", "unit").collect():
+        pivots.setdefault(kind, []).append(unit)
     blocked = cut(_dealt(points, pivots))
     pairs = _block_pairs(blocked, pivots, float(np.sqrt(2 - 2 * threshold)))
     sides = blocked.join(pairs.select(F.col("a").alias("block"), F.lit(0).alias("side"), "pair"), "block").unionByName(
@@ -176,37 +220,37 @@ def near_duplicates(vectors: DataFrame, threshold: float = 0.93) -> DataFrame:
         F.coalesce("component_id", "vec_id").alias("component_id")).withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
 
 
-def _dealt(points: DataFrame, pivots: list[list[float]]) -> DataFrame:
-    """Points with their nearest pivot, the distance to it, and their block of about BLOCK points of that cell."""
-    centres = {len(p): np.array([q for q in pivots if len(q) == len(p)]) for p in pivots}
+def _dealt(points: DataFrame, pivots: dict[int, list[list[float]]]) -> DataFrame:
+    """Points with their nearest pivot, the distance to it, and their block of that cell, of about BLOCK numbers."""
+    centres = {kind: np.array(own) for kind, own in pivots.items()}
 
     @F.pandas_udf("cell int, away double")
-    def nearest(units: pd.Series) -> pd.DataFrame:
-        rows = []
-        for unit in units:
-            near = centres[len(unit)] @ unit if len(unit) in centres else np.array([-1.0])
-            rows.append((len(unit) * 1000 + int(near.argmax()), float(np.sqrt(max(0.0, 2 - 2 * near.max())))))
-        return pd.DataFrame(rows, columns=["cell", "away"])
-
-    placed = points.withColumn("at", nearest("unit")).select("*", "at.cell", "at.away").drop("at")
-    sizes = placed.groupBy("label", "cell").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
-    return placed.join(sizes, ["label", "cell"]).withColumn("block", F.xxhash64("label", "cell", F.pmod("point", "blocks"))).drop("blocks")
-
-
-def _block_pairs(blocked: DataFrame, pivots: list[list[float]], most: float) -> DataFrame:
-    """Pairs of blocks of one label that can hold a link, each block with itself included."""
-    by_length: dict[int, list[list[float]]] = {}
-    for pivot in pivots:
-        by_length.setdefault(len(pivot), []).append(pivot)
-    apart = [(size * 1000 + i, size * 1000 + j, float(np.sqrt(max(0.0, 2 - 2 * np.dot(p, q)))))
-             for size, own in by_length.items() for i, p in enumerate(own) for j, q in enumerate(own)]
-    # A cell of vectors without a pivot of their length is compared within itself.
-    distances = blocked.sparkSession.createDataFrame(apart, "cell int, other int, apart double")
-    blocks = blocked.groupBy("label", "cell", "block").agg(F.max("away").alias("radius"))
-    others = blocks.select("label", F.col("cell").alias("other"), F.col("block").alias("b"), F.col("radius").alias("reach"))
-    return blocks.join(distances, "cell", "left").withColumns({
-        "other": F.coalesce("other", "cell"), "apart": F.coalesce("apart", F.lit(0.0))}).join(others, ["label", "other"]).where(
-        (F.col("block") <= F.col("b")) & (F.col("apart") <= F.col("radius") + F.col("reach") + most + SLACK)).select(
+    def nearest(kinds: pd.Series, units: pd.Series) -> pd.DataFrame:
+        cell, away = np.zeros(len(units), np.int32), np.full(len(units), 2.0)
+        for kind, rows in kinds.groupby(kinds).indices.items():
+            if kind in centres:
+                near = np.stack(units.iloc[rows].to_numpy()) @ centres[kind].T
+                cell[rows], away[rows] = near.argmax(1), np.sqrt(np.maximum(0, 2 - 2 * near.max(1)))
+        return pd.DataFrame({"cell": cell, "away": away})
+
+    placed = points.withColumn("at", nearest("kind", "unit")).select("*", "at.cell", "at.away").drop("at")
+    sizes = placed.groupBy("kind", "cell").agg(F.ceil(F.sum(F.size("unit")) / BLOCK).alias("blocks"))
+    # There is about one cell for each block, so the sizes are few whatever the number of points.
+    return placed.join(F.broadcast(sizes), ["kind", "cell"]).withColumn(
+        "block", F.xxhash64("kind", "cell", F.pmod(F.xxhash64("point"), "blocks"))).drop("blocks")
+
+
+def _block_pairs(blocked: DataFrame, pivots: dict[int, list[list[float]]], most: float) -> DataFrame:
+    """Pairs of blocks of one kind that can hold a link, each block with itself included."""
+    centres = blocked.sparkSession.createDataFrame(
+        [(kind, i, unit) for kind, own in pivots.items() for i, unit in enumerate(own)], "kind bigint, cell int, centre array<double>")
+    # A kind without a pivot is one cell.
+    blocks = blocked.groupBy("kind", "cell", "block").agg(F.max("away").alias("radius")).join(centres, ["kind", "cell"], "left")
+    others = blocks.select("kind", F.col("block").alias("b"), F.col("radius").alias("reach"), F.col("centre").alias("other"))
+    cosine = F.aggregate(F.zip_with("centre", "other", lambda x, y: x * y), F.lit(0.0), lambda so_far, x: so_far + x)
+    apart = F.coalesce(F.sqrt(F.greatest(F.lit(0.0), 2 - 2 * cosine)), F.lit(0.0))
+    return blocks.join(others, "kind").where(
+        (F.col("block") <= F.col("b")) & (apart <= F.col("radius") + F.col("reach") + most + SLACK)).select(
         F.col("block").alias("a"), "b", F.xxhash64("block", "b").alias("pair"))
 
 

@@ -218,6 +218,28 @@ def test_embedding_links_equal_all_pairs(spark):
     assert all((got[1000 + i].n_links, got[1000 + i].kept) == (0, True) for i in range(len(bad)))
 
 
+def test_cover_trees_keep_scattered_points_together_and_link_as_all_pairs_do():
+    rng = np.random.default_rng(3)
+    scattered, centres = rng.standard_normal((3000, 64)), rng.standard_normal((4, 64))
+    rows = np.concatenate([scattered, *[c + s * rng.standard_normal((400, 64)) for c, s in zip(centres, (0.01, 0.15, 0.25, 0.3))]])
+    units = rows / np.linalg.norm(rows, axis=1)[:, None]
+    assert len(embeddings.cover_tree(units, np.arange(3000)).children) <= 1
+    order, weights = rng.permutation(len(units)), rng.integers(1, 4, len(units))
+    close = (units @ units.T >= 0.93) & ~np.eye(len(units), dtype=bool)
+    for sides in ([order], [order[:2000], order[2000:]]):
+        links, trees = embeddings.Links(weights), [embeddings.cover_tree(units, side) for side in sides]
+        embeddings.traverse(trees[0], trees[-1], units, 0.93, links)
+        wanted = close.copy()
+        if len(sides) == 2:
+            for side in sides:
+                wanted[np.ix_(side, side)] = False
+        assert (links.found == wanted @ weights).all()
+        group, before = np.arange(len(units)), None
+        while before is None or (group != before).any():
+            before, group = group, np.minimum(group, np.where(wanted, group, len(group)).min(1))
+        assert (links.root == group).all()
+
+
 def _insulting(rng, n):
     """Made-up words serve as insults, so that nothing real has to."""
     return [_words(rng, 60) + (f" {rng.choice(['zornip', 'grobalt', 'quexidor'])} {_words(rng, 9)}" if i % 4 == 0 else "") for i in range(n)]
