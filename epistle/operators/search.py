@@ -9,7 +9,7 @@ from epistle.functions.porter import stem_column
 from epistle.functions.text import token_array
 from epistle.operators import calendar as ops
 from epistle.operators import messages as msg
-from epistle.sources.tables import spread
+from epistle.sources.tables import text_tasks
 
 
 def word_index(messages: DataFrame) -> DataFrame:
@@ -17,13 +17,17 @@ def word_index(messages: DataFrame) -> DataFrame:
 
     ``size`` is the message's number of tokens, and ``first`` marks one row of
     each message. Rows are in word order, so a search reads only the parts of
-    the written index that may hold its words.
+    the written index that may hold its words. The number of tasks follows the
+    amount of text, so what a task holds doesn't grow with the archive.
     """
-    tokens = spread(msg.good_messages(messages)).select("msg_key", token_array("body").alias("tokens"))
+    good = msg.good_messages(messages).select("msg_key", "body")
+    tasks = text_tasks(good, "body")
+    # Dealt by message, each message's words are counted without a further shuffle.
+    tokens = good.repartition(tasks, "msg_key").select("msg_key", token_array("body").alias("tokens"))
     tokens = tokens.select("msg_key", F.size("tokens").alias("size"), F.posexplode("tokens").alias("pos", "token"))
     counts = tokens.groupBy("msg_key", "size", F.lower("token").alias("word")).agg(
         F.count(F.lit(1)).alias("n"), (F.min("pos") == 0).alias("first"))
-    return counts.repartitionByRange("word", "msg_key").sortWithinPartitions("word", "msg_key").select(
+    return counts.repartitionByRange(tasks, "word", "msg_key").sortWithinPartitions("word", "msg_key").select(
         "word", "msg_key", "size", "n", "first")
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -44,3 +45,13 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
     return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
+# Tokens take many times the memory of their text, and sorting or counting them holds a task's tokens at once.
+TEXT_PER_TASK = 8_000_000
+
+
+def text_tasks(df: DataFrame, text: str) -> int:
+    """Number of tasks that leaves each about ``TEXT_PER_TASK`` characters of column ``text``, and every core some."""
+    size = df.agg(F.sum(F.length(text))).first()[0] or 0
+    return max(df.sparkSession.sparkContext.defaultParallelism, -(-size // TEXT_PER_TASK))

@@ -14,6 +14,7 @@ from epistle.operators import network, search
 from epistle.operators.text import stem_vocabulary
 from epistle.plans import mail_word_jobs as mw
 from epistle.session import scratch_path
+from epistle.sources import tables
 from epistle.sources.sinks import save_and_reload
 
 DATE = "Date: Mon, {} 2001 10:00:00 +0000\n"
@@ -60,6 +61,14 @@ def test_centrality_solves_the_page_rank_equation(spark):
     assert network.centrality(spark.createDataFrame([], "sender string, recipient string, n long")).count() == 0
 
 
+def test_the_index_has_more_tasks_for_more_text(spark, monkeypatch):
+    messages = parsed(spark, *[f"Subject: x\n\ngas price {i}" for i in range(300)])
+    monkeypatch.setattr(tables, "TEXT_PER_TASK", 100)
+    index = search.word_index(messages)
+    assert index.rdd.getNumPartitions() >= 30
+    assert index.agg({"n": "sum"}).first()[0] == 900
+
+
 def test_search_ranks_as_the_formula_says(spark):
     bodies = ["Gas prices rise", "the contract for gas gas", "lunch at noon", "price price price list of the year", "", "gas prices rise"]
     index = written(search.word_index(parsed(spark, *[f"Subject: x\n\n{b}" for b in bodies])))
