@@ -28,7 +28,7 @@ from epistle.plans.shared import input_space, reuse
 from epistle.sources.archive import scan_archives
 from epistle.sources.settings import load_stop_words
 from epistle.sources.sinks import save_and_reload
-from epistle.sources.tables import spread
+from epistle.sources.tables import spread, text_tasks
 
 
 def _token_arrays(messages: DataFrame, *keep: str) -> DataFrame:
@@ -38,10 +38,13 @@ def _token_arrays(messages: DataFrame, *keep: str) -> DataFrame:
 def mail_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tokens of every good inbox message, written partitioned by mailbox.
 
-    Returns ``msg_key, pos, token`` from the written token table.
+    Returns ``msg_key, pos, token`` from the written token table. Writing sorts
+    each task's tokens by mailbox, so the number of tasks follows the amount of
+    text; each gets neighbouring messages and writes to few mailboxes.
     """
-    good = msg.good_messages(mj.parsed_messages(spark, data_dir))
-    toks = _token_arrays(good, "mailbox").select("msg_key", "mailbox", F.posexplode("tokens").alias("pos", "token"))
+    good = msg.good_messages(mj.parsed_messages(spark, data_dir)).select("msg_key", "mailbox", "body")
+    dealt = good.repartitionByRange(text_tasks(good, "body"), "mailbox", "msg_key")
+    toks = dealt.select("msg_key", "mailbox", F.posexplode(token_array("body")).alias("pos", "token"))
     toks = toks.select("msg_key", F.col("pos").cast("int").alias("pos"), "token", "mailbox")
     path = os.path.join(input_space(spark, data_dir), "mail_tokens")
     return save_and_reload(toks, path, partition_by=["mailbox"]).select("msg_key", "pos", "token")

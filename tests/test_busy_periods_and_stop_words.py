@@ -5,6 +5,7 @@ All mail here is made up for the tests.
 
 import math
 import random
+import re
 from collections import Counter
 from datetime import date, timedelta
 
@@ -14,6 +15,7 @@ from epistle.operators import bursts
 from epistle.operators import text as tx
 from epistle.plans import mail_word_jobs as mw
 from epistle.plans import settings_jobs as sj
+from epistle.sources import tables
 from epistle.sources.archive import scan_archives, scan_inbox
 
 
@@ -86,3 +88,12 @@ def test_stop_word_effect_counts_the_mail_tokens(spark, sf_small):
         if r.root == "mail":
             assert row.tokens == tokens[r.word]
     assert any(r.nouns for r in rows.values())
+
+
+def test_mail_tokens_are_written_by_more_tasks_for_more_text(spark, sf_small, monkeypatch):
+    whole = Counter(map(tuple, mw.mail_tokens(spark, sf_small).collect()))
+    monkeypatch.setattr(tables, "TEXT_PER_TASK", 1000)
+    tokens = mw.mail_tokens(spark, sf_small)
+    tasks = {re.search(r"part-(\d+)", path)[1] for path in tokens.inputFiles()}
+    assert len(tasks) > 2 * spark.sparkContext.defaultParallelism
+    assert Counter(map(tuple, tokens.collect())) == whole
