@@ -23,6 +23,8 @@ from epistle.operators.tagging import SENTENCE_ENDS
 
 BUCKETS = 1 << 17
 TRUST = 1.0  # a feature seen this often weighs as much as the more general ones together
+TOKENS_AT_ONCE = 1 << 16  # texts are decoded together up to about so many tokens
+SIDE_BY_SIDE = 256  # sentences
 
 
 @dataclass
@@ -90,45 +92,52 @@ def train(tagged: DataFrame) -> SequenceModel:
 def tag_arrays(tokens: str, model: SequenceModel) -> Column:
     """The tags of an array of tokens, one for each; a null array gives null."""
     names, follows, prior, row, counts = model.tags, model.follows, model.prior, model.row, model.counts
-    trust = TRUST
+    trust, tokens_at_once, side_by_side = TRUST, TOKENS_AT_ONCE, SIDE_BY_SIDE
 
     # All that the function needs is inside it, so executors need not have this package.
-    def likeliest(fits: np.ndarray, begin: np.ndarray, length: np.ndarray, tags: np.ndarray) -> None:
+    def fitting(at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """How well each tag fits each distinct row of features, a column for each, and every token's column."""
+        of_token = np.zeros(len(at), np.int64)
+        for level in at.T:
+            of_token = pd.factorize(of_token * (len(counts) + 1) + level)[0]
+        example = np.zeros(of_token.max() + 1, np.int64)
+        example[of_token] = np.arange(len(at))
+        chance = np.repeat(prior[None], len(example), 0)
+        for level in at[example].T:
+            seen = counts[level]
+            chance = (seen + trust * chance) / (seen.sum(1, keepdims=True) + trust)
+        return np.ascontiguousarray((np.log(chance) - np.log(prior)).T), of_token
+
+    def likeliest(fits: np.ndarray, of_token: np.ndarray, begin: np.ndarray, length: np.ndarray, tags: np.ndarray) -> None:
         """Decode sentences side by side, given longest first, so that those still running are always the first ones."""
-        running = lambda step: int(np.searchsorted(-length, -step, "left"))  # sentences with a token at this step
-        best, back, last = follows[-1] + fits[begin], [None], np.zeros(len(begin), np.int64)
-        for step in range(1, length[0] + 1):
-            n = running(step)
-            last[n:len(best)] = best[n:].argmax(1)
-            ways = best[:n, :, None] + follows[None, :-1]
-            back.append(ways.argmax(1).astype(np.int16))
-            best = ways.max(1) + fits[begin[:n] + step] if n else best[:0]
+        running = np.searchsorted(-length, -np.arange(length[0] + 1), "left")  # sentences with a token at each step
+        best = [follows[-1][:, None] + fits[:, of_token[begin]]]
+        for step, n in enumerate(running[1:-1], 1):
+            ways = best[-1][:, None, :n] + follows[:-1, :, None]
+            best.append(ways.max(0) + fits[:, of_token[begin[:n] + step]])
+        last = np.zeros(len(begin), np.int64)
         for step in range(length[0] - 1, -1, -1):
-            n = running(step)
+            n, on = running[step], running[step + 1]
+            last[on:n] = best[step][:, on:n].argmax(0)
+            last[:on] = (best[step][:, :on] + follows[:-1, last[:on]]).argmax(0)
             tags[begin[:n] + step] = last[:n]
-            if step:
-                last[:n] = back[step][np.arange(n), last[:n]]
 
     @F.pandas_udf("array<int>")
     def decoded(texts: pd.Series, starts: pd.Series) -> pd.Series:
-        found = []
-        for places, first in zip(texts, starts):
-            if places is None or not len(places):
-                found.append(places)
-                continue
-            at = row[places.reshape(len(first), -1)]
-            distinct, of_token = np.unique(at, axis=0, return_inverse=True)
-            chance = np.repeat(prior[None], len(distinct), 0)
-            for level in range(distinct.shape[1]):
-                seen = counts[distinct[:, level]]
-                chance = (seen + trust * chance) / (seen.sum(1, keepdims=True) + trust)
-            fits, tags = (np.log(chance) - np.log(prior))[of_token.ravel()], np.zeros(len(at), np.int32)
-            begin = np.flatnonzero(np.append(True, np.asarray(first, bool)[1:]))
-            length = np.diff(np.append(begin, len(at)))
+        size = np.array([0 if first is None else len(first) for first in starts], np.int64)
+        found = [None if first is None else np.zeros(0, np.int32) for first in starts]
+        part = np.where(size > 0, np.cumsum(size) // tokens_at_once, -1)
+        for some in np.unique(part[part >= 0]):
+            own = np.flatnonzero(part == some)
+            fits, of_token = fitting(row[np.concatenate([texts.iloc[i] for i in own]).reshape(size[own].sum(), -1)])
+            begin = np.flatnonzero(np.concatenate([starts.iloc[i] for i in own]).astype(bool))
+            length, tags = np.diff(np.append(begin, len(of_token))), np.zeros(len(of_token), np.int32)
             order = np.argsort(-length, kind="stable")
-            for some in np.array_split(order, 1 + len(order) // 1024):
-                likeliest(fits, begin[some], length[some], tags)
-            found.append(tags)
+            for few in np.array_split(order, 1 + len(order) // side_by_side):
+                if len(few):
+                    likeliest(fits, of_token, begin[few], length[few], tags)
+            for i, of_text in zip(own, np.split(tags, np.cumsum(size[own])[:-1])):
+                found[i] = of_text
         return pd.Series(found)
 
     t = F.col(tokens)

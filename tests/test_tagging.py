@@ -91,6 +91,18 @@ def test_sequence_tagger_finds_the_likeliest_of_all_sequences(spark):
     assert found[0] == best
 
 
+def test_tags_do_not_depend_on_the_texts_decoded_together(spark, sf_small, monkeypatch):
+    model = sequence_tagger.train(tj.training_split(spark, sf_small)[0])
+    texts = spark.createDataFrame([(i, [*"The plan is late . They report it".split()[i % 5:], *["."] * (i % 3)] if i % 7 else None) for i in range(60)],
+                                  "id int, tokens array<string>").coalesce(1)
+    found = []
+    for tokens, sentences in ((1 << 16, 256), (1, 1), (40, 3)):
+        monkeypatch.setattr(sequence_tagger, "TOKENS_AT_ONCE", tokens)
+        monkeypatch.setattr(sequence_tagger, "SIDE_BY_SIDE", sentences)
+        found.append(sorted(map(tuple, texts.select("id", sequence_tagger.tag_arrays("tokens", model)).collect())))
+    assert found[0] == found[1] == found[2]
+
+
 def test_confusion_adds_up_to_held_out_tokens(spark, sf_mid):
     conf = tj.tagger_confusion(spark, sf_mid)
     _, held = tj.training_split(spark, sf_mid)
