@@ -13,6 +13,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
 from itertools import chain
@@ -23,7 +24,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epistle.llm import logistic
-from epistle.llm.common import arrow_udf, filled, table
+from epistle.llm.common import arrow_udf, cut, filled, ship_package, table
+from epistle.operators.text import broadcast_if_small
+from epistle.session import scratch_path
+from epistle.sources.sinks import save_and_reload
 
 LETTERS = "abcdefghijklmnopqrstuvwxyz"
 # Letters that a digit or sign is used for; a star hides any letter.
@@ -41,6 +45,7 @@ SPACED = re.compile(r"(?<![^\s\"'(\[{<“‘«])(?:[^\s.,] ){2,}[^\s.,](?![^\s.,
 WORDS = re.compile(r"[^\W_]+")
 RUN = re.compile(rf"(.)(?:[{SEPARATORS}]*\1)*", re.S)
 CACHED_TOKENS = 400_000
+UNTAUGHT = np.array([0.0, 0.0, -9.0])  # weights without toxic examples
 
 
 def beginnings(word: str) -> list[str]:
@@ -160,54 +165,125 @@ class ToxicityModel:
         return float(logistic.sigmoid(np.dot(self.evidence(text), self.weights[:-1]) + self.weights[-1]))
 
 
+def _log_odds(counts: dict[str, Sequence[int]], totals: Sequence[int], *halves: int) -> dict[str, float]:
+    """Log odds of the beginnings that mark toxic documents, from the given halves of the documents.
+
+    ``counts`` and ``totals`` have a number for each part: the others and the
+    toxic documents of the first half, then those of the second.
+    """
+    over = lambda numbers, label: sum(numbers[2 * half + label] for half in halves)
+    n_other, n_toxic = over(totals, 0), over(totals, 1)
+    odds = {b: math.log((over(seen, 1) + 0.1) / (n_toxic + 1)) - math.log((over(seen, 0) + 0.5) / (n_other + 1))
+            for b, seen in counts.items() if over(seen, 1) >= _enough(n_toxic)}
+    return {b: x for b, x in odds.items() if x > 2}
+
+
+def _enough(n_toxic: int) -> float:
+    """In so many toxic documents a beginning must occur to be evidence."""
+    return max(3, 0.01 * n_toxic)
+
+
+def _evidence(words: list[str], odds: dict[str, float]) -> tuple[float, float]:
+    found = [x for w in words if (x := max(odds.get(b, 0.0) for b in beginnings(w)))]
+    return max(found, default=0.0), math.log1p(sum(found))
+
+
+def _with_marked_words(characters: CharacterModel, odds: dict[str, float]) -> CharacterModel:
+    """The character model of the plain words, after it also learned the words that mark toxic documents."""
+    for b, x in odds.items():
+        if b[-1] == "$" and x > 3:
+            characters.learn(b[:-1], 200.0)
+    return characters
+
+
 def fit(words: list[list[str]], toxic: np.ndarray) -> ToxicityModel:
-    """Learn from the distinct lower-case words of labelled documents (1: toxic)."""
+    """Learn from the distinct lower-case words of labelled documents in memory (1: toxic)."""
     toxic = np.asarray(toxic, int)
     half = np.zeros(len(toxic), int)
     half[np.argsort(toxic, kind="stable")] = np.arange(len(toxic)) % 2  # both classes in both halves
-    counts = {(part, label): Counter() for part in (0, 1) for label in (0, 1)}
-    for i, own in enumerate(words):
-        counts[half[i], toxic[i]].update(set(chain.from_iterable(map(beginnings, own))))
-
-    def odds_from(*parts: int) -> dict[str, float]:
-        other, seen = (sum((counts[part, label] for part in parts), Counter()) for label in (0, 1))
-        n_other, n_toxic = np.bincount(toxic[np.isin(half, parts)], minlength=2)
-        odds = {b: math.log((a + 0.1) / (n_toxic + 1)) - math.log((other[b] + 0.5) / (n_other + 1))
-                for b, a in seen.items() if a >= max(3, 0.01 * n_toxic)}
-        return {b: x for b, x in odds.items() if x > 2}
-
+    counts: dict[str, list[int]] = {}
+    for part, own in zip((2 * half + toxic).tolist(), words):
+        for b in set(chain.from_iterable(map(beginnings, own))):
+            counts.setdefault(b, [0] * 4)[part] += 1
+    totals = np.bincount(2 * half + toxic, minlength=4).tolist()
     # Each half is scored with what the other half taught, so that chance words don't look like evidence.
-    evidence = np.zeros((len(toxic), 2))
-    for part in (0, 1):
-        odds = odds_from(1 - part)
-        for i in np.flatnonzero(half == part):
-            found = [x for w in words[i] if (x := max(odds.get(b, 0.0) for b in beginnings(w)))]
-            evidence[i] = max(found, default=0.0), math.log1p(sum(found))
-    odds = odds_from(0, 1)
-    characters = CharacterModel()
+    taught = [_log_odds(counts, totals, 1), _log_odds(counts, totals, 0)]
+    evidence = np.array([_evidence(own, taught[part]) for part, own in zip(half, words)]).reshape(-1, 2)
+    odds, characters = _log_odds(counts, totals, 0, 1), CharacterModel()
     for word, n_docs in Counter(w for own in words for w in own).items():
         if n_docs > 1:
             characters.learn(word)
-    for b, x in odds.items():
-        if b[-1] == "$" and x > 3:
-            characters.learn(b[:-1], 200.0)
-    return ToxicityModel(odds, characters, logistic.fit(evidence, toxic, 0.01) if toxic.any() else np.array([0.0, 0.0, -9.0]))
+    return ToxicityModel(odds, _with_marked_words(characters, odds), logistic.fit(evidence, toxic, 0.01) if toxic.any() else UNTAUGHT)
+
+
+def _beginning_counts(rows: DataFrame, wanted: frozenset[str] | None = None) -> DataFrame:
+    """In how many documents of each part a beginning occurs: ``beginning, seen``; of all beginnings or those ``wanted``."""
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            seen = [Counter() for _ in range(4)]
+            for part, own in zip(batch["part"].to_pylist(), batch["words"].to_pylist()):
+                found = set(chain.from_iterable(map(beginnings, own)))
+                seen[part].update(found if wanted is None else found & wanted)
+            for part, counts in enumerate(seen):
+                yield pa.RecordBatch.from_pydict({"beginning": pa.array(counts.keys(), pa.string()), "part": pa.array([part] * len(counts), pa.int32()),
+                                                  "n": pa.array(counts.values(), pa.int64())})
 
+    in_part = [F.sum(F.when(F.col("part") == part, F.col("n")).otherwise(0)) for part in range(4)]
+    return rows.select("part", "words").mapInArrow(counted, "beginning string, part int, n bigint").groupBy("beginning").agg(F.array(*in_part).alias("seen"))
 
-def train(docs: DataFrame, labels: DataFrame, per_class: int = 2500) -> ToxicityModel:
-    """Fit on at most ``per_class`` toxic and as many other labelled documents, chosen by a hash of doc_id.
 
-    Without toxic examples the model scores every text near zero.
+def _characters(rows: DataFrame) -> CharacterModel:
+    """The character model of all words that more than one document has."""
+
+    def learned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            model = CharacterModel()
+            for word in batch["word"].to_pylist():
+                model.learn(word)
+            yield pa.RecordBatch.from_pydict({"gram": pa.array(model.counts.keys(), pa.string()), "n": pa.array(model.counts.values(), pa.float64())})
+
+    words = rows.select(F.explode("words").alias("word")).groupBy("word").count().where("count > 1").select("word")
+    grams = words.mapInArrow(learned, "gram string, n double").groupBy("gram").agg(F.sum("n").alias("n")).toPandas()
+    return CharacterModel(dict(zip(grams["gram"], grams["n"].tolist())))
+
+
+def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """Learn from every labelled document; of several labels of a doc_id the highest counts.
+
+    Spark counts and sums over all of them. What is collected is bounded by
+    the language, not by the number of documents: beginnings that at least one
+    in a hundred toxic documents has, and triples of characters. Without toxic
+    examples the model scores every text near zero.
     """
-    known = labels.where("toxic in (0, 1) and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("_toxic"))
-    order = (F.xxhash64("doc_id"), F.col("doc_id"))
-    sample = known.where("_toxic = 1").orderBy(*order).limit(per_class).union(
-        known.where("_toxic = 0").orderBy(*order).limit(per_class))
-    rows = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select(
-        "doc_id", "_toxic", F.array_distinct(F.regexp_extract_all(
-            F.lower(filled(F.col("text"))), F.lit(r"[\p{L}\p{N}]+"), F.lit(0))).alias("words")).toPandas()
-    rows = rows.iloc[np.argsort((rows["doc_id"].to_numpy() * 2654435761) % 4294967291, kind="stable")]
-    return fit([list(w) for w in rows["words"]], rows["_toxic"].to_numpy(int))
+    ship_package()
+    known = labels.where("toxic in (0, 1) and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("_toxic"))
+    words = F.array_distinct(F.regexp_extract_all(F.lower(filled(F.col("text"))), F.lit(r"[\p{L}\p{N}]+"), F.lit(0)))
+    part = (2 * F.pmod(F.xxhash64("doc_id"), F.lit(2)) + F.col("_toxic")).cast("int")
+    rows = save_and_reload(docs.select("doc_id", "text").join(broadcast_if_small(known), "doc_id").select(
+        part.alias("part"), words.alias("words")), scratch_path(docs.sparkSession, "toxicity-words"))
+    sizes = dict(rows.groupBy("part").count().collect())
+    totals = [sizes.get(part, 0) for part in range(4)]
+    if not totals[1] + totals[3]:
+        return ToxicityModel({}, _characters(rows), UNTAUGHT)
+
+    least = min(_enough(totals[1]), _enough(totals[3]))
+    toxic = _beginning_counts(rows.where("part in (1, 3)")).where(F.col("seen")[1] + F.col("seen")[3] >= least).collect()
+    others = dict(_beginning_counts(rows.where("part in (0, 2)"), frozenset(b for b, _ in toxic)).collect())
+    counts = {b: np.add(seen, others.get(b, [0] * 4)).tolist() for b, seen in toxic}
+    # Each half is scored with what the other half taught, so that chance words don't look like evidence.
+    taught = [_log_odds(counts, totals, 1), _log_odds(counts, totals, 0)]
+
+    def weighed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            parts = batch["part"].to_pylist()
+            found = [_evidence(own, taught[part // 2]) for part, own in zip(parts, batch["words"].to_pylist())]
+            yield pa.RecordBatch.from_pydict({"toxic": pa.array([part % 2 for part in parts], pa.int32()), "strongest": pa.array([x for x, _ in found], pa.float64()),
+                                              "together": pa.array([x for _, x in found], pa.float64())})
+
+    evidence = cut(rows.mapInArrow(weighed, "toxic int, strongest double, together double").groupBy("toxic", "strongest", "together").count())
+    odds = _log_odds(counts, totals, 0, 1)
+    return ToxicityModel(odds, _with_marked_words(_characters(rows), odds), logistic.fit_table(evidence, ["strongest", "together"], "toxic", "count", 0.01))
 
 
 def toxicity(text: Column, model: ToxicityModel) -> Column:

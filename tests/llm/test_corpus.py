@@ -255,6 +255,16 @@ def test_disguised_insults_are_restored_and_scored(spark):
     assert max(model.score(t or "") for t in ODD_TEXTS) < 0.5
 
 
+def test_toxicity_is_learned_from_every_labelled_document(spark):
+    rng = random.Random(12)
+    # Short texts with made-up insults: more toxic and more other ones than a few thousand.
+    texts = [f"{rng.choice(['plan', 'river', 'stone'])} {rng.choice(['zornip', 'grobalt']) if i % 2 else 'meadow'} w{i % 900}" for i in range(5400)]
+    labels = spark.createDataFrame([(i, i % 2) for i in range(5400)], "doc_id bigint, toxic int")
+    model, whole = toxicity.train(_docs(spark, texts), labels), toxicity.fit([t.split() for t in texts], np.arange(5400) % 2)
+    assert model.odds == whole.odds and model.characters.counts == whole.characters.counts
+    assert model.score("river grobalt") > 0.5 > model.score("river meadow")
+
+
 def test_disguises_in_quotes_with_any_separator_and_within_spaced_text():
     rng = random.Random(14)
     # Made-up insults again, one of them of three letters, among made-up plain words.
